@@ -53,14 +53,14 @@ def lookup_join(
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     tagged = (
         facts.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(F.lit(0)))
         .drop("_hot_key", "_hot")
     )
     spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     lk = (
         lookup.withColumnRenamed(key, "_lk_key")
         .join(hot, F.col("_lk_key").eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn("_lk_salt", F.explode(spread).cast("long"))
+        .withColumn("_lk_salt", F.explode(spread))
         .drop("_hot_key", "_hot")
     )
     same = F.col(key).eqNullSafe(F.col("_lk_key")) if null_safe else F.col(key) == F.col("_lk_key")

@@ -1,0 +1,10 @@
+"""Reference SQL for the queries, in DuckDB's dialect, over views named
+raw_customers, raw_orders and exchange_rates.
+
+Each constant states what its query returns, independently of the DataFrame
+code, and the tests compare the two on small and dirty tables.
+"""
+
+from __future__ import annotations
+
+ALL: dict[str, str] = {}

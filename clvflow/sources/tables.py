@@ -129,13 +129,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Outputs, staging copies and stream checkpoints go there, so every executor
-    sees them and they outlive a lost executor.
+    sees them and they outlive a lost executor. When the session names no
+    checkpoint folder, one is made inside the session's table warehouse
+    (``spark.sql.warehouse.dir``), which a cluster also keeps on shared storage.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
