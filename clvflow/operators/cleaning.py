@@ -26,6 +26,15 @@ def valid_orders(orders: DataFrame, amount: str = "total_amount") -> DataFrame:
     return orders.filter((a > 0) & ~F.isnan(a))
 
 
+def rejected_orders(orders: DataFrame, amount: str = "total_amount") -> DataFrame:
+    """The rows :func:`valid_orders` drops, unchanged, with ``reject_reason``:
+    'missing_amount' for NULL or NaN, 'non_positive_amount' for zero or below.
+    Together with the kept rows they make up the input exactly."""
+    a = F.col(amount)
+    reason = F.when(a.isNull() | F.isnan(a), "missing_amount").when(a <= 0, "non_positive_amount")
+    return orders.withColumn("reject_reason", reason).filter(F.col("reject_reason").isNotNull())
+
+
 def parse_dates(df: DataFrame, column: str) -> DataFrame:
     """Replace an ISO date text column by a timestamp without zone; bad text fails."""
     source_type = df.schema[column].dataType

@@ -69,3 +69,28 @@ def lookup_join(
     if how in ("left", "inner"):
         out = out.drop("_lk_key", "_lk_salt")
     return out.drop("_salt")
+
+
+# Copies of one row produced inside a single task; larger counts are first cut
+# into chunks of this size that are spread over tasks.
+REPLICATE_CHUNK = 10_000
+
+
+def replicate_rows(df: DataFrame, copies: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:
+    """Each row repeated ``copies`` times (a non-negative count), ``copies`` dropped.
+
+    Small counts are expanded in place. A row repeated more than ``chunk`` times
+    first becomes one row per chunk, which a round-robin shuffle spreads over
+    tasks, so no task holds or emits a whole large group.
+    """
+    n = F.col(copies)
+    small = df.filter((n > 0) & (n <= chunk)).withColumn("_i", F.explode(F.sequence(F.lit(1), n))).drop("_i")
+    large = (
+        df.filter(n > chunk)
+        .withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))))
+        .repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_c")))
+        .withColumn("_k", F.least(F.lit(chunk), n - F.col("_c") * chunk))
+        .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_k"))))
+        .drop("_c", "_k", "_i")
+    )
+    return small.unionByName(large).drop(copies)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clvflow.operators.audit import audit_customers, audit_orders, audit_rows, stage_row_counts
-from clvflow.operators.cleaning import valid_orders
+from clvflow.operators.cleaning import rejected_orders, valid_orders
 from clvflow.plans.marts import dim_customers, fct_orders
 from clvflow.sources.tables import Sources, output_dir, publish_tables, read_table
 
@@ -87,3 +87,11 @@ def run_stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_row_counts(
         customers, orders, rates, dim_customers(customers), valid_orders(orders), fct_orders(orders, rates)
     )
+
+
+def run_rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the rows the fact load drops to a quarantine table beside the
+    published fact, replacing earlier contents, and read it back."""
+    rejected = rejected_orders(Sources(spark, source_dir).orders(keep_extra=True))
+    target = output_dir(spark, "published", "rejected_orders")
+    return publish_one(spark, "rejected_orders", rejected, target, output_dir(spark, "staging"))

@@ -22,6 +22,8 @@ from clvflow.operators.cleaning import (
     valid_orders,
 )
 from clvflow.operators.currency import orders_in_usd
+from clvflow.operators.linking import linked_customer_groups
+from clvflow.operators.versions import current_orders, customer_versions, superseded_customers
 from clvflow.sources.tables import Sources
 
 DIM_COLUMNS = ["customer_id", "full_name", "email", "phone", "signup_date"]
@@ -126,3 +128,19 @@ def build_normalize_phones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_default_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     return default_emails(Sources(spark, source_dir).customers())
+
+
+def build_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return current_orders(Sources(spark, source_dir).orders(keep_extra=True))
+
+
+def build_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_versions(Sources(spark, source_dir).customers())
+
+
+def build_superseded_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return superseded_customers(Sources(spark, source_dir).customers())
+
+
+def build_linked_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return linked_customer_groups(build_dim(spark, source_dir))
