@@ -19,6 +19,15 @@ from clvflow.functions.columns import (
 )
 
 
+# Reference SQL (DuckDB) of the quarantine over the raw_orders view.
+REJECTED_ORDERS_SQL = """
+SELECT *, CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 'missing_amount'
+               ELSE 'non_positive_amount' END AS reject_reason
+FROM raw_orders
+WHERE total_amount IS NULL OR isnan(total_amount) OR total_amount <= 0
+"""
+
+
 def valid_orders(orders: DataFrame, amount: str = "total_amount") -> DataFrame:
     """Keep rows whose amount is strictly positive. NULL and NaN are dropped
     (Spark orders NaN above every number, so ``> 0`` alone would keep it)."""

@@ -27,6 +27,116 @@ from clvflow.operators.versions import current_orders, customer_versions, supers
 from clvflow.sources.tables import Sources
 
 DIM_COLUMNS = ["customer_id", "full_name", "email", "phone", "signup_date"]
+
+# Reference SQL (DuckDB) over views raw_customers, raw_orders and exchange_rates,
+# stating what the queries of this module return. Blank means NULL, empty or
+# only Unicode whitespace; a digit is any Unicode decimal digit.
+SQL_BLANK = r"[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]*"
+
+PARSE_SIGNUP_DATES_SQL = """
+SELECT customer_id, full_name, email, phone,
+       CASE WHEN signup_date IS NULL OR signup_date = '' THEN NULL
+            ELSE CAST(signup_date AS TIMESTAMP) END AS signup_date
+FROM raw_customers
+"""
+
+LATEST_CUSTOMERS_SQL = f"""
+SELECT customer_id, full_name, email, phone, signup_date
+FROM ({PARSE_SIGNUP_DATES_SQL}) AS parsed
+QUALIFY row_number() OVER (
+    PARTITION BY customer_id
+    ORDER BY signup_date IS NULL DESC, signup_date DESC,
+             full_name DESC NULLS LAST, email DESC NULLS LAST, phone DESC NULLS LAST) = 1
+"""
+
+NORMALIZE_PHONES_SQL = """
+SELECT customer_id, full_name, email, regexp_replace(phone, '\\P{Nd}', '', 'g') AS phone, signup_date
+FROM raw_customers
+"""
+
+DEFAULT_EMAILS_SQL = f"""
+SELECT customer_id, full_name,
+       CASE WHEN email IS NULL OR regexp_full_match(email, '{SQL_BLANK}') THEN 'unknown@domain.com'
+            ELSE email END AS email,
+       phone, signup_date
+FROM raw_customers
+"""
+
+DIM_CUSTOMERS_SQL = f"""
+SELECT customer_id, full_name,
+       CASE WHEN email IS NULL OR regexp_full_match(email, '{SQL_BLANK}') THEN 'unknown@domain.com'
+            ELSE email END AS email,
+       regexp_replace(phone, '\\P{{Nd}}', '', 'g') AS phone,
+       signup_date
+FROM ({LATEST_CUSTOMERS_SQL}) AS latest
+"""
+
+VALID_ORDERS_SQL = """
+SELECT order_id, customer_id, order_date, total_amount, currency, status
+FROM raw_orders
+WHERE total_amount > 0 AND NOT isnan(total_amount)
+"""
+
+PARSE_ORDER_DATES_SQL = f"""
+SELECT order_id, customer_id,
+       CASE WHEN order_date IS NULL OR order_date = '' THEN NULL
+            ELSE CAST(order_date AS TIMESTAMP) END AS order_date,
+       total_amount, currency, status
+FROM ({VALID_ORDERS_SQL}) AS valid
+"""
+
+PARSE_RATE_DATES_SQL = """
+SELECT currency, rate_to_usd,
+       CASE WHEN date IS NULL OR date = '' THEN NULL ELSE CAST(date AS TIMESTAMP) END AS date
+FROM exchange_rates
+"""
+
+FCT_ORDERS_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_date, o.total_amount, o.currency, o.status,
+       CASE WHEN o.currency IS NULL OR regexp_full_match(o.currency, '{SQL_BLANK}')
+                 OR r.rate_to_usd IS NULL OR isnan(r.rate_to_usd)
+            THEN o.total_amount ELSE o.total_amount * r.rate_to_usd END AS usd_amount
+FROM ({PARSE_ORDER_DATES_SQL}) AS o
+LEFT JOIN ({PARSE_RATE_DATES_SQL}) AS r
+  ON o.currency = r.currency AND o.order_date IS NOT DISTINCT FROM r.date
+"""
+
+CLV_REPORT_SQL = f"""
+WITH dim AS ({DIM_CUSTOMERS_SQL}), fct AS ({FCT_ORDERS_SQL})
+SELECT d.customer_id, d.full_name,
+       count(f.order_id) AS total_orders_placed,
+       CAST(round(coalesce(sum(CAST(f.usd_amount AS DECIMAL(28,8))), 0), 2) AS DOUBLE) AS lifetime_value_usd,
+       strftime(d.signup_date, '%Y-%m') AS customer_cohort
+FROM dim AS d LEFT JOIN fct AS f ON d.customer_id = f.customer_id
+GROUP BY d.customer_id, d.full_name, d.signup_date
+ORDER BY lifetime_value_usd DESC, d.customer_id
+"""
+
+CURRENT_ORDERS_SQL = """
+SELECT order_id, customer_id, order_date, total_amount, currency, status, ingested_at
+FROM raw_orders
+WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY ingested_at DESC, status DESC NULLS LAST, order_date DESC NULLS LAST,
+             currency DESC NULLS LAST, customer_id DESC NULLS LAST, total_amount DESC NULLS LAST) = 1
+"""
+
+SUPERSEDED_CUSTOMERS_SQL = f"""
+WITH parsed AS (
+    SELECT customer_id, full_name, email, phone, signup_date AS raw_signup,
+           CASE WHEN signup_date IS NULL OR signup_date = '' THEN NULL
+                ELSE CAST(signup_date AS TIMESTAMP) END AS signup_ts
+    FROM raw_customers)
+SELECT customer_id, full_name, email, phone, raw_signup AS signup_date FROM parsed
+EXCEPT ALL
+SELECT customer_id, full_name, email, phone, raw_signup FROM parsed
+QUALIFY row_number() OVER (
+    PARTITION BY customer_id
+    ORDER BY signup_ts IS NULL DESC, signup_ts DESC,
+             full_name DESC NULLS LAST, email DESC NULLS LAST, phone DESC NULLS LAST,
+             raw_signup DESC NULLS LAST) = 1
+"""
 FACT_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "currency", "status", "usd_amount"]
 
 

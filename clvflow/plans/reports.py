@@ -25,10 +25,37 @@ from clvflow.operators.cleaning import parse_order_dates, parse_rate_dates
 from clvflow.operators.currency import orders_in_usd
 from clvflow.operators.ranking import count_below
 from clvflow.operators.skew import lookup_join
-from clvflow.plans.marts import FACT_COLUMNS, build_dim, build_fct, clv_report
+from clvflow.plans.marts import DIM_CUSTOMERS_SQL, FACT_COLUMNS, FCT_ORDERS_SQL, build_dim, build_fct, clv_report
 from clvflow.sources.tables import Sources
 
 
+# Reference SQL (DuckDB) over views raw_customers, raw_orders and exchange_rates,
+# stating what the reports of this module return.
+MONEY_SUM_SQL = "CAST(round(coalesce(sum(CAST(usd_amount AS DECIMAL(28,8))), 0), 2) AS DOUBLE)"
+
+MONTHLY_REVENUE_USD_SQL = f"""
+SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS fact_rows, count(order_id) AS orders,
+       count(DISTINCT customer_id) AS customers, {MONEY_SUM_SQL} AS usd_total
+FROM ({FCT_ORDERS_SQL}) AS fct GROUP BY order_month
+"""
+
+REVENUE_BY_STATUS_SQL = f"""
+SELECT status, count(*) AS fact_rows, {MONEY_SUM_SQL} AS usd_total
+FROM ({FCT_ORDERS_SQL}) AS fct GROUP BY status
+"""
+
+CUSTOMER_ORDER_SPAN_SQL = f"""
+SELECT customer_id, count(order_id) AS orders, min(order_date) AS first_order_at,
+       max(order_date) AS last_order_at, {MONEY_SUM_SQL} AS usd_total
+FROM ({FCT_ORDERS_SQL}) AS fct WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = f"""
+SELECT d.customer_id, d.full_name, d.signup_date FROM ({DIM_CUSTOMERS_SQL}) AS d
+WHERE d.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ({FCT_ORDERS_SQL}) AS f WHERE f.customer_id = d.customer_id)
+"""
+
 def conversion_outcomes(raw_orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Per fact currency: rows converted at a matched usable rate versus kept at face value."""
     orders = parse_order_dates(raw_orders.select(*FACT_COLUMNS[:-1]))
