@@ -5,7 +5,7 @@ Two empirical-Bayes pieces, each fitted with a handful of global aggregates:
 * **Order rate.** A customer's orders per day follow a Poisson process whose
   rate varies across customers as a Gamma(shape r, rate a) distribution. The
   prior is fitted by the method of moments on each customer's observed rate
-  (orders over days of exposure since the first order); the posterior mean rate
+  (orders over days of exposure since signup); the posterior mean rate
   of a customer with x orders in T days is (r + x) / (a + T).
 * **Order value.** A customer's mean order value is shrunk towards the
   population mean with Buhlmann credibility Z = n / (n + k), where k is the

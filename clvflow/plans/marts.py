@@ -184,7 +184,7 @@ def clv_report(dim: DataFrame, fct: DataFrame, sort: bool = True) -> DataFrame:
         year_month("signup_date").alias("customer_cohort"),
     )
     if sort:
-        out = out.orderBy(F.desc("lifetime_value_usd"), F.asc("customer_id"))
+        out = out.orderBy(F.desc("lifetime_value_usd"), F.asc_nulls_last("customer_id"))
     return out
 
 
