@@ -57,6 +57,17 @@ def parse_iso_timestamp(c: str | Column, what: str, source_type: DataType | None
     )
 
 
+def strict_timestamp(raw: str | Column, parsed: str | Column, what: str) -> Column:
+    """The strict parse, given the lenient one already computed in an earlier
+    projection: NULL and '' give NULL, unparseable text fails the job."""
+    raw, parsed = col_of(raw), col_of(parsed)
+    return (
+        F.when(raw.isNull() | (raw == F.lit("")), F.lit(None).cast(TimestampNTZType()))
+        .when(parsed.isNotNull(), parsed)
+        .otherwise(F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), raw, F.lit("'"))).cast(TimestampNTZType()))
+    )
+
+
 def is_bad_date_text(c: str | Column) -> Column:
     """True for non-empty date text that the strict parse would reject."""
     c = col_of(c)

@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+
 from clvflow.functions.columns import (
     DEFAULT_EMAIL,
     col_of,
     digits_only,
     is_unicode_blank,
-    parse_iso_timestamp,
+    strict_timestamp,
+    try_parse_iso_timestamp,
 )
 
 
@@ -45,9 +48,21 @@ def rejected_orders(orders: DataFrame, amount: str = "total_amount") -> DataFram
 
 
 def parse_dates(df: DataFrame, column: str) -> DataFrame:
-    """Replace an ISO date text column by a timestamp without zone; bad text fails."""
+    """Replace an ISO date text column by a timestamp without zone; bad text fails.
+
+    The lenient parse is a projection of its own, so the pattern match and the
+    cast run once per row (Catalyst keeps a non-trivial expression that is used
+    twice in its own projection rather than inlining it).
+    """
     source_type = df.schema[column].dataType
-    return df.withColumn(column, parse_iso_timestamp(column, f"{column}", source_type))
+    if isinstance(source_type, (DateType, TimestampType, TimestampNTZType)):
+        return df.withColumn(column, F.col(column).cast(TimestampNTZType()))
+    parsed = f"_{column}_parsed"
+    return (
+        df.withColumn(parsed, try_parse_iso_timestamp(column))
+        .withColumn(column, strict_timestamp(column, parsed, column))
+        .drop(parsed)
+    )
 
 
 def parse_signup_dates(customers: DataFrame, column: str = "signup_date") -> DataFrame:

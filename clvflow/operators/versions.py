@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clvflow.functions.columns import parse_iso_timestamp
-from clvflow.operators.cleaning import version_rank
+from clvflow.operators.cleaning import parse_dates, version_rank
 from clvflow.operators.skew import lookup_join, replicate_rows
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "currency", "status", "ingested_at"]
@@ -60,7 +59,7 @@ def customer_versions(customers: DataFrame) -> DataFrame:
         .filter(F.col("customer_id").isNotNull())
         .distinct()
         .withColumn("_raw_signup", F.col("signup_date"))
-        .withColumn("signup_date", parse_iso_timestamp("signup_date", "signup_date", customers.schema["signup_date"].dataType))
+        .transform(lambda d: parse_dates(d, "signup_date"))
     )
     order = [
         F.col("signup_date").isNull().asc(),
@@ -88,7 +87,7 @@ def superseded_customers(customers: DataFrame) -> DataFrame:
     repetition itself spread over tasks when a version repeats very often.
     """
     raw = customers.select(*CUSTOMER_COLUMNS)
-    parsed = raw.withColumn("_parsed", parse_iso_timestamp("signup_date", "signup_date", raw.schema["signup_date"].dataType))
+    parsed = raw.withColumn("_parsed", F.col("signup_date")).transform(lambda d: parse_dates(d, "_parsed"))
     best = F.max(F.struct(version_rank("_parsed", TIEBREAK).alias("rank"), F.col("signup_date").alias("raw_signup")))
     kept = parsed.groupBy("customer_id").agg(best.alias("_kept")).select(
         "customer_id",
