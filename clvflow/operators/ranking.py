@@ -17,11 +17,9 @@ from clvflow.operators.skew import lookup_join
 RANGES = 256
 
 
-def count_below(df: DataFrame, value: str, out: str = "below", ranges: int = RANGES) -> DataFrame:
-    """Append ``out`` = number of rows of ``df`` whose ``value`` is strictly smaller.
-
-    ``value`` must be non-NULL and orderable; equal values get equal counts.
-    """
+def value_ranks(df: DataFrame, value: str, out: str = "below", ranges: int = RANGES) -> DataFrame:
+    """One row per distinct ``value`` of ``df`` with ``out`` = the number of rows
+    of ``df`` whose value is strictly smaller. ``value`` must be non-NULL."""
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probes = [i / ranges for i in range(1, ranges)]
     bounds = counts.agg(F.percentile_approx(value, probes, 10000)).first()[0] or []
@@ -37,7 +35,36 @@ def count_below(df: DataFrame, value: str, out: str = "below", ranges: int = RAN
     per_range = counts.groupBy("_range").agg(F.sum("_n").alias("_rn"))
     lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select("_range", F.coalesce(F.sum("_rn").over(lower), F.lit(0)).alias("_off"))
-    ranked = counts.join(F.broadcast(offsets), "_range").select(
+    return counts.join(F.broadcast(offsets), "_range").select(
         value, (F.col("_below_in") + F.col("_off")).cast("bigint").alias(out)
     )
-    return lookup_join(df, ranked, value, "left")
+
+
+def count_below(df: DataFrame, value: str, out: str = "below", ranges: int = RANGES) -> DataFrame:
+    """Append ``out`` = number of rows of ``df`` whose ``value`` is strictly smaller.
+
+    ``value`` must be non-NULL and orderable; equal values get equal counts.
+    """
+    return lookup_join(df, value_ranks(df, value, out, ranges), value, "left")
+
+
+def bucket_scores(df: DataFrame, value: str, n: int, buckets: int = 5) -> F.Column:
+    """Score 1..``buckets`` of each row: 1 + floor(buckets x b / n), b being the
+    rows of ``df`` (n in all) with a strictly smaller ``value``.
+
+    b grows with the value, so score k + 1 starts at the smallest value whose b
+    reaches k x n / buckets. Those ``buckets - 1`` thresholds come from the exact
+    ranks of the distinct values in one small aggregate; the score is then a
+    plain comparison on every row, with no join back to the rows.
+    """
+    ranks = value_ranks(df, value, "_b")
+    firsts = [
+        F.min(F.when(F.col("_b") * buckets >= F.lit(k * n), F.col(value))).alias(f"t{k}") for k in range(1, buckets)
+    ]
+    row = ranks.agg(*firsts).first()
+    score = F.lit(1)
+    for k in range(1, buckets):
+        t = row[f"t{k}"]
+        if t is not None:
+            score = score + F.when(F.col(value) >= F.lit(t), 1).otherwise(0)
+    return score.cast("int")

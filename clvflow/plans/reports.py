@@ -23,7 +23,7 @@ from clvflow.functions.columns import (
 )
 from clvflow.operators.cleaning import parse_order_dates, parse_rate_dates
 from clvflow.operators.currency import orders_in_usd
-from clvflow.operators.ranking import count_below
+from clvflow.operators.ranking import bucket_scores
 from clvflow.operators.skew import lookup_join
 from clvflow.plans.marts import DIM_CUSTOMERS_SQL, FACT_COLUMNS, FCT_ORDERS_SQL, build_dim, build_fct, clv_report
 from clvflow.sources.tables import Sources
@@ -227,9 +227,9 @@ def rfm_scores(report: DataFrame, fct: DataFrame, buckets: int = 5) -> DataFrame
     """Recency, frequency and monetary scores 1..5 of every customer with a dated order.
 
     score = 1 + floor(5 * b / n), b being the scored customers with a strictly
-    smaller value (strictly larger recency). Exact global ranks come from
-    :func:`count_below`, which ranks value ranges in parallel instead of
-    sorting the whole population in one task.
+    smaller value (strictly larger recency). :func:`bucket_scores` finds each
+    score's first value from exact ranks computed over value ranges in
+    parallel, instead of sorting the whole population in one task.
     """
     dated = fct.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     last = dated.groupBy("customer_id").agg(F.to_date(F.max("order_date")).alias("_last_day"))
@@ -246,24 +246,18 @@ def rfm_scores(report: DataFrame, fct: DataFrame, buckets: int = 5) -> DataFrame
         )
     ).checkpoint()
     n = scored.count()
-    ranked = (
-        scored.withColumn("_neg_recency", -F.col("recency_days"))
-        .transform(lambda d: count_below(d, "_neg_recency", "_b_r"))
-        .transform(lambda d: count_below(d, "frequency", "_b_f"))
-        .transform(lambda d: count_below(d, "monetary", "_b_m"))
-    )
-
-    def score(b: str) -> F.Column:
-        return (F.lit(1) + F.floor(F.lit(buckets) * F.col(b) / F.lit(max(n, 1)))).cast("int")
-
-    return ranked.select(
+    with_neg = scored.withColumn("_neg_recency", -F.col("recency_days"))
+    r_score = bucket_scores(with_neg, "_neg_recency", n, buckets)
+    f_score = bucket_scores(scored, "frequency", n, buckets)
+    m_score = bucket_scores(scored, "monetary", n, buckets)
+    return with_neg.select(
         "customer_id",
         "recency_days",
         "frequency",
         "monetary",
-        score("_b_r").alias("r_score"),
-        score("_b_f").alias("f_score"),
-        score("_b_m").alias("m_score"),
+        r_score.alias("r_score"),
+        f_score.alias("f_score"),
+        m_score.alias("m_score"),
     ).withColumn("rfm_cell", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
 
 
