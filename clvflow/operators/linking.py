@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvflow.functions.columns import DEFAULT_EMAIL
-from clvflow.operators.skew import lookup_join
+from clvflow.operators.skew import hot_keys, lookup_join
 
 # Leading and trailing Unicode whitespace (the characters Python's str.strip() removes).
 EDGE_SPACE = r"\A[\p{Z}\x09-\x0D\x1C-\x1F\x85]+|[\p{Z}\x09-\x0D\x1C-\x1F\x85]+\z"
@@ -44,6 +44,7 @@ def linked_customer_groups(dim: DataFrame) -> DataFrame:
     customers = dim.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     keys = contact_keys(dim.filter(F.col("customer_id").isNotNull())).checkpoint()
     labels = customers.withColumn("group_id", F.col("customer_id")).checkpoint()
+    hot = hot_keys(keys, "key").checkpoint()
     while True:
         key_labels = (
             keys.join(labels, "customer_id")
@@ -51,7 +52,7 @@ def linked_customer_groups(dim: DataFrame) -> DataFrame:
             .agg(F.min("group_id").alias("_key_label"))
         )
         offered = (
-            lookup_join(keys, key_labels, "key", "inner")
+            lookup_join(keys, key_labels, "key", "inner", hot=hot)
             .groupBy("customer_id")
             .agg(F.min("_key_label").alias("_offer"))
         )

@@ -39,6 +39,7 @@ def lookup_join(
     min_share: float = HOT_SHARE,
     salts: int = SALTS,
     null_safe: bool = False,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``facts`` joined to ``lookup`` on equal ``key``, hot keys salted.
 
@@ -47,9 +48,12 @@ def lookup_join(
     ``lookup`` must hold at most one row per key (a dimension), so the
     replicated part is at most ``salts / min_share`` rows. ``how`` is ``left``,
     ``inner``, ``left_semi`` or ``left_anti``. The salt of a fact row is a hash
-    of its own values, so a recomputed task gets the same assignment.
+    of its own values, so a recomputed task gets the same assignment. ``hot``
+    may pass keys found earlier by :func:`hot_keys`, for repeated joins.
     """
-    hot = F.broadcast(hot_keys(facts, key, min_share).withColumn("_hot", F.lit(True)))
+    if hot is None:
+        hot = hot_keys(facts, key, min_share)
+    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     tagged = (
         facts.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
