@@ -12,7 +12,8 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 
 # ISO calendar date, optionally followed by one space or 'T' and a time of day
 # with an optional fraction of a second. Only ASCII digits count.
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+# \A and \z anchor at the very ends: Java's $ would also accept a final line break.
+ISO_DATE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 # Text made only of whitespace in the Unicode sense (the characters Python's
 # str.isspace() accepts): separators, tab to carriage return, the four

@@ -32,12 +32,12 @@ def audit_customers(raw: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def audit_orders(raw: DataFrame, fct: DataFrame) -> DataFrame:
-    """raw_rows, clean_rows, non-positive amounts and missing USD amounts of the fact."""
+    """raw_rows, clean_rows, non-positive amounts and NULL USD amounts of the fact."""
     usd = F.col("usd_amount")
     clean = fct.agg(
         F.count(F.lit(1)).alias("clean_rows"),
         count_where(F.col("total_amount") <= 0).alias("invalid_amounts"),
-        count_where(usd.isNull() | F.isnan(usd)).alias("missing_usd_amounts"),
+        count_where(usd.isNull()).alias("missing_usd_amounts"),
     )
     return _one_row(_rows(raw, "raw_rows"), clean).select("raw_rows", "clean_rows", "invalid_amounts", "missing_usd_amounts")
 

@@ -25,7 +25,7 @@ from clvflow.operators.cleaning import parse_order_dates, parse_rate_dates
 from clvflow.operators.currency import orders_in_usd
 from clvflow.operators.ranking import bucket_scores
 from clvflow.operators.skew import lookup_join
-from clvflow.plans.marts import DIM_CUSTOMERS_SQL, FACT_COLUMNS, FCT_ORDERS_SQL, build_dim, build_fct, clv_report
+from clvflow.plans.marts import CLV_REPORT_SQL, DIM_CUSTOMERS_SQL, FACT_COLUMNS, FCT_ORDERS_SQL, build_dim, build_fct, clv_report
 from clvflow.sources.tables import Sources
 
 
@@ -56,6 +56,60 @@ WHERE d.customer_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM ({FCT_ORDERS_SQL}) AS f WHERE f.customer_id = d.customer_id)
 """
 
+COHORT_REVENUE_MATRIX_SQL = f"""
+SELECT strftime(d.signup_date, '%Y-%m') AS customer_cohort, strftime(f.order_date, '%Y-%m') AS order_month,
+       count(f.order_id) AS orders, count(DISTINCT f.customer_id) AS customers,
+       CAST(round(coalesce(sum(CAST(f.usd_amount AS DECIMAL(28,8))), 0), 2) AS DOUBLE) AS usd_total
+FROM ({FCT_ORDERS_SQL}) AS f JOIN ({DIM_CUSTOMERS_SQL}) AS d ON f.customer_id = d.customer_id
+GROUP BY customer_cohort, order_month
+"""
+
+SIGNUP_TO_FIRST_ORDER_SQL = f"""
+SELECT d.customer_id, strftime(d.signup_date, '%Y-%m') AS customer_cohort,
+       CAST(min(f.order_date) AS DATE) AS first_order_day,
+       CAST(CAST(min(f.order_date) AS DATE) - CAST(d.signup_date AS DATE) AS INTEGER) AS days_to_first_order
+FROM ({DIM_CUSTOMERS_SQL}) AS d JOIN ({FCT_ORDERS_SQL}) AS f ON f.customer_id = d.customer_id
+WHERE d.signup_date IS NOT NULL AND f.order_date IS NOT NULL
+GROUP BY d.customer_id, d.signup_date
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH d AS (
+    SELECT customer_id, strftime(signup_date, '%Y-%m') AS customer_cohort,
+           year(signup_date) * 12 + month(signup_date) AS s_idx
+    FROM ({DIM_CUSTOMERS_SQL}) AS dim WHERE customer_id IS NOT NULL AND signup_date IS NOT NULL),
+sizes AS (SELECT customer_cohort, count(*) AS cohort_size FROM d GROUP BY customer_cohort),
+act AS (
+    SELECT DISTINCT d.customer_cohort, d.customer_id,
+           CAST(year(f.order_date) * 12 + month(f.order_date) - d.s_idx AS INTEGER) AS months_since_signup
+    FROM d JOIN ({FCT_ORDERS_SQL}) AS f ON f.customer_id = d.customer_id WHERE f.order_date IS NOT NULL)
+SELECT a.customer_cohort, a.months_since_signup, s.cohort_size, count(*) AS active_customers,
+       count(*) / s.cohort_size AS retention
+FROM act AS a JOIN sizes AS s USING (customer_cohort)
+GROUP BY a.customer_cohort, a.months_since_signup, s.cohort_size
+"""
+
+COHORT_SUMMARY_SQL = f"""
+SELECT customer_cohort, count(*) AS customers,
+       count(*) FILTER (WHERE total_orders_placed >= 1) AS customers_with_orders,
+       count(*) FILTER (WHERE total_orders_placed >= 2) AS repeat_customers,
+       sum(total_orders_placed) AS total_orders,
+       CAST(sum(CAST(lifetime_value_usd AS DECIMAL(28,8))) AS DOUBLE) AS lifetime_value_usd,
+       CAST(round(sum(CAST(lifetime_value_usd AS DECIMAL(28,8))) / count(*), 2) AS DOUBLE) AS avg_lifetime_value_usd
+FROM ({CLV_REPORT_SQL}) AS report GROUP BY customer_cohort
+"""
+
+DIM_CONTACT_QUALITY_SQL = f"""
+SELECT count(*) AS dim_rows,
+       count(*) FILTER (WHERE email = 'unknown@domain.com') AS default_emails,
+       count(*) FILTER (WHERE phone IS NULL) AS null_phones,
+       count(*) FILTER (WHERE phone = '') AS empty_phones,
+       count(*) FILTER (WHERE length(phone) BETWEEN 1 AND 6) AS short_phones,
+       count(*) FILTER (WHERE signup_date IS NULL) AS undated_customers
+FROM ({DIM_CUSTOMERS_SQL}) AS dim
+"""
+
+
 def conversion_outcomes(raw_orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Per fact currency: rows converted at a matched usable rate versus kept at face value."""
     orders = parse_order_dates(raw_orders.select(*FACT_COLUMNS[:-1]))
