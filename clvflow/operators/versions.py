@@ -20,6 +20,23 @@ CUSTOMER_COLUMNS = ["customer_id", "full_name", "email", "phone", "signup_date"]
 TIEBREAK = ("full_name", "email", "phone")
 
 
+# Reference SQL (DuckDB) of the version history over the raw_customers view.
+CUSTOMER_VERSIONS_SQL = """
+WITH v AS (
+    SELECT DISTINCT customer_id, full_name, email, phone, signup_date AS raw_signup,
+           CASE WHEN signup_date IS NULL OR signup_date = '' THEN NULL ELSE CAST(signup_date AS TIMESTAMP) END AS signup_date
+    FROM raw_customers WHERE customer_id IS NOT NULL)
+SELECT customer_id,
+       CAST(row_number() OVER w AS INTEGER) AS version_no,
+       full_name, email, phone, signup_date,
+       row_number() OVER w = count(*) OVER (PARTITION BY customer_id) AS is_current
+FROM v
+WINDOW w AS (PARTITION BY customer_id
+             ORDER BY signup_date IS NULL, signup_date, full_name NULLS FIRST, email NULLS FIRST,
+                      phone NULLS FIRST, raw_signup NULLS FIRST)
+"""
+
+
 def order_version_rank() -> Column:
     """Ordering of order versions: later arrival first, then the greatest
     (status, order_date, currency, customer_id, total_amount) with NULL lowest

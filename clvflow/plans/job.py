@@ -12,11 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clvflow.operators.audit import audit_customers, audit_orders, audit_rows, stage_row_counts
 from clvflow.operators.cleaning import rejected_orders, valid_orders
-from clvflow.plans.marts import dim_customers, fct_orders
+from clvflow.plans.marts import DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL, VALID_ORDERS_SQL, dim_customers, fct_orders
 from clvflow.sources.tables import Sources, output_dir, publish_tables, read_table
 
 TABLES = ("dim_customers", "fct_orders")
 
+# Reference SQL (DuckDB) over views raw_customers, raw_orders and exchange_rates.
+AUDIT_CUSTOMERS_SQL = f"""
+SELECT (SELECT count(*) FROM raw_customers) AS raw_rows, count(*) AS clean_rows,
+       count(*) - count(DISTINCT coalesce(CAST(customer_id AS VARCHAR), 'null')) AS duplicate_ids,
+       count(*) FILTER (WHERE email IS NULL) AS missing_emails
+FROM ({DIM_CUSTOMERS_SQL}) AS dim
+"""
+
+AUDIT_ORDERS_SQL = f"""
+SELECT (SELECT count(*) FROM raw_orders) AS raw_rows, count(*) AS clean_rows,
+       count(*) FILTER (WHERE total_amount <= 0) AS invalid_amounts,
+       count(*) FILTER (WHERE usd_amount IS NULL) AS missing_usd_amounts
+FROM ({FCT_ORDERS_SQL}) AS fct
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH c AS (SELECT count(*) AS n FROM raw_customers), o AS (SELECT count(*) AS n FROM raw_orders),
+r AS (SELECT count(*) AS n FROM exchange_rates), d AS (SELECT count(*) AS n FROM ({DIM_CUSTOMERS_SQL}) AS dim),
+k AS (SELECT count(*) AS n FROM ({VALID_ORDERS_SQL}) AS kept), f AS (SELECT count(*) AS n FROM ({FCT_ORDERS_SQL}) AS fct)
+SELECT 'extract_customers' AS stage, c.n AS rows_in, c.n AS rows_out FROM c
+UNION ALL SELECT 'extract_orders', o.n, o.n FROM o
+UNION ALL SELECT 'extract_exchange_rates', r.n, r.n FROM r
+UNION ALL SELECT 'deduplicate_customers', c.n, d.n FROM c, d
+UNION ALL SELECT 'filter_invalid_orders', o.n, k.n FROM o, k
+UNION ALL SELECT 'load_dim_customers', d.n, d.n FROM d
+UNION ALL SELECT 'load_fct_orders', k.n, f.n FROM k, f
+"""
+
+ETL_JOB_SQL = f"""
+WITH a AS ({AUDIT_CUSTOMERS_SQL}), b AS ({AUDIT_ORDERS_SQL})
+SELECT 'dim_customers' AS table_name, 'raw_rows' AS metric, raw_rows AS value FROM a
+UNION ALL SELECT 'dim_customers' AS table_name, 'clean_rows' AS metric, clean_rows AS value FROM a
+UNION ALL SELECT 'dim_customers' AS table_name, 'duplicate_ids' AS metric, duplicate_ids AS value FROM a
+UNION ALL SELECT 'dim_customers' AS table_name, 'missing_emails' AS metric, missing_emails AS value FROM a
+UNION ALL SELECT 'fct_orders' AS table_name, 'raw_rows' AS metric, raw_rows AS value FROM b
+UNION ALL SELECT 'fct_orders' AS table_name, 'clean_rows' AS metric, clean_rows AS value FROM b
+UNION ALL SELECT 'fct_orders' AS table_name, 'invalid_amounts' AS metric, invalid_amounts AS value FROM b
+UNION ALL SELECT 'fct_orders' AS table_name, 'missing_usd_amounts' AS metric, missing_usd_amounts AS value FROM b
+"""
+
 
 def default_targets(spark: SparkSession, area: str) -> dict[str, str]:
     return {name: output_dir(spark, area, name) for name in TABLES}

@@ -25,7 +25,18 @@ from clvflow.operators.cleaning import parse_order_dates, parse_rate_dates
 from clvflow.operators.currency import orders_in_usd
 from clvflow.operators.ranking import bucket_scores
 from clvflow.operators.skew import lookup_join
-from clvflow.plans.marts import CLV_REPORT_SQL, DIM_CUSTOMERS_SQL, FACT_COLUMNS, FCT_ORDERS_SQL, build_dim, build_fct, clv_report
+from clvflow.plans.marts import (
+    CLV_REPORT_SQL,
+    DIM_CUSTOMERS_SQL,
+    FACT_COLUMNS,
+    FCT_ORDERS_SQL,
+    PARSE_ORDER_DATES_SQL,
+    PARSE_RATE_DATES_SQL,
+    SQL_BLANK,
+    build_dim,
+    build_fct,
+    clv_report,
+)
 from clvflow.sources.tables import Sources
 
 
@@ -110,6 +121,30 @@ FROM ({DIM_CUSTOMERS_SQL}) AS dim
 """
 
 
+CONVERSION_OUTCOMES_SQL = f"""
+WITH o AS ({PARSE_ORDER_DATES_SQL}), r AS ({PARSE_RATE_DATES_SQL}),
+j AS (
+    SELECT o.currency, o.total_amount,
+           o.currency IS NOT NULL AND NOT regexp_full_match(o.currency, '{SQL_BLANK}')
+               AND r.rate_to_usd IS NOT NULL AND NOT isnan(r.rate_to_usd) AS converted,
+           r.rate_to_usd
+    FROM o LEFT JOIN r ON o.currency = r.currency AND o.order_date IS NOT DISTINCT FROM r.date)
+SELECT currency, count(*) AS fact_rows,
+       count(*) FILTER (WHERE converted) AS converted_rows,
+       count(*) FILTER (WHERE NOT converted) AS fallback_rows,
+       CAST(round(coalesce(sum(CAST(CASE WHEN converted THEN total_amount * rate_to_usd ELSE total_amount END
+                                    AS DECIMAL(28,8))), 0), 2) AS DOUBLE) AS usd_total
+FROM j GROUP BY currency
+"""
+
+ORDERS_WITH_CUSTOMERS_SQL = f"""
+SELECT f.*, d.full_name, d.email, strftime(d.signup_date, '%Y-%m') AS customer_cohort
+FROM ({FCT_ORDERS_SQL}) AS f
+LEFT JOIN (SELECT * FROM ({DIM_CUSTOMERS_SQL}) AS dim WHERE customer_id IS NOT NULL) AS d
+  ON f.customer_id = d.customer_id
+"""
+
+
 def conversion_outcomes(raw_orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Per fact currency: rows converted at a matched usable rate versus kept at face value."""
     orders = parse_order_dates(raw_orders.select(*FACT_COLUMNS[:-1]))
