@@ -145,6 +145,37 @@ LEFT JOIN (SELECT * FROM ({DIM_CUSTOMERS_SQL}) AS dim WHERE customer_id IS NOT N
 """
 
 
+TOP_CUSTOMERS_PER_COHORT_SQL = f"""
+SELECT customer_cohort,
+       CAST(row_number() OVER (PARTITION BY customer_cohort
+                               ORDER BY lifetime_value_usd DESC, customer_id ASC NULLS LAST) AS INTEGER) AS rank,
+       customer_id, full_name, total_orders_placed, lifetime_value_usd
+FROM ({CLV_REPORT_SQL}) AS report
+QUALIFY rank <= 10
+"""
+
+RFM_SCORES_SQL = f"""
+WITH fct AS ({FCT_ORDERS_SQL}),
+dated AS (SELECT * FROM fct WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+last AS (SELECT customer_id, CAST(max(order_date) AS DATE) AS last_day FROM dated GROUP BY customer_id),
+mx AS (SELECT CAST(max(order_date) AS DATE) AS max_day FROM dated),
+s AS (
+    SELECT r.customer_id, CAST(mx.max_day - l.last_day AS INTEGER) AS recency_days,
+           r.total_orders_placed AS frequency, r.lifetime_value_usd AS monetary
+    FROM ({CLV_REPORT_SQL}) AS r JOIN last AS l ON r.customer_id = l.customer_id CROSS JOIN mx),
+n AS (SELECT count(*) AS n FROM s),
+scored AS (
+    SELECT s.*,
+           CAST(1 + (5 * (rank() OVER (ORDER BY -recency_days) - 1)) // n.n AS INTEGER) AS r_score,
+           CAST(1 + (5 * (rank() OVER (ORDER BY frequency) - 1)) // n.n AS INTEGER) AS f_score,
+           CAST(1 + (5 * (rank() OVER (ORDER BY monetary) - 1)) // n.n AS INTEGER) AS m_score
+    FROM s CROSS JOIN n)
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_cell
+FROM scored
+"""
+
+
 def conversion_outcomes(raw_orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Per fact currency: rows converted at a matched usable rate versus kept at face value."""
     orders = parse_order_dates(raw_orders.select(*FACT_COLUMNS[:-1]))

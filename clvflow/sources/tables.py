@@ -45,6 +45,11 @@ EXCHANGE_RATES = StructType(
     ]
 )
 
+# Reference SQL (DuckDB) of the scans: every row as delivered, declared columns only.
+SCAN_CUSTOMERS_SQL = "SELECT customer_id, full_name, email, phone, signup_date FROM raw_customers"
+SCAN_ORDERS_SQL = "SELECT order_id, customer_id, order_date, total_amount, currency, status FROM raw_orders"
+SCAN_EXCHANGE_RATES_SQL = "SELECT currency, rate_to_usd, date FROM exchange_rates"
+
 # Names of the three sources inside a source folder.
 SOURCE_NAMES = ("raw_customers", "raw_orders", "exchange_rates")
 

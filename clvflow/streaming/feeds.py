@@ -24,9 +24,33 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from clvflow.functions.columns import MONEY, cents, count_where, is_sql_blank, is_unicode_blank
 from clvflow.operators.versions import ORDER_COLUMNS, order_version_rank
-from clvflow.plans.marts import FACT_COLUMNS, fct_orders
+from clvflow.plans.marts import FACT_COLUMNS, FCT_ORDERS_SQL, SQL_BLANK, fct_orders
 from clvflow.sources.tables import RAW_ORDERS, path_exists
 
+# Reference SQL (DuckDB) of what each stream holds once the whole feed has arrived.
+STREAM_CUSTOMER_TOTALS_SQL = f"""
+SELECT customer_id, count(order_id) AS orders,
+       CAST(round(coalesce(sum(CAST(usd_amount AS DECIMAL(28,8))), 0), 2) AS DOUBLE) AS usd_total
+FROM ({FCT_ORDERS_SQL}) AS fct WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+STREAM_DAILY_REVENUE_SQL = f"""
+SELECT CAST(order_date AS DATE) AS order_day, count(*) AS fact_rows,
+       CAST(round(coalesce(sum(CAST(usd_amount AS DECIMAL(28,8))), 0), 2) AS DOUBLE) AS usd_total
+FROM ({FCT_ORDERS_SQL}) AS fct GROUP BY order_day
+"""
+
+STREAM_DQ_COUNTS_SQL = f"""
+SELECT CAST(ingested_at AS DATE) AS ingest_day, count(*) AS rows,
+       count(*) FILTER (WHERE total_amount <= 0) AS invalid_amounts,
+       count(*) FILTER (WHERE total_amount IS NULL OR isnan(total_amount)) AS missing_amounts,
+       count(*) FILTER (WHERE order_date IS NULL OR trim(order_date, ' ') = '') AS missing_dates,
+       count(*) FILTER (WHERE currency IS NULL OR regexp_full_match(currency, '{SQL_BLANK}')) AS missing_currency,
+       count(*) FILTER (WHERE customer_id IS NULL) AS missing_customer,
+       count(*) FILTER (WHERE order_id IS NULL) AS missing_order_id
+FROM raw_orders GROUP BY ingest_day
+"""
+
 ORDER_FEED = StructType([*RAW_ORDERS.fields, StructField("ingested_at", TimestampNTZType(), True)])
 
 
