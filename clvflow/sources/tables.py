@@ -146,8 +146,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+# Version of the layout of outputs, progress records and stream checkpoints.
+# A release that changes what a stream or incremental load keeps raises it, so
+# new state starts fresh instead of being restored from an incompatible layout.
+LAYOUT_VERSION = "layout-1"
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    return "/".join([shared_dir(spark), "clvflow", *parts])
+    return "/".join([shared_dir(spark), "clvflow", LAYOUT_VERSION, *parts])
 
 
 def new_run_id() -> str:
