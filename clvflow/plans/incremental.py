@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clvflow.operators.cleaning import default_emails, latest_customers, normalize_phones
 from clvflow.plans.marts import DIM_COLUMNS, FACT_COLUMNS, fct_orders
-from clvflow.sources.tables import Sources, output_dir, path_exists, publish_tables, read_table
+from clvflow.sources.tables import Sources, new_run_id, output_dir, path_exists, remove_own_dir
 
 PROGRESS = "progress"
 DATA = "data"
@@ -158,6 +158,25 @@ def upsert_dim_customers(
 # ---------------------------------------------------------------------------
 
 
+DAY = "order_day"
+
+
+def publish_fct_by_day(spark: SparkSession, fct: DataFrame, target: str, staging_root: str) -> DataFrame:
+    """Replace ``target`` with ``fct`` stored in one folder per order day
+    (``order_day=<date>``; undated rows in the default partition), and read it back."""
+    run = f"{staging_root.rstrip('/')}/{new_run_id()}"
+    try:
+        fct.withColumn(DAY, F.to_date("order_date")).write.parquet(run)
+        spark.read.parquet(run).write.mode("overwrite").partitionBy(DAY).parquet(target)
+    finally:
+        remove_own_dir(spark, run)
+    return read_fct_by_day(spark, target)
+
+
+def read_fct_by_day(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).select(*FACT_COLUMNS)
+
+
 def backfill_fct_orders(
     spark: SparkSession,
     target: str,
@@ -170,16 +189,34 @@ def backfill_fct_orders(
     """Replace the fact rows whose order day lies in [start_day, end_day] by the
     rows the current raw tables give for that range; keep all other rows.
 
-    Undated rows count as outside the range. The new table is staged in full
-    before it replaces the target, so a failure leaves the old table intact,
-    and a rerun with the same inputs writes the same rows.
+    ``target`` is a fact stored by :func:`publish_fct_by_day`. Only the day
+    folders inside the range are rewritten (dynamic partition overwrite), so the
+    cost follows the range, not the table. The new rows are staged first: a
+    failure while computing them (a corrupt date, a lost job) leaves the target
+    untouched. Days of the range that keep no rows are overwritten with an empty
+    set. Undated rows lie outside every range. A rerun writes the same rows.
     """
     day = F.to_date("order_date")
     inside = day.between(F.lit(start_day), F.lit(end_day))
-    kept = read_table(spark, target).select(*FACT_COLUMNS).filter(F.col("order_date").isNull() | ~inside)
-    rebuilt = fct_orders(raw_orders, rates).filter(inside)
-    publish_tables(spark, {"fct_orders": kept.unionByName(rebuilt)}, {"fct_orders": target}, staging_root)
-    return read_table(spark, target)
+    run = f"{staging_root.rstrip('/')}/{new_run_id()}"
+    try:
+        fct_orders(raw_orders, rates).filter(inside).withColumn(DAY, day).write.parquet(run)
+        staged = spark.read.parquet(run)
+        # the range's days now stored, found from the folder listing (partition pruning)
+        stored = spark.read.parquet(target).filter(F.col(DAY).between(F.lit(start_day), F.lit(end_day))).select(DAY).distinct()
+        emptied = [r[0] for r in stored.join(staged.select(DAY).distinct(), DAY, "left_anti").collect()]
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY)
+            .parquet(target)
+        )
+        empty = spark.createDataFrame([], staged.drop(DAY).schema)
+        for d in emptied:
+            empty.write.mode("overwrite").parquet(f"{target}/{DAY}={d.isoformat()}")
+    finally:
+        remove_own_dir(spark, run)
+    return read_fct_by_day(spark, target)
 
 
 # ---------------------------------------------------------------------------
@@ -221,5 +258,5 @@ def run_backfill_fct_orders(
     target = output_dir(spark, "backfill", source_key(source_dir), "fct_orders")
     staging = output_dir(spark, "staging")
     if not path_exists(spark, target):
-        publish_tables(spark, {"fct_orders": fct_orders(src.orders(), src.rates())}, {"fct_orders": target}, staging)
+        publish_fct_by_day(spark, fct_orders(src.orders(), src.rates()), target, staging)
     return backfill_fct_orders(spark, target, src.orders(), src.rates(), start_day, end_day, staging)

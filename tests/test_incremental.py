@@ -10,7 +10,7 @@ from helpers import rows_of
 from pyspark.sql import functions as F
 
 from clvflow.plans import incremental, marts
-from clvflow.sources.tables import Sources, publish_tables
+from clvflow.sources.tables import Sources
 
 
 def cut_points(raw, n):
@@ -52,7 +52,7 @@ def test_backfill_replaces_only_the_range(spark, data_root, scratch):
     target, staging = os.path.join(scratch, "fct"), os.path.join(scratch, "staging")
     # the earlier table was built with every rate doubled
     doubled = rates.withColumn("rate_to_usd", F.col("rate_to_usd") * 2)
-    publish_tables(spark, {"fct_orders": marts.fct_orders(raw, doubled)}, {"fct_orders": target}, staging)
+    incremental.publish_fct_by_day(spark, marts.fct_orders(raw, doubled), target, staging)
     start, end = dt.date(2023, 3, 1), dt.date(2023, 5, 31)
     out = rows_of(incremental.backfill_fct_orders(spark, target, raw, rates, start, end, staging))
     again = rows_of(incremental.backfill_fct_orders(spark, target, raw, rates, start, end, staging))
@@ -61,3 +61,17 @@ def test_backfill_replaces_only_the_range(spark, data_root, scratch):
     want_out = marts.fct_orders(raw, doubled).filter(F.col("order_date").isNull() | ~inside)
     assert out == rows_of(want_in.unionByName(want_out))
     assert again == out
+
+
+def test_backfill_empties_days_that_lose_all_rows(spark, data_root, scratch):
+    src = Sources(spark, os.path.join(data_root, "sf0.001"))
+    raw, rates = src.orders(), src.rates()
+    target, staging = os.path.join(scratch, "fct"), os.path.join(scratch, "staging")
+    incremental.publish_fct_by_day(spark, marts.fct_orders(raw, rates), target, staging)
+    start, end = dt.date(2023, 6, 1), dt.date(2023, 6, 30)
+    # the corrected source no longer holds any June 2023 order
+    june = F.col("order_date").startswith("2023-06")
+    out = rows_of(incremental.backfill_fct_orders(spark, target, raw.filter(~june | F.col("order_date").isNull()), rates, start, end, staging))
+    inside = F.to_date("order_date").between(F.lit(start), F.lit(end))
+    want = marts.fct_orders(raw, rates).filter(F.col("order_date").isNull() | ~inside)
+    assert out == rows_of(want)
