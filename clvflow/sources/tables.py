@@ -149,7 +149,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the layout of outputs, progress records and stream checkpoints.
 # A release that changes what a stream or incremental load keeps raises it, so
 # new state starts fresh instead of being restored from an incompatible layout.
-LAYOUT_VERSION = "layout-1"
+LAYOUT_VERSION = "layout-2"
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
@@ -172,6 +172,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none when it does not exist)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging copies only)."""
     fs, p = _hadoop_path(spark, path)

@@ -9,10 +9,19 @@ stopped or failed query resumes where it stopped.
 
 Keyed results use an upsert-by-batch sink: in update mode a streaming
 aggregation emits only the keys a micro-batch changed, and each batch's rows
-are written to the folder ``batch=<id>``, replacing what an interrupted attempt
-of the same batch wrote. The current table is, per key, the row of its latest
-batch. A batch is replayed with the same id and the same rows after a restart,
-so every change lands exactly once, and a batch costs only the keys it touched.
+are written to the folder ``changes/batch=<id>``, replacing what an interrupted
+attempt of the same batch wrote. The current table is, per key, the row of its
+latest batch. A batch is replayed with the same id and the same rows after a
+restart, so every change lands exactly once, and a batch costs only the keys it
+touched.
+
+Every ``compact_every`` batches the sink also writes a snapshot
+``snapshots/upto=<id>``: the current table as of that batch. Readers take the
+newest complete snapshot and only the change folders after it, so reading
+costs one table plus at most ``compact_every - 1`` batches however long the
+stream has run, and a compaction costs one table every ``compact_every``
+batches. A snapshot stopped halfway has no success marker and is ignored; the
+replayed batch writes it again.
 """
 
 from __future__ import annotations
@@ -25,7 +34,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from clvflow.functions.columns import MONEY, cents, count_where, is_sql_blank, is_unicode_blank
 from clvflow.operators.versions import ORDER_COLUMNS, order_version_rank
 from clvflow.plans.marts import FACT_COLUMNS, FCT_ORDERS_SQL, SQL_BLANK, fct_orders
-from clvflow.sources.tables import RAW_ORDERS, path_exists
+from clvflow.sources.tables import RAW_ORDERS, child_names, path_exists
 
 # Reference SQL (DuckDB) of what each stream holds once the whole feed has arrived.
 STREAM_CUSTOMER_TOTALS_SQL = f"""
@@ -110,25 +119,61 @@ def fct_schema() -> str:
 # ---------------------------------------------------------------------------
 
 
-def start_keyed_upserts(changes: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Write each micro-batch's changed keys to ``sink/batch=<id>`` (update mode)."""
+CHANGES = "changes"
+SNAPSHOTS = "snapshots"
+COMPACT_EVERY = 10
+
+
+def start_keyed_upserts(
+    changes: DataFrame, sink: str, checkpoint: str, keys: list[str], once: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    """Write each micro-batch's changed keys to ``sink/changes/batch=<id>`` (update
+    mode), and every ``compact_every`` batches a snapshot of the current table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{sink}/{CHANGES}/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            current = latest_per_key(batch.sparkSession, sink, keys, batch.schema, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{sink}/{SNAPSHOTS}/upto={batch_id}")
 
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
 
-def read_keyed_upserts(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
-    """Per key (NULL as one key), the row written by its latest batch."""
-    if not path_exists(spark, sink):
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(int(n[len(prefix):]) for n in child_names(spark, folder) if n.startswith(prefix))
+
+
+def latest_per_key(
+    spark: SparkSession, sink: str, keys: list[str], schema: str | StructType, upto: int | None = None
+) -> DataFrame:
+    """Per key (NULL as one key), the row of its latest batch up to ``upto``
+    (all batches when None): the newest complete snapshot plus the batches after it."""
+    last = float("inf") if upto is None else upto
+    snapshot = max(
+        (i for i in _numbered(spark, f"{sink}/{SNAPSHOTS}", "upto=") if i <= last and path_exists(spark, f"{sink}/{SNAPSHOTS}/upto={i}/_SUCCESS")),
+        default=None,
+    )
+    after = -1 if snapshot is None else snapshot
+    batches = [i for i in _numbered(spark, f"{sink}/{CHANGES}", "batch=") if after < i <= last]
+    parts = []
+    if snapshot is not None:
+        parts.append(spark.read.parquet(f"{sink}/{SNAPSHOTS}/upto={snapshot}").withColumn("batch", F.lit(snapshot)))
+    if batches:
+        base = f"{sink}/{CHANGES}"
+        parts.append(spark.read.option("basePath", base).parquet(*[f"{base}/batch={i}" for i in batches]))
+    if not parts:
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(sink)
-    values = [c for c in changes.columns if c not in keys and c != "batch"]
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch")).alias("_latest")
-    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
+def read_keyed_upserts(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
+    """The current table a keyed sink holds."""
+    return latest_per_key(spark, sink, keys, schema)
 
 
 # ---------------------------------------------------------------------------

@@ -37,7 +37,7 @@ def run_streaming_orders_in_usd(spark: SparkSession, source_dir: str) -> DataFra
 def run_streaming_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     sink, checkpoint = _places(spark, source_dir, "current_orders")
     changes = feeds.current_order_changes(_feed(spark, source_dir))
-    feeds.run_to_end(feeds.start_keyed_upserts(changes, sink, checkpoint))
+    feeds.run_to_end(feeds.start_keyed_upserts(changes, sink, checkpoint, ["order_id"]))
     return feeds.read_current_orders(spark, sink)
 
 
@@ -45,7 +45,7 @@ def run_streaming_customer_totals(spark: SparkSession, source_dir: str) -> DataF
     sink, checkpoint = _places(spark, source_dir, "customer_totals")
     rates = Sources(spark, source_dir).rates()
     changes = feeds.customer_total_changes(_feed(spark, source_dir), rates)
-    feeds.run_to_end(feeds.start_keyed_upserts(changes, sink, checkpoint))
+    feeds.run_to_end(feeds.start_keyed_upserts(changes, sink, checkpoint, ["customer_id"]))
     return feeds.read_customer_totals(spark, sink)
 
 
@@ -53,12 +53,12 @@ def run_streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFra
     sink, checkpoint = _places(spark, source_dir, "daily_revenue")
     rates = Sources(spark, source_dir).rates()
     changes = feeds.daily_revenue_changes(_feed(spark, source_dir), rates)
-    feeds.run_to_end(feeds.start_keyed_upserts(changes, sink, checkpoint))
+    feeds.run_to_end(feeds.start_keyed_upserts(changes, sink, checkpoint, ["order_day"]))
     return feeds.read_daily_revenue(spark, sink)
 
 
 def run_streaming_dq_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     sink, checkpoint = _places(spark, source_dir, "dq_counts")
     changes = feeds.dq_count_changes(_feed(spark, source_dir))
-    feeds.run_to_end(feeds.start_keyed_upserts(changes, sink, checkpoint))
+    feeds.run_to_end(feeds.start_keyed_upserts(changes, sink, checkpoint, ["ingest_day"]))
     return feeds.read_dq_counts(spark, sink)

@@ -66,13 +66,15 @@ def test_keyed_streams_equal_batch_results(spark, data_root, landing, scratch):
 
     def run_all():
         feed = feeds.order_feed(spark, folder, max_files_per_trigger=1)
-        for name, changes in [
-            ("cur", feeds.current_order_changes(feed)),
-            ("cust", feeds.customer_total_changes(feed, src.rates())),
-            ("day", feeds.daily_revenue_changes(feed, src.rates())),
-            ("dq", feeds.dq_count_changes(feed)),
+        for name, changes, keys in [
+            ("cur", feeds.current_order_changes(feed), ["order_id"]),
+            ("cust", feeds.customer_total_changes(feed, src.rates()), ["customer_id"]),
+            ("day", feeds.daily_revenue_changes(feed, src.rates()), ["order_day"]),
+            ("dq", feeds.dq_count_changes(feed), ["ingest_day"]),
         ]:
-            feeds.run_to_end(feeds.start_keyed_upserts(changes, os.path.join(scratch, name), os.path.join(scratch, name + "_ck")))
+            sink, ck = os.path.join(scratch, name), os.path.join(scratch, name + "_ck")
+            # a snapshot after every second batch: batch 2 is read on top of the snapshot of batches 0-1
+            feeds.run_to_end(feeds.start_keyed_upserts(changes, sink, ck, keys, compact_every=2))
 
     run_all()
     land(1)
@@ -93,6 +95,23 @@ def test_keyed_streams_equal_batch_results(spark, data_root, landing, scratch):
 
     dq = feeds.read_dq_counts(spark, os.path.join(scratch, "dq"))
     assert dq.agg(F.sum("rows")).first()[0] == src.orders().count()
+    assert os.path.exists(os.path.join(scratch, "cust", feeds.SNAPSHOTS, "upto=1", "_SUCCESS"))
+
+
+def test_keyed_sink_ignores_an_unfinished_snapshot(spark, data_root, landing, scratch):
+    folder, land = landing
+    src = Sources(spark, os.path.join(data_root, "sf0.001"))
+    sink, ck = os.path.join(scratch, "cust"), os.path.join(scratch, "cust_ck")
+    land(1)
+    land(2)
+    feed = feeds.order_feed(spark, folder, max_files_per_trigger=1)
+    feeds.run_to_end(feeds.start_keyed_upserts(feeds.customer_total_changes(feed, src.rates()), sink, ck, ["customer_id"], compact_every=2))
+    fct = marts.fct_orders(src.orders(), src.rates())
+    want = rows_of(reports.customer_order_span(fct).select("customer_id", "orders", "usd_total"))
+    assert rows_of(feeds.read_customer_totals(spark, sink)) == want
+    # a snapshot stopped before its success marker: readers fall back to the batches
+    os.remove(os.path.join(sink, feeds.SNAPSHOTS, "upto=1", "_SUCCESS"))
+    assert rows_of(feeds.read_customer_totals(spark, sink)) == want
 
 
 def test_late_older_version_does_not_overwrite(spark, scratch):
@@ -111,7 +130,7 @@ def test_late_older_version_does_not_overwrite(spark, scratch):
     sink, ck = os.path.join(scratch, "cur"), os.path.join(scratch, "ck")
 
     def run():
-        feeds.run_to_end(feeds.start_keyed_upserts(feeds.current_order_changes(feeds.order_feed(spark, folder)), sink, ck))
+        feeds.run_to_end(feeds.start_keyed_upserts(feeds.current_order_changes(feeds.order_feed(spark, folder)), sink, ck, ["order_id"]))
 
     land("a.parquet", [(1, 5, "2023-01-01", 10.0, "USD", "SHIPPED", dt.datetime(2023, 1, 3))])
     run()
