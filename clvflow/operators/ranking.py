@@ -17,26 +17,31 @@ from clvflow.operators.skew import lookup_join
 RANGES = 256
 
 
-def value_ranks(df: DataFrame, value: str, out: str = "below", ranges: int = RANGES) -> DataFrame:
-    """One row per distinct ``value`` of ``df`` with ``out`` = the number of rows
-    of ``df`` whose value is strictly smaller. ``value`` must be non-NULL."""
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+def value_ranks(df: DataFrame, value: str, out: str = "below", ranges: int = RANGES, by: str | None = None) -> DataFrame:
+    """One row per distinct ``value`` of ``df`` (per ``by`` group when given) with
+    ``out`` = the number of rows of ``df`` in the same group whose value is
+    strictly smaller. ``value`` must be non-NULL; the number of groups must be small."""
+    group = [by] if by else []
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
     probes = [i / ranges for i in range(1, ranges)]
-    bounds = counts.agg(F.percentile_approx(value, probes, 10000)).first()[0] or []
-    bounds = sorted(set(bounds))
-    if bounds:
+    # range edges per group, from one aggregate of at most ranges - 1 values per group
+    rows = counts.groupBy(*group).agg(F.percentile_approx(value, probes, 10000).alias("_edges")).collect()
+    part = F.lit(0)
+    for row in rows:
+        bounds = sorted(set(row["_edges"] or []))
+        if not bounds:
+            continue
         edges = F.array(*[F.lit(b) for b in bounds])
-        part = F.size(F.filter(edges, lambda b: b < F.col(value)))
-    else:
-        part = F.lit(0)
+        in_range = F.size(F.filter(edges, lambda b: b < F.col(value)))
+        part = in_range if not by else F.when(F.col(by) == F.lit(row[by]), in_range).otherwise(part)
     counts = counts.withColumn("_range", part)
-    within = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_below_in", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    per_range = counts.groupBy("_range").agg(F.sum("_n").alias("_rn"))
-    lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select("_range", F.coalesce(F.sum("_rn").over(lower), F.lit(0)).alias("_off"))
-    return counts.join(F.broadcast(offsets), "_range").select(
-        value, (F.col("_below_in") + F.col("_off")).cast("bigint").alias(out)
+    per_range = counts.groupBy(*group, "_range").agg(F.sum("_n").alias("_rn"))
+    lower = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(*group, "_range", F.coalesce(F.sum("_rn").over(lower), F.lit(0)).alias("_off"))
+    return counts.join(F.broadcast(offsets), [*group, "_range"]).select(
+        *group, value, (F.col("_below_in") + F.col("_off")).cast("bigint").alias(out)
     )
 
 
@@ -48,23 +53,33 @@ def count_below(df: DataFrame, value: str, out: str = "below", ranges: int = RAN
     return lookup_join(df, value_ranks(df, value, out, ranges), value, "left")
 
 
-def bucket_scores(df: DataFrame, value: str, n: int, buckets: int = 5) -> F.Column:
-    """Score 1..``buckets`` of each row: 1 + floor(buckets x b / n), b being the
-    rows of ``df`` (n in all) with a strictly smaller ``value``.
+def bucket_scores(df: DataFrame, values: list[str], n: int, buckets: int = 5) -> dict[str, F.Column]:
+    """Per column of ``values``, the score 1..``buckets`` of each row:
+    1 + floor(buckets x b / n), b being the rows of ``df`` (n in all) with a
+    strictly smaller value in that column.
 
     b grows with the value, so score k + 1 starts at the smallest value whose b
-    reaches k x n / buckets. Those ``buckets - 1`` thresholds come from the exact
-    ranks of the distinct values in one small aggregate; the score is then a
-    plain comparison on every row, with no join back to the rows.
+    reaches k x n / buckets. Those ``buckets - 1`` thresholds per column come
+    from the exact ranks of the distinct values, computed for all columns in one
+    pass over the rows stacked as (column, value); the score is then a plain
+    comparison on every row, with no join back to the rows. Values are compared
+    as doubles, exact for integers below 2^53.
     """
-    ranks = value_ranks(df, value, "_b")
+    stacked = df.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_col"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(values)])).alias("_s")
+    ).select("_s._col", "_s._v")
+    ranks = value_ranks(stacked, "_v", "_b", by="_col")
     firsts = [
-        F.min(F.when(F.col("_b") * buckets >= F.lit(k * n), F.col(value))).alias(f"t{k}") for k in range(1, buckets)
+        F.min(F.when(F.col("_b") * buckets >= F.lit(k * n), F.col("_v"))).alias(f"t{k}") for k in range(1, buckets)
     ]
-    row = ranks.agg(*firsts).first()
-    score = F.lit(1)
-    for k in range(1, buckets):
-        t = row[f"t{k}"]
-        if t is not None:
-            score = score + F.when(F.col(value) >= F.lit(t), 1).otherwise(0)
-    return score.cast("int")
+    found = {row["_col"]: row for row in ranks.groupBy("_col").agg(*firsts).collect()}
+    scores = {}
+    for i, c in enumerate(values):
+        score = F.lit(1)
+        row = found.get(i)
+        for k in range(1, buckets):
+            t = row[f"t{k}"] if row is not None else None
+            if t is not None:
+                score = score + F.when(F.col(c) >= F.lit(t), 1).otherwise(0)
+        scores[c] = score.cast("int")
+    return scores

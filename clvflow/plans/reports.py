@@ -367,9 +367,8 @@ def rfm_scores(report: DataFrame, fct: DataFrame, buckets: int = 5) -> DataFrame
     ).checkpoint()
     n = scored.count()
     with_neg = scored.withColumn("_neg_recency", -F.col("recency_days"))
-    r_score = bucket_scores(with_neg, "_neg_recency", n, buckets)
-    f_score = bucket_scores(scored, "frequency", n, buckets)
-    m_score = bucket_scores(scored, "monetary", n, buckets)
+    scores = bucket_scores(with_neg, ["_neg_recency", "frequency", "monetary"], n, buckets)
+    r_score, f_score, m_score = scores["_neg_recency"], scores["frequency"], scores["monetary"]
     return with_neg.select(
         "customer_id",
         "recency_days",
