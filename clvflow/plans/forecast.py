@@ -160,3 +160,24 @@ def holdout_accuracy(dim: DataFrame, fct: DataFrame, cutoff: dt.date, horizon_da
 
 def run_clv_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return clv_forecast(build_dim(spark, source_dir), build_fct(spark, source_dir))
+
+
+HOLDOUT_DAYS = 180
+
+
+def run_clv_forecast_accuracy(spark: SparkSession, source_dir: str, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Score the forecast on the last ``holdout_days`` of the fact: fit on the
+    orders before that cutoff day, compare with the spend observed from it on.
+
+    The cutoff follows the data (its last order day minus the holdout), so the
+    score can be tracked between releases on a growing fact.
+    """
+    dim, fct = build_dim(spark, source_dir), build_fct(spark, source_dir)
+    last = fct.agg(F.max(F.to_date("order_date"))).first()[0]
+    if last is None:
+        cutoff = None
+        scores = holdout_accuracy(dim, fct.limit(0), dt.date(1970, 1, 1), holdout_days)
+    else:
+        cutoff = last - dt.timedelta(days=holdout_days - 1)
+        scores = holdout_accuracy(dim, fct, cutoff, holdout_days)
+    return scores.select(F.lit(cutoff).cast("date").alias("cutoff_day"), F.lit(holdout_days).alias("horizon_days"), "*")
