@@ -61,6 +61,24 @@ SELECT customer_id, count(order_id) AS orders, min(order_date) AS first_order_at
 FROM ({FCT_ORDERS_SQL}) AS fct WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
+CHURN_MULTIPLE = 3
+
+CUSTOMER_CHURN_FLAGS_SQL = f"""
+WITH days AS (
+    SELECT customer_id, CAST(order_date AS DATE) AS day FROM ({FCT_ORDERS_SQL}) AS fct
+    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+per AS (SELECT customer_id, count(*) AS orders, min(day) AS first_day, max(day) AS last_day
+        FROM days GROUP BY customer_id),
+as_of AS (SELECT max(day) AS as_of_day FROM days),
+pooled AS (SELECT sum(last_day - first_day)::DOUBLE / sum(orders - 1) AS gap FROM per WHERE orders > 1)
+SELECT customer_id, orders, first_day AS first_order_day, last_day AS last_order_day,
+       CASE WHEN orders > 1 THEN (last_day - first_day)::DOUBLE / (orders - 1) END AS mean_gap_days,
+       as_of_day - last_day AS days_since_last,
+       coalesce(as_of_day - last_day > {CHURN_MULTIPLE} * coalesce(
+           CASE WHEN orders > 1 THEN (last_day - first_day)::DOUBLE / (orders - 1) END, pooled.gap), false) AS at_risk
+FROM per, as_of, pooled
+"""
+
 CUSTOMERS_WITHOUT_ORDERS_SQL = f"""
 SELECT d.customer_id, d.full_name, d.signup_date FROM ({DIM_CUSTOMERS_SQL}) AS d
 WHERE d.customer_id IS NOT NULL
@@ -220,6 +238,46 @@ def customer_order_span(fct: DataFrame) -> DataFrame:
     )
 
 
+def customer_churn_flags(fct: DataFrame, multiple: float = CHURN_MULTIPLE) -> DataFrame:
+    """Per customer id with a dated order: how long since the last order, against
+    the customer's usual gap between orders, for retention campaigns.
+
+    The usual gap is (last day - first day) / (orders - 1); a customer with one
+    order is held to the pooled gap of all repeat customers. A customer is at
+    risk when the days since the last order, counted to the fact's last order
+    day, exceed ``multiple`` usual gaps. One partial aggregate per customer and
+    two one-row aggregates attached by broadcast; no per-order window.
+    """
+    dated = fct.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    per = dated.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.to_date(F.min("order_date")).alias("first_order_day"),
+        F.to_date(F.max("order_date")).alias("last_order_day"),
+    )
+    span = F.datediff("last_order_day", "first_order_day")
+    repeat = F.col("orders") > 1
+    # the fact's last order day and the pooled gap, from the same per-customer
+    # aggregate (its shuffle is reused), as one broadcast row
+    stats = per.agg(
+        F.max("last_order_day").alias("_as_of"),
+        (F.sum(F.when(repeat, span)).cast("double") / F.sum(F.when(repeat, F.col("orders") - 1))).alias("_pooled_gap"),
+    )
+    own_gap = F.when(repeat, span.cast("double") / (F.col("orders") - 1))
+    since = F.datediff("_as_of", "last_order_day")
+    return (
+        per.crossJoin(F.broadcast(stats))
+        .select(
+            "customer_id",
+            "orders",
+            "first_order_day",
+            "last_order_day",
+            own_gap.alias("mean_gap_days"),
+            since.alias("days_since_last"),
+            F.coalesce(since > F.lit(multiple) * F.coalesce(own_gap, F.col("_pooled_gap")), F.lit(False)).alias("at_risk"),
+        )
+    )
+
+
 def customer_month_totals(fct: DataFrame) -> DataFrame:
     """Fact reduced to one row per known customer id and order month (NULL month kept)."""
     return (
@@ -425,6 +483,10 @@ def run_customer_order_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_order_span(build_fct(spark, source_dir))
 
 
+def run_customer_churn_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_churn_flags(build_fct(spark, source_dir))
+
+
 def run_cohort_revenue_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohort_revenue_matrix(build_dim(spark, source_dir), build_fct(spark, source_dir))
 
