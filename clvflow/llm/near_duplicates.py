@@ -11,7 +11,8 @@ shingles, all from one hash function. The steps:
    thousands of documents quote from making candidates. Small sketches find the
    classes that share anything rare; large ones, complete for most texts, then
    make the lists of those few;
-3. within a list, members are compared with a few pivots, not with each other.
+3. within a list, members are compared with a few pivots, not with each other,
+   beginning with the member whose values are commonest: the likely original.
    Pivots leave the list afterwards, and a list ends when the members left are
    already connected, so thousands of near copies cost one comparison each.
    Lists that go on get more pivots in each pass, until every pair is covered;
@@ -99,19 +100,22 @@ def _bounded(df: DataFrame) -> DataFrame:
 
 
 def _inverted_lists(classes: DataFrame, share: Column) -> DataFrame:
-    """(value, id) for the retained values that a class has in common with others.
+    """(value, id, rank) for the retained values that a class has in common with others.
 
     ``share`` is the part of its values that a class must share with a similar
-    one. All but one of that many are left out, the commonest first.
+    one. All but one of that many are left out, the commonest first. The lower a
+    class's ``rank``, the more others hold its values: an original comes before
+    its edited copies.
     """
     held = classes.select("id", F.ceil(F.size("sketch") * share).alias("_must"), F.explode("sketch").alias("value"))
     common = stored(held.groupBy("value").agg(F.count(F.lit(1)).alias("_df")).filter(F.col("_df") > 1))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("_df"), "value")
     return (
         held.join(_bounded(common), "value")
-        .withColumn("_rank", F.row_number().over(commonest_first))
-        .filter(F.col("_rank") >= F.col("_must"))
-        .select("value", "id")
+        .withColumn("_place", F.row_number().over(commonest_first))
+        .withColumn("rank", -F.sum("_df").over(Window.partitionBy("id")))
+        .filter(F.col("_place") >= F.col("_must"))
+        .select("value", "id", "rank")
     )
 
 
@@ -136,7 +140,7 @@ def _links(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataFrame
     links, pivots = None, 1
     while True:
         slot = F.pmod(F.xxhash64("id"), F.lit(pivots))
-        chosen = active.groupBy("value", slot.alias("_slot")).agg(F.min(F.struct("id", "part")).alias("_p"))
+        chosen = active.groupBy("value", slot.alias("_slot")).agg(F.min(F.struct("rank", "id", "part")).alias("_p"))
         chosen = chosen.select("value", F.col("_p.id").alias("a"), F.col("_p.part").alias("_part"))
         pairs = (
             active.join(chosen, "value")
@@ -155,8 +159,8 @@ def _links(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataFrame
         links = confirmed if links is None else links.unionByName(confirmed)
         roots = components(links, "a", "b").toDF("id", "_root")
         rest = active.join(chosen.select("value", F.col("a").alias("id")), ["value", "id"], "left_anti")
-        rest = rest.select("value", "id").join(roots, "id", "left")
-        rest = rest.select("value", "id", F.coalesce("_root", "id").alias("part"))
+        rest = rest.drop("part").join(roots, "id", "left")
+        rest = rest.select("value", "id", "rank", F.coalesce("_root", "id").alias("part"))
         open_lists = rest.groupBy("value").agg(F.min("part").alias("_lo"), F.max("part").alias("_hi"))
         open_lists = open_lists.filter(F.col("_lo") < F.col("_hi")).select("value")
         active = rest.join(open_lists, "value", "left_semi").checkpoint()
