@@ -31,13 +31,14 @@ def audit_customers(raw: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def audit_orders(raw: DataFrame, fct: DataFrame) -> DataFrame:
-    """raw_rows, clean_rows, non-positive amounts and NULL USD amounts of the fact."""
+def audit_orders(raw: DataFrame, fct: DataFrame, nan_is_missing: bool = True) -> DataFrame:
+    """raw_rows, clean_rows, non-positive amounts and missing USD amounts of the fact: NULL, and NaN unless told otherwise."""
     usd = F.col("usd_amount")
+    missing = usd.isNull() | F.isnan(usd) if nan_is_missing else usd.isNull()
     clean = fct.agg(
         F.count(F.lit(1)).alias("clean_rows"),
         count_where(F.col("total_amount") <= 0).alias("invalid_amounts"),
-        count_where(usd.isNull()).alias("missing_usd_amounts"),
+        count_where(missing).alias("missing_usd_amounts"),
     )
     return _one_row(_rows(raw, "raw_rows"), clean).select("raw_rows", "clean_rows", "invalid_amounts", "missing_usd_amounts")
 

@@ -1,14 +1,9 @@
 """Groups of customers linked by a shared email address or phone number.
 
-Customers and contact keys form a bipartite graph with at most two keys per
-customer. Groups are its connected components, found by label propagation:
-each key takes the smallest label among its customers (a partial aggregate),
-then each customer the smallest label among its keys, until nothing changes.
-Links are never materialized as customer pairs, so a key shared by a third of
-all customers costs one row per customer, not a quadratic pair list; the
-key-to-customer join salts such hot keys. Each round's labels are checkpointed
-to the shared checkpoint folder, which keeps lineage short and lets a lost
-executor's work be recomputed from the last round.
+Every contact key links its customers to the smallest customer id that has it,
+so a key shared by a third of all customers costs one link per customer, not a
+quadratic pair list. Groups are the connected components of these links, found
+in a number of passes that grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -17,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvflow.functions.columns import DEFAULT_EMAIL
-from clvflow.operators.skew import hot_keys, lookup_join
+from clvflow.operators.components import components
+from clvflow.operators.skew import lookup_join
 
 # Leading and trailing Unicode whitespace (the characters Python's str.strip() removes).
 EDGE_SPACE = r"\A[\p{Z}\x09-\x0D\x1C-\x1F\x85]+|[\p{Z}\x09-\x0D\x1C-\x1F\x85]+\z"
@@ -41,33 +37,12 @@ def contact_keys(dim: DataFrame, default_email: str = DEFAULT_EMAIL, min_phone:
 
 def linked_customer_groups(dim: DataFrame) -> DataFrame:
     """Per non-NULL dimension customer: the smallest customer id of its group and the group size."""
-    customers = dim.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    keys = contact_keys(dim.filter(F.col("customer_id").isNotNull())).checkpoint()
-    labels = customers.withColumn("group_id", F.col("customer_id")).checkpoint()
-    hot = hot_keys(keys, "key").checkpoint()
-    while True:
-        key_labels = (
-            keys.join(labels, "customer_id")
-            .groupBy("key")
-            .agg(F.min("group_id").alias("_key_label"))
-        )
-        offered = (
-            lookup_join(keys, key_labels, "key", "inner", hot=hot)
-            .groupBy("customer_id")
-            .agg(F.min("_key_label").alias("_offer"))
-        )
-        updated = (
-            labels.join(offered, "customer_id", "left")
-            .select(
-                "customer_id",
-                F.least(F.col("group_id"), F.coalesce(F.col("_offer"), F.col("group_id"))).alias("group_id"),
-                (F.col("_offer") < F.col("group_id")).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    known = dim.filter(F.col("customer_id").isNotNull())
+    keys = contact_keys(known).checkpoint()
+    hubs = keys.groupBy("key").agg(F.min("customer_id").alias("_hub"))
+    links = lookup_join(keys, hubs, "key", "inner").filter(F.col("customer_id") != F.col("_hub"))
+    roots = components(links, "customer_id", "_hub").toDF("customer_id", "_root")
+    customers = known.select("customer_id").distinct()
+    labels = customers.join(roots, "customer_id", "left").select("customer_id", F.coalesce("_root", "customer_id").alias("group_id"))
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return lookup_join(labels, sizes, "group_id", "inner").select("customer_id", "group_id", F.col("group_size").cast("bigint"))

@@ -28,7 +28,7 @@ FROM ({DIM_CUSTOMERS_SQL}) AS dim
 AUDIT_ORDERS_SQL = f"""
 SELECT (SELECT count(*) FROM raw_orders) AS raw_rows, count(*) AS clean_rows,
        count(*) FILTER (WHERE total_amount <= 0) AS invalid_amounts,
-       count(*) FILTER (WHERE usd_amount IS NULL) AS missing_usd_amounts
+       count(*) FILTER (WHERE usd_amount IS NULL OR isnan(usd_amount)) AS missing_usd_amounts
 FROM ({FCT_ORDERS_SQL}) AS fct
 """
 
@@ -79,7 +79,7 @@ def etl_job(
     publish_tables(spark, built, targets, staging_root)
     dim = read_table(spark, targets["dim_customers"])
     fct = read_table(spark, targets["fct_orders"])
-    return audit_rows(audit_customers(raw_customers, dim), audit_orders(raw_orders, fct))
+    return audit_rows(audit_customers(raw_customers, dim), audit_orders(raw_orders, fct, nan_is_missing=False))
 
 
 def publish_one(spark: SparkSession, name: str, df: DataFrame, target: str, staging_root: str) -> DataFrame:

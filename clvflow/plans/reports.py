@@ -8,7 +8,7 @@ partial aggregation and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,7 +26,6 @@ from clvflow.operators.currency import orders_in_usd
 from clvflow.operators.ranking import bucket_scores
 from clvflow.operators.skew import lookup_join
 from clvflow.plans.marts import (
-    CLV_REPORT_SQL,
     DIM_CUSTOMERS_SQL,
     FACT_COLUMNS,
     FCT_ORDERS_SQL,
@@ -65,8 +64,9 @@ CHURN_MULTIPLE = 3
 
 CUSTOMER_CHURN_FLAGS_SQL = f"""
 WITH days AS (
-    SELECT customer_id, CAST(order_date AS DATE) AS day FROM ({FCT_ORDERS_SQL}) AS fct
-    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+    SELECT customer_id, CAST(min(order_date) AS DATE) AS day FROM ({FCT_ORDERS_SQL}) AS fct
+    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+    GROUP BY customer_id, order_id, CASE WHEN order_id IS NULL THEN order_date END),
 per AS (SELECT customer_id, count(*) AS orders, min(day) AS first_day, max(day) AS last_day
         FROM days GROUP BY customer_id),
 as_of AS (SELECT max(day) AS as_of_day FROM days),
@@ -118,16 +118,6 @@ FROM act AS a JOIN sizes AS s USING (customer_cohort)
 GROUP BY a.customer_cohort, a.months_since_signup, s.cohort_size
 """
 
-COHORT_SUMMARY_SQL = f"""
-SELECT customer_cohort, count(*) AS customers,
-       count(*) FILTER (WHERE total_orders_placed >= 1) AS customers_with_orders,
-       count(*) FILTER (WHERE total_orders_placed >= 2) AS repeat_customers,
-       sum(total_orders_placed) AS total_orders,
-       CAST(sum(CAST(lifetime_value_usd AS DECIMAL(28,8))) AS DOUBLE) AS lifetime_value_usd,
-       CAST(round(sum(CAST(lifetime_value_usd AS DECIMAL(28,8))) / count(*), 2) AS DOUBLE) AS avg_lifetime_value_usd
-FROM ({CLV_REPORT_SQL}) AS report GROUP BY customer_cohort
-"""
-
 DIM_CONTACT_QUALITY_SQL = f"""
 SELECT count(*) AS dim_rows,
        count(*) FILTER (WHERE email = 'unknown@domain.com') AS default_emails,
@@ -163,37 +153,6 @@ LEFT JOIN (SELECT * FROM ({DIM_CUSTOMERS_SQL}) AS dim WHERE customer_id IS NOT N
 """
 
 
-TOP_CUSTOMERS_PER_COHORT_SQL = f"""
-SELECT customer_cohort,
-       CAST(row_number() OVER (PARTITION BY customer_cohort
-                               ORDER BY lifetime_value_usd DESC, customer_id ASC NULLS LAST) AS INTEGER) AS rank,
-       customer_id, full_name, total_orders_placed, lifetime_value_usd
-FROM ({CLV_REPORT_SQL}) AS report
-QUALIFY rank <= 10
-"""
-
-RFM_SCORES_SQL = f"""
-WITH fct AS ({FCT_ORDERS_SQL}),
-dated AS (SELECT * FROM fct WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
-last AS (SELECT customer_id, CAST(max(order_date) AS DATE) AS last_day FROM dated GROUP BY customer_id),
-mx AS (SELECT CAST(max(order_date) AS DATE) AS max_day FROM dated),
-s AS (
-    SELECT r.customer_id, CAST(mx.max_day - l.last_day AS INTEGER) AS recency_days,
-           r.total_orders_placed AS frequency, r.lifetime_value_usd AS monetary
-    FROM ({CLV_REPORT_SQL}) AS r JOIN last AS l ON r.customer_id = l.customer_id CROSS JOIN mx),
-n AS (SELECT count(*) AS n FROM s),
-scored AS (
-    SELECT s.*,
-           CAST(1 + (5 * (rank() OVER (ORDER BY -recency_days) - 1)) // n.n AS INTEGER) AS r_score,
-           CAST(1 + (5 * (rank() OVER (ORDER BY frequency) - 1)) // n.n AS INTEGER) AS f_score,
-           CAST(1 + (5 * (rank() OVER (ORDER BY monetary) - 1)) // n.n AS INTEGER) AS m_score
-    FROM s CROSS JOIN n)
-SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
-       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_cell
-FROM scored
-"""
-
-
 def conversion_outcomes(raw_orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Per fact currency: rows converted at a matched usable rate versus kept at face value."""
     orders = parse_order_dates(raw_orders.select(*FACT_COLUMNS[:-1]))
@@ -249,6 +208,9 @@ def customer_churn_flags(fct: DataFrame, multiple: float = CHURN_MULTIPLE) -> Da
     two one-row aggregates attached by broadcast; no per-order window.
     """
     dated = fct.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    # an order delivered twice is one order; rows without an order id count as one order per time
+    order = F.when(F.col("order_id").isNull(), F.col("order_date"))
+    dated = dated.groupBy("customer_id", "order_id", order.alias("_at")).agg(F.min("order_date").alias("order_date"))
     per = dated.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.to_date(F.min("order_date")).alias("first_order_day"),
@@ -304,6 +266,18 @@ def cohort_revenue_matrix(dim: DataFrame, fct: DataFrame) -> DataFrame:
     )
 
 
+def _average_cents(total: str, count: str) -> Column:
+    """``total`` / ``count`` rounded once, half away from zero, to 2 places.
+
+    Decimal division rounds its own result first, so whole numbers are divided:
+    the total in units of 1e-8 against the count in units of 1e-6.
+    """
+    units = F.abs(F.col(total)).cast("decimal(28,8)") * F.lit(100_000_000).cast("decimal(9,0)")
+    doubled = units.cast("decimal(37,0)") * 2 + F.col(count).cast("decimal(19,0)") * F.lit(1_000_000).cast("decimal(7,0)")
+    twice = F.col(count).cast("decimal(19,0)") * F.lit(2_000_000).cast("decimal(7,0)")
+    return F.signum(F.col(total).cast("double")) * F.call_function("div", doubled, twice) / F.lit(100.0)
+
+
 def cohort_summary(report: DataFrame) -> DataFrame:
     """Per signup cohort of the lifetime value report: customers, buyers, repeat buyers, orders, value."""
     value = F.sum(F.col("lifetime_value_usd").cast(MONEY))
@@ -314,8 +288,8 @@ def cohort_summary(report: DataFrame) -> DataFrame:
         count_where(F.col("total_orders_placed") >= 2).alias("repeat_customers"),
         F.sum("total_orders_placed").cast("bigint").alias("total_orders"),
         cents(value).alias("lifetime_value_usd"),
-        F.round(value / n, 2).cast("double").alias("avg_lifetime_value_usd"),
-    )
+        value.alias("_value"),
+    ).withColumn("avg_lifetime_value_usd", _average_cents("_value", "customers")).drop("_value")
 
 
 def top_customers_per_cohort(report: DataFrame, k: int = 10) -> DataFrame:
@@ -411,7 +385,7 @@ def rfm_scores(report: DataFrame, fct: DataFrame, buckets: int = 5) -> DataFrame
     """
     dated = fct.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     last = dated.groupBy("customer_id").agg(F.to_date(F.max("order_date")).alias("_last_day"))
-    overall = dated.agg(F.to_date(F.max("order_date")).alias("_max_day"))
+    overall = fct.agg(F.to_date(F.max("order_date")).alias("_max_day"))
     scored = (
         report.filter(F.col("customer_id").isNotNull())
         .join(last, "customer_id", "inner")

@@ -149,7 +149,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the layout of outputs, progress records and stream checkpoints.
 # A release that changes what a stream or incremental load keeps raises it, so
 # new state starts fresh instead of being restored from an incompatible layout.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
@@ -202,20 +202,48 @@ def read_table(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFr
     return spark.table(target)
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], targets: dict[str, str], staging_root: str) -> None:
-    """Write every table to staging first; replace the targets only when all succeeded.
+def _swap_in(spark: SparkSession, new: str, target: str, run_id: str) -> None:
+    """Put the folder ``new`` in the place of ``target`` by renaming; the old one stays beside it.
 
-    A failure while computing any table (a corrupt date, a lost job) leaves every
-    earlier target intact. Publishing copies the staged files with a map-only job
-    and then removes the staging folder this run made.
+    When the new folder can't take the place, the old one goes back.
     """
-    run = f"{staging_root.rstrip('/')}/{new_run_id()}"
-    staged = {}
+    fs, place = _hadoop_path(spark, target)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    aside = jvm_path(place.getParent(), f"_replaced-{run_id}-{place.getName()}")
+    had = fs.exists(place)
+    if had and not fs.rename(place, aside):
+        raise OSError(f"could not move {target} aside")
+    moved = False
     try:
-        for name, df in tables.items():
-            staged[name] = f"{run}/{name}"
-            df.write.mode("overwrite").parquet(staged[name])
-        for name in tables:
-            write_table(spark.read.parquet(staged[name]), targets[name])
+        moved = fs.rename(jvm_path(new), place)
     finally:
-        remove_own_dir(spark, run)
+        if had and not moved:
+            fs.rename(aside, place)
+    if not moved:
+        raise OSError(f"could not publish {target}; the new rows are in {new}")
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], targets: dict[str, str], staging_root: str) -> None:
+    """Write every table once, then put the new ones in place; nothing is replaced unless all were written.
+
+    Folder targets are written beside their place and renamed into it; the folder
+    replaced stays beside it as ``_replaced-<run>-<name>`` for a retention job to
+    remove. Catalog tables are written to staging and then loaded; the staging
+    copy goes only after that succeeded.
+    """
+    run_id = new_run_id()
+    run = f"{staging_root.rstrip('/')}/{run_id}"
+    staged = {}
+    for name, df in tables.items():
+        target = targets[name].rstrip("/")
+        folder = "/" in target or ":" in target
+        parent, _, last = target.rpartition("/")
+        staged[name] = f"{parent}/_incoming-{run_id}-{last}" if folder else f"{run}/{name}"
+        df.write.parquet(staged[name])
+    for name in tables:
+        target = targets[name].rstrip("/")
+        if "/" in target or ":" in target:
+            _swap_in(spark, staged[name], target, run_id)
+        else:
+            write_table(spark.read.parquet(staged[name]), target)
+    remove_own_dir(spark, run)

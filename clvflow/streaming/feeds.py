@@ -64,11 +64,11 @@ ORDER_FEED = StructType([*RAW_ORDERS.fields, StructField("ingested_at", Timestam
 
 
 def order_feed(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The order files landing in ``folder``, read as a stream under the raw schema."""
-    reader = spark.readStream.schema(ORDER_FEED).option("pathGlobFilter", file_glob)
+    """The order files landing in ``folder``, or in folders there that match, read as a stream under the raw schema."""
+    reader = spark.readStream.schema(ORDER_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -104,7 +104,7 @@ def read_fact_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The rows a fact sink holds, as committed by its stream."""
     if not path_exists(spark, sink):
         return spark.createDataFrame([], fct_schema())
-    return spark.read.parquet(sink).select(*FACT_COLUMNS)
+    return spark.read.schema(fct_schema()).parquet(sink).select(*FACT_COLUMNS)
 
 
 def fct_schema() -> str:

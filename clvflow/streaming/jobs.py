@@ -14,7 +14,7 @@ from clvflow.plans.incremental import source_key
 from clvflow.sources.tables import Sources, output_dir
 from clvflow.streaming import feeds
 
-# The order files of a source folder; a landing folder would hold many of them.
+# The order files of a source folder: single files or folders of part files.
 ORDER_FILES = "raw_orders*.parquet"
 
 
@@ -24,7 +24,7 @@ def _places(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
 
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feeds.order_feed(spark, source_dir, ORDER_FILES, max_files_per_trigger=1)
+    return feeds.order_feed(spark, source_dir, ORDER_FILES)
 
 
 def run_streaming_orders_in_usd(spark: SparkSession, source_dir: str) -> DataFrame:
