@@ -24,7 +24,6 @@ SPACE = r"\x20\x09-\x0D"
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than white space; 0 for NULL."""
-    # Each word leaves one mark; everything else goes.
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE}]+")), F.lit(0)).cast("long")
 
 
@@ -96,9 +95,10 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most
     """
     plan = mix_plan(docs, weights, share, most).filter("taken > 0").select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     epoch = F.explode(F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1))
-    rows = docs.join(plan, "doc_id").withColumn("_left", F.col("_taken") - epoch * F.col("_size"))
+    rows = docs.join(plan, "doc_id").withColumn("_epoch", epoch)
+    rows = rows.withColumn("_left", F.col("_taken") - F.col("_epoch") * F.col("_size"))
     text = F.when(F.col("_left") < F.col("_size"), first_words(F.col("text"), F.col("_left"))).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*docs.columns)
+    return rows.withColumn("_text", text).select(*[F.col("_text").alias(c) if c == "text" else c for c in docs.columns])
 
 
 def document_mix(spark, source_dir: str) -> DataFrame:
