@@ -107,21 +107,26 @@ def year_month(c: str | Column) -> Column:
     return F.date_format(col_of(c), "yyyy-MM")
 
 
-def money_sum(c: str | Column) -> Column:
-    """Exact total: amounts to 8 decimals, summed as decimals, 0 when empty,
-    rounded half away from zero to cents, returned as a double."""
-    total = F.sum(col_of(c).cast(MONEY))
-    return F.round(F.coalesce(total, F.lit(0).cast(MONEY)), 2).cast("double")
-
-
 def money_exact_sum(c: str | Column) -> Column:
     """Exact decimal total without rounding, for later re-aggregation."""
-    return F.sum(col_of(c).cast(MONEY))
+    return F.sum(col_of(c).try_cast(MONEY))
 
 
-def cents(c: str | Column) -> Column:
-    """Round an exact decimal total half away from zero to cents, as a double."""
-    return F.round(F.coalesce(col_of(c), F.lit(0).cast(MONEY)), 2).cast("double")
+def money_beyond_sum(c: str | Column) -> Column:
+    """Total of the amounts that no decimal can hold, such as infinite ones; NULL when there are none."""
+    c = col_of(c)
+    return F.sum(F.when(c.try_cast(MONEY).isNull() & ~F.isnan(c), c))
+
+
+def cents(exact: str | Column, beyond: str | Column) -> Column:
+    """Both parts of a total, 0 when empty, rounded half away from zero to cents, as a double."""
+    total = F.round(F.coalesce(col_of(exact), F.lit(0).cast(MONEY)), 2).cast("double")
+    return F.coalesce(col_of(beyond) + total, total)
+
+
+def money_sum(c: str | Column) -> Column:
+    """Total to the cent: amounts to 8 decimals, summed as decimals; infinite when one is infinite."""
+    return cents(money_exact_sum(c), money_beyond_sum(c))
 
 
 def count_where(cond: Column) -> Column:

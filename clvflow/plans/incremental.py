@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clvflow.operators.cleaning import default_emails, latest_customers, normalize_phones
 from clvflow.plans.marts import DIM_COLUMNS, FACT_COLUMNS, fct_orders
-from clvflow.sources.tables import Sources, new_run_id, output_dir, path_exists, remove_own_dir
+from clvflow.sources.tables import Sources, new_run_id, output_dir, path_exists, remove_own_dir, swap_in
 
 PROGRESS = "progress"
 DATA = "data"
@@ -41,7 +41,8 @@ def committed_runs(spark: SparkSession, target: str) -> DataFrame | None:
     path = f"{target}/{PROGRESS}"
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    # stated, not inferred: a first record that was interrupted leaves a folder without files
+    return spark.read.schema("high_water TIMESTAMP_NTZ, run INT").parquet(path)
 
 
 def last_commit(spark: SparkSession, target: str) -> tuple[int, dt.datetime | None]:
@@ -74,7 +75,7 @@ def committed_data(spark: SparkSession, target: str, schema: str) -> DataFrame:
     last, _ = last_commit(spark, target)
     if last == 0 or not path_exists(spark, f"{target}/{DATA}"):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{target}/{DATA}").filter(F.col("run") <= last)
+    return spark.read.schema(schema).parquet(f"{target}/{DATA}").filter(F.col("run") <= last)
 
 
 def load_increment(
@@ -90,12 +91,12 @@ def load_increment(
     of run ``run - 1``. Returns False when no row was pending.
     """
     last, high_water = last_commit(spark, target)
-    pending = pending_rows(raw, high_water, until).checkpoint()
-    top = pending.agg(F.max("ingested_at")).first()[0]
+    # reads one column; as the upper bound it keeps later arrivals out of this run
+    top = pending_rows(raw, high_water, until).agg(F.max("ingested_at")).first()[0]
     if top is None:
         return False
     run = last + 1
-    out = build(pending, run)
+    out = build(pending_rows(raw, high_water, top), run)
     out.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(f"{target}/{DATA}/run={run}")
     commit_run(spark, target, run, top)
     return True
@@ -161,15 +162,27 @@ def upsert_dim_customers(
 DAY = "order_day"
 
 
-def publish_fct_by_day(spark: SparkSession, fct: DataFrame, target: str, staging_root: str) -> DataFrame:
+def by_day(fct: DataFrame) -> DataFrame:
+    """``fct`` with its order day, dealt so that a day's rows meet in few tasks.
+
+    The rebalance hint lets adaptive execution split large days and merge small
+    ones, so the number of files follows the days and their size.
+    """
+    return fct.withColumn(DAY, F.to_date("order_date")).hint("rebalance", F.col(DAY))
+
+
+def publish_fct_by_day(spark: SparkSession, fct: DataFrame, target: str) -> DataFrame:
     """Replace ``target`` with ``fct`` stored in one folder per order day
-    (``order_day=<date>``; undated rows in the default partition), and read it back."""
-    run = f"{staging_root.rstrip('/')}/{new_run_id()}"
-    try:
-        fct.withColumn(DAY, F.to_date("order_date")).write.parquet(run)
-        spark.read.parquet(run).write.mode("overwrite").partitionBy(DAY).parquet(target)
-    finally:
-        remove_own_dir(spark, run)
+    (``order_day=<date>``; undated rows in the default partition), and read it back.
+
+    The rows are written beside ``target`` and renamed into place, so a folder
+    there always holds a complete fact.
+    """
+    parent, _, name = target.rstrip("/").rpartition("/")
+    run_id = new_run_id()
+    incoming = f"{parent}/_incoming-{run_id}-{name}"
+    by_day(fct).write.partitionBy(DAY).parquet(incoming)
+    swap_in(spark, incoming, target, run_id)
     return read_fct_by_day(spark, target)
 
 
@@ -196,17 +209,16 @@ def backfill_fct_orders(
     untouched. Days of the range that keep no rows are overwritten with an empty
     set. Undated rows lie outside every range. A rerun writes the same rows.
     """
-    day = F.to_date("order_date")
-    inside = day.between(F.lit(start_day), F.lit(end_day))
+    inside = F.to_date("order_date").between(F.lit(start_day), F.lit(end_day))
     run = f"{staging_root.rstrip('/')}/{new_run_id()}"
     try:
-        fct_orders(raw_orders, rates).filter(inside).withColumn(DAY, day).write.parquet(run)
+        fct_orders(raw_orders, rates).filter(inside).withColumn(DAY, F.to_date("order_date")).write.parquet(run)
         staged = spark.read.parquet(run)
         # the range's days now stored, found from the folder listing (partition pruning)
         stored = spark.read.parquet(target).filter(F.col(DAY).between(F.lit(start_day), F.lit(end_day))).select(DAY).distinct()
         emptied = [r[0] for r in stored.join(staged.select(DAY).distinct(), DAY, "left_anti").collect()]
         (
-            staged.write.mode("overwrite")
+            by_day(staged).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY)
             .parquet(target)
@@ -258,5 +270,5 @@ def run_backfill_fct_orders(
     target = output_dir(spark, "backfill", source_key(source_dir), "fct_orders")
     staging = output_dir(spark, "staging")
     if not path_exists(spark, target):
-        publish_fct_by_day(spark, fct_orders(src.orders(), src.rates()), target, staging)
+        publish_fct_by_day(spark, fct_orders(src.orders(), src.rates()), target)
     return backfill_fct_orders(spark, target, src.orders(), src.rates(), start_day, end_day, staging)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clvflow.functions.columns import cents, money_exact_sum, year_month
+from clvflow.functions.columns import cents, money_beyond_sum, money_exact_sum, year_month
 from clvflow.operators.cleaning import (
     default_emails,
     latest_customers,
@@ -146,13 +146,14 @@ def fct_orders(raw_orders: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def customer_totals(fct: DataFrame) -> DataFrame:
-    """Per known customer id: order ids counted and the exact decimal USD total."""
+    """Per known customer id: order ids counted and the two parts of the USD total."""
     return (
         fct.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.count("order_id").alias("total_orders_placed"),
             money_exact_sum("usd_amount").alias("_usd_exact"),
+            money_beyond_sum("usd_amount").alias("_usd_beyond"),
         )
     )
 
@@ -169,7 +170,7 @@ def clv_report(dim: DataFrame, fct: DataFrame, sort: bool = True) -> DataFrame:
         "customer_id",
         "full_name",
         F.coalesce(F.col("total_orders_placed"), F.lit(0)).cast("bigint").alias("total_orders_placed"),
-        cents("_usd_exact").alias("lifetime_value_usd"),
+        cents("_usd_exact", "_usd_beyond").alias("lifetime_value_usd"),
         year_month("signup_date").alias("customer_cohort"),
     )
     if sort:

@@ -14,9 +14,9 @@ from pyspark.sql.window import Window
 
 from clvflow.functions.columns import (
     DEFAULT_EMAIL,
-    MONEY,
     cents,
     count_where,
+    money_beyond_sum,
     money_exact_sum,
     money_sum,
     year_month,
@@ -245,7 +245,11 @@ def customer_month_totals(fct: DataFrame) -> DataFrame:
     return (
         fct.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id", year_month("order_date").alias("order_month"))
-        .agg(F.count("order_id").alias("_orders"), money_exact_sum("usd_amount").alias("_usd"))
+        .agg(
+            F.count("order_id").alias("_orders"),
+            money_exact_sum("usd_amount").alias("_usd"),
+            money_beyond_sum("usd_amount").alias("_usd_beyond"),
+        )
     )
 
 
@@ -262,7 +266,7 @@ def cohort_revenue_matrix(dim: DataFrame, fct: DataFrame) -> DataFrame:
     return per_month.groupBy("customer_cohort", "order_month").agg(
         F.sum("_orders").cast("bigint").alias("orders"),
         F.count(F.lit(1)).alias("customers"),
-        cents(F.sum("_usd")).alias("usd_total"),
+        cents(F.sum("_usd"), F.sum("_usd_beyond")).alias("usd_total"),
     )
 
 
@@ -280,16 +284,18 @@ def _average_cents(total: str, count: str) -> Column:
 
 def cohort_summary(report: DataFrame) -> DataFrame:
     """Per signup cohort of the lifetime value report: customers, buyers, repeat buyers, orders, value."""
-    value = F.sum(F.col("lifetime_value_usd").cast(MONEY))
+    value, beyond = money_exact_sum("lifetime_value_usd"), money_beyond_sum("lifetime_value_usd")
+    average = F.coalesce(F.col("_beyond") / F.col("customers"), _average_cents("_value", "customers"))
     n = F.count(F.lit(1))
     return report.groupBy("customer_cohort").agg(
         n.alias("customers"),
         count_where(F.col("total_orders_placed") >= 1).alias("customers_with_orders"),
         count_where(F.col("total_orders_placed") >= 2).alias("repeat_customers"),
         F.sum("total_orders_placed").cast("bigint").alias("total_orders"),
-        cents(value).alias("lifetime_value_usd"),
+        cents(value, beyond).alias("lifetime_value_usd"),
         value.alias("_value"),
-    ).withColumn("avg_lifetime_value_usd", _average_cents("_value", "customers")).drop("_value")
+        beyond.alias("_beyond"),
+    ).withColumn("avg_lifetime_value_usd", average).drop("_value", "_beyond")
 
 
 def top_customers_per_cohort(report: DataFrame, k: int = 10) -> DataFrame:

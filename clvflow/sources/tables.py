@@ -149,7 +149,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the layout of outputs, progress records and stream checkpoints.
 # A release that changes what a stream or incremental load keeps raises it, so
 # new state starts fresh instead of being restored from an incompatible layout.
-LAYOUT_VERSION = "layout-3"
+LAYOUT_VERSION = "layout-4"
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
@@ -202,7 +202,7 @@ def read_table(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFr
     return spark.table(target)
 
 
-def _swap_in(spark: SparkSession, new: str, target: str, run_id: str) -> None:
+def swap_in(spark: SparkSession, new: str, target: str, run_id: str) -> None:
     """Put the folder ``new`` in the place of ``target`` by renaming; the old one stays beside it.
 
     When the new folder can't take the place, the old one goes back.
@@ -243,7 +243,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], targets: d
     for name in tables:
         target = targets[name].rstrip("/")
         if "/" in target or ":" in target:
-            _swap_in(spark, staged[name], target, run_id)
+            swap_in(spark, staged[name], target, run_id)
         else:
             write_table(spark.read.parquet(staged[name]), target)
     remove_own_dir(spark, run)

@@ -26,12 +26,12 @@ replayed batch writes it again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from clvflow.functions.columns import MONEY, cents, count_where, is_sql_blank, is_unicode_blank
+from clvflow.functions.columns import cents, count_where, is_sql_blank, is_unicode_blank, money_beyond_sum, money_exact_sum
 from clvflow.operators.versions import ORDER_COLUMNS, order_version_rank
 from clvflow.plans.marts import FACT_COLUMNS, FCT_ORDERS_SQL, SQL_BLANK, fct_orders
 from clvflow.sources.tables import RAW_ORDERS, child_names, path_exists
@@ -203,19 +203,24 @@ def read_current_orders(spark: SparkSession, sink: str) -> DataFrame:
     return read_keyed_upserts(spark, sink, ["order_id"], CURRENT_ORDERS_SCHEMA).select(*ORDER_COLUMNS)
 
 
+def usd_parts() -> list[Column]:
+    """A running US dollar total: what decimals hold exactly, and amounts beyond them."""
+    return [money_exact_sum("usd_amount").alias("usd_exact"), money_beyond_sum("usd_amount").alias("usd_beyond")]
+
+
 def customer_total_changes(feed: DataFrame, rates: DataFrame) -> DataFrame:
     """Running order count and exact decimal US dollar total per customer id."""
     return (
         fct_orders(feed, rates)
         .filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.count("order_id").alias("orders"), F.sum(F.col("usd_amount").cast(MONEY)).alias("usd_exact"))
+        .agg(F.count("order_id").alias("orders"), *usd_parts())
     )
 
 
 def read_customer_totals(spark: SparkSession, sink: str) -> DataFrame:
-    state = read_keyed_upserts(spark, sink, ["customer_id"], "customer_id BIGINT, orders BIGINT, usd_exact DECIMAL(38,8)")
-    return state.select("customer_id", F.col("orders").cast("bigint"), cents("usd_exact").alias("usd_total"))
+    state = read_keyed_upserts(spark, sink, ["customer_id"], "customer_id BIGINT, orders BIGINT, usd_exact DECIMAL(38,8), usd_beyond DOUBLE")
+    return state.select("customer_id", F.col("orders").cast("bigint"), cents("usd_exact", "usd_beyond").alias("usd_total"))
 
 
 def daily_revenue_changes(feed: DataFrame, rates: DataFrame) -> DataFrame:
@@ -226,13 +231,13 @@ def daily_revenue_changes(feed: DataFrame, rates: DataFrame) -> DataFrame:
     return (
         fct_orders(feed, rates)
         .groupBy(F.to_date("order_date").alias("order_day"))
-        .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum(F.col("usd_amount").cast(MONEY)).alias("usd_exact"))
+        .agg(F.count(F.lit(1)).alias("fact_rows"), *usd_parts())
     )
 
 
 def read_daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
-    state = read_keyed_upserts(spark, sink, ["order_day"], "order_day DATE, fact_rows BIGINT, usd_exact DECIMAL(38,8)")
-    return state.select("order_day", F.col("fact_rows").cast("bigint"), cents("usd_exact").alias("usd_total"))
+    state = read_keyed_upserts(spark, sink, ["order_day"], "order_day DATE, fact_rows BIGINT, usd_exact DECIMAL(38,8), usd_beyond DOUBLE")
+    return state.select("order_day", F.col("fact_rows").cast("bigint"), cents("usd_exact", "usd_beyond").alias("usd_total"))
 
 
 DQ_COUNTS = ["rows", "invalid_amounts", "missing_amounts", "missing_dates", "missing_currency", "missing_customer", "missing_order_id"]

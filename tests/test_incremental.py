@@ -52,7 +52,7 @@ def test_backfill_replaces_only_the_range(spark, data_root, scratch):
     target, staging = os.path.join(scratch, "fct"), os.path.join(scratch, "staging")
     # the earlier table was built with every rate doubled
     doubled = rates.withColumn("rate_to_usd", F.col("rate_to_usd") * 2)
-    incremental.publish_fct_by_day(spark, marts.fct_orders(raw, doubled), target, staging)
+    incremental.publish_fct_by_day(spark, marts.fct_orders(raw, doubled), target)
     start, end = dt.date(2023, 3, 1), dt.date(2023, 5, 31)
     out = rows_of(incremental.backfill_fct_orders(spark, target, raw, rates, start, end, staging))
     again = rows_of(incremental.backfill_fct_orders(spark, target, raw, rates, start, end, staging))
@@ -67,7 +67,7 @@ def test_backfill_empties_days_that_lose_all_rows(spark, data_root, scratch):
     src = Sources(spark, os.path.join(data_root, "sf0.001"))
     raw, rates = src.orders(), src.rates()
     target, staging = os.path.join(scratch, "fct"), os.path.join(scratch, "staging")
-    incremental.publish_fct_by_day(spark, marts.fct_orders(raw, rates), target, staging)
+    incremental.publish_fct_by_day(spark, marts.fct_orders(raw, rates), target)
     start, end = dt.date(2023, 6, 1), dt.date(2023, 6, 30)
     # the corrected source no longer holds any June 2023 order
     june = F.col("order_date").startswith("2023-06")
@@ -75,3 +75,22 @@ def test_backfill_empties_days_that_lose_all_rows(spark, data_root, scratch):
     inside = F.to_date("order_date").between(F.lit(start), F.lit(end))
     want = marts.fct_orders(raw, rates).filter(F.col("order_date").isNull() | ~inside)
     assert out == rows_of(want)
+
+
+def test_load_starts_after_its_first_progress_record_was_interrupted(spark, data_root, scratch):
+    src = Sources(spark, os.path.join(data_root, "sf0.001"))
+    raw, rates = src.orders(keep_extra=True), src.rates()
+    target = os.path.join(scratch, "fct")
+    os.makedirs(f"{target}/progress/run=1/_temporary/0")
+    out = incremental.incremental_fct_orders(spark, target, raw, rates)
+    assert rows_of(out) == rows_of(marts.fct_orders(raw, rates))
+
+
+def test_files_follow_the_days_not_the_tasks(spark, data_root, scratch):
+    src = Sources(spark, os.path.join(data_root, "sf0.001"))
+    fct = marts.fct_orders(src.orders(), src.rates()).repartition(16)
+    target = os.path.join(scratch, "fct")
+    incremental.publish_fct_by_day(spark, fct, target)
+    days = [d for d in os.listdir(target) if d.startswith("order_day=")]
+    files = [f for d in days for f in os.listdir(f"{target}/{d}") if f.endswith(".parquet")]
+    assert len(files) <= len(days) + 8

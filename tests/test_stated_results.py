@@ -90,3 +90,13 @@ def test_streams_read_a_folder_of_part_files(spark, data_root, scratch):
     counted = jobs.run_streaming_dq_counts(spark, scratch).collect()
     assert sum(r["orders" if "orders" in r else 1] for r in counted) == raw.count()
     assert jobs.run_streaming_orders_in_usd(spark, scratch).count() == marts.fct_orders(source.orders(), source.rates()).count()
+
+
+def test_an_infinite_amount_makes_its_totals_infinite(spark):
+    orders = fact(spark, (1, 1, 0, "inf"), (2, 1, 0, 3), (3, 2, 0, 1e25), (4, 3, 0, 0.125), (5, 3, 0, "nan"))
+    dim = spark.createDataFrame([(i, "x", dt.datetime(2024, 1, 5)) for i in (1, 2, 3)], "customer_id long, full_name string, signup_date timestamp_ntz")
+    report = marts.clv_report(dim, orders)
+    assert {r.customer_id: r.lifetime_value_usd for r in report.collect()} == {1: float("inf"), 2: 1e25, 3: 0.13}
+    summary = reports.cohort_summary(report).first()
+    assert summary.lifetime_value_usd == summary.avg_lifetime_value_usd == float("inf")
+    assert reports.cohort_revenue_matrix(dim, orders).first().usd_total == float("inf")
