@@ -16,6 +16,10 @@ shingles, all from one hash function. The steps:
    Pivots leave the list afterwards, and a list ends when the members left are
    already connected, so thousands of near copies cost one comparison each.
    Lists that go on get more pivots in each pass, until every pair is covered;
+   Of two similar sets the smaller one shares at least six sevenths of its values,
+   so a pair counts in a list only if the smaller set holds the value beyond
+   that part. Texts that quote one passage at length, yet differ too much, then
+   meet in no list;
 4. the sketch of the union of two sets estimates their similarity and drops
    clear misses; the others are confirmed on their full shingle sets.
 
@@ -42,6 +46,8 @@ SIMILARITY = 0.75
 # sets of that similarity share but for odds of one in a million.
 SKETCH, SHARED = 64, 30
 LARGE_SKETCH, LARGE_SHARED = 1024, 701
+# Part of its values that the smaller of two sets of that similarity shares.
+SMALLER_SHARE = 2 * SIMILARITY / (1 + SIMILARITY)
 # Ids or values that one broadcast may hold; larger tables are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -99,15 +105,17 @@ def _bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _inverted_lists(classes: DataFrame, share: Column) -> DataFrame:
-    """(value, id, rank) for the retained values that a class has in common with others.
+def _inverted_lists(classes: DataFrame, share: Column, smaller_share: Column) -> DataFrame:
+    """(value, id, rank, n_shingles, as_smaller) for the retained values that a class has in common with others.
 
     ``share`` is the part of its values that a class must share with a similar
     one. All but one of that many are left out, the commonest first. The lower a
     class's ``rank``, the more others hold its values: an original comes before
-    its edited copies.
+    its edited copies. ``as_smaller`` tells whether the value also counts towards
+    sets that are no smaller, of which a class must share ``smaller_share``.
     """
-    held = classes.select("id", F.ceil(F.size("sketch") * share).alias("_must"), F.explode("sketch").alias("value"))
+    must = [F.ceil(F.size("sketch") * part - 1e-6) for part in (share, smaller_share)]  # less what rounding may add
+    held = classes.select("id", "n_shingles", must[0].alias("_must"), must[1].alias("_more"), F.explode("sketch").alias("value"))
     common = stored(held.groupBy("value").agg(F.count(F.lit(1)).alias("_df")).filter(F.col("_df") > 1))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("_df"), "value")
     return (
@@ -115,7 +123,7 @@ def _inverted_lists(classes: DataFrame, share: Column) -> DataFrame:
         .withColumn("_place", F.row_number().over(commonest_first))
         .withColumn("rank", -F.sum("_df").over(Window.partitionBy("id")))
         .filter(F.col("_place") >= F.col("_must"))
-        .select("value", "id", "rank")
+        .select("value", "id", "rank", "n_shingles", (F.col("_place") >= F.col("_more")).alias("as_smaller"))
     )
 
 
@@ -140,11 +148,17 @@ def _links(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataFrame
     links, pivots = None, 1
     while True:
         slot = F.pmod(F.xxhash64("id"), F.lit(pivots))
-        chosen = active.groupBy("value", slot.alias("_slot")).agg(F.min(F.struct("rank", "id", "part")).alias("_p"))
-        chosen = chosen.select("value", F.col("_p.id").alias("a"), F.col("_p.part").alias("_part"))
+        chosen = active.groupBy("value", slot.alias("_slot")).agg(
+            F.min(F.struct("rank", "id", "part", "n_shingles", "as_smaller")).alias("_p")
+        )
+        chosen = chosen.select("value", F.col("_p.id").alias("a"), "_p")
+        size, pivot_size = F.col("n_shingles"), F.col("_p.n_shingles")
+        may_match = F.when(pivot_size <= size, F.col("_p.as_smaller")).otherwise(F.col("as_smaller")) & (
+            F.least(size, pivot_size) >= SIMILARITY * F.greatest(size, pivot_size)
+        )
         pairs = (
             active.join(chosen, "value")
-            .filter((F.col("id") != F.col("a")) & (F.col("part") != F.col("_part")))
+            .filter((F.col("id") != F.col("a")) & (F.col("part") != F.col("_p.part")) & may_match)
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
             .distinct()
         )
@@ -160,9 +174,9 @@ def _links(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataFrame
         roots = components(links, "a", "b").toDF("id", "_root")
         rest = active.join(chosen.select("value", F.col("a").alias("id")), ["value", "id"], "left_anti")
         rest = rest.drop("part").join(roots, "id", "left")
-        rest = rest.select("value", "id", "rank", F.coalesce("_root", "id").alias("part"))
-        open_lists = rest.groupBy("value").agg(F.min("part").alias("_lo"), F.max("part").alias("_hi"))
-        open_lists = open_lists.filter(F.col("_lo") < F.col("_hi")).select("value")
+        rest = rest.select("value", "id", "rank", "n_shingles", "as_smaller", F.coalesce("_root", "id").alias("part"))
+        open_lists = rest.groupBy("value").agg(F.min("part").alias("_lo"), F.max("part").alias("_hi"), F.max("as_smaller").alias("_any"))
+        open_lists = open_lists.filter((F.col("_lo") < F.col("_hi")) & F.col("_any")).select("value")
         active = rest.join(open_lists, "value", "left_semi").checkpoint()
         if active.isEmpty():
             return roots
@@ -181,14 +195,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sketched = stored(source.mapInArrow(_sketches, _SKETCH_SCHEMA))
     same = ["n_shingles", "set_a", "set_b"]
     groups = sketched.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("rep"))
-    classes = stored(sketched.join(groups.select(F.col("rep").alias("id")), "id", "left_semi").select("id", "sketch"))
-    sharing = stored(_inverted_lists(classes, F.lit(SHARED / SKETCH)).select("id").distinct())
+    classes = stored(sketched.join(groups.select(F.col("rep").alias("id")), "id", "left_semi").select("id", "n_shingles", "sketch"))
+    small_share = F.lit(SHARED / SKETCH)
+    sharing = stored(_inverted_lists(classes, small_share, small_share).select("id").distinct())
     texts = stored(source.join(_bounded(sharing), "id", "left_semi"))
     # Sets up to three quarters of a large sketch meet only sets that are complete too.
     complete = F.col("n_shingles") <= int(SIMILARITY * LARGE_SKETCH)
     share = F.when(complete, F.lit(SIMILARITY)).otherwise(F.lit(LARGE_SHARED / LARGE_SKETCH))
+    smaller_share = F.when(complete, F.lit(SMALLER_SHARE)).otherwise(share)
     large = texts.mapInArrow(_large_sketches, "id long, n_shingles long, sketch array<long>")
-    lists = stored(_inverted_lists(stored(large), share))
+    lists = stored(_inverted_lists(stored(large), share, smaller_share))
     listed = _bounded(stored(lists.select("id").distinct()))
     classes = stored(classes.join(listed, "id", "left_semi"))
     texts = stored(texts.join(listed, "id", "left_semi"))
