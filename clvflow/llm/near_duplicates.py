@@ -11,16 +11,18 @@ shingles, all from one hash function. The steps:
    thousands of documents quote from making candidates. Small sketches find the
    classes that share anything rare; large ones, complete for most texts, then
    make the lists of those few;
-3. within a list, members are compared with a few pivots, not with each other,
-   beginning with the member whose values are commonest: the likely original.
-   Pivots leave the list afterwards, and a list ends when the members left are
-   already connected, so thousands of near copies cost one comparison each.
-   Lists that go on get more pivots in each pass, until every pair is covered;
+3. each class is first compared with the likely original among the holders of its
+   few smallest values: the one whose values are commonest. That connects most
+   copies at a few comparisons each, and lists within one component are done;
+4. within the other lists, members are compared with a few pivots, not with each
+   other, again beginning with the likely original. Pivots leave the list
+   afterwards, and a list ends when the members left are already connected.
+   Lists that go on get more pivots in each pass, until every pair is covered.
    Of two similar sets the smaller one shares at least six sevenths of its values,
    so a pair counts in a list only if the smaller set holds the value beyond
    that part. Texts that quote one passage at length, yet differ too much, then
    meet in no list;
-4. the sketch of the union of two sets estimates their similarity and drops
+5. the sketch of the union of two sets estimates their similarity and drops
    clear misses; the others are confirmed on their full shingle sets.
 
 Links then form components. No list, candidate or group is capped.
@@ -46,6 +48,8 @@ SIMILARITY = 0.75
 # sets of that similarity share but for odds of one in a million.
 SKETCH, SHARED = 64, 30
 LARGE_SKETCH, LARGE_SHARED = 1024, 701
+# Smallest values by which a class first looks for its likely original.
+FIRST_VALUES = 4
 # Part of its values that the smaller of two sets of that similarity shares.
 SMALLER_SHARE = 2 * SIMILARITY / (1 + SIMILARITY)
 # Ids or values that one broadcast may hold; larger tables are joined by a shuffle.
@@ -142,11 +146,41 @@ def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _links(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataFrame | None:
-    """Confirmed links (a, b) that connect every class to its component."""
-    active = lists.withColumn("part", F.col("id"))
-    links, pivots = None, 1
-    while True:
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar."""
+    return (
+        _plausible(pairs, classes)
+        .join(texts.toDF("a", "_ta"), "a")
+        .join(texts.toDF("b", "_tb"), "b")
+        .select("a", "b", "_ta", "_tb")
+        .mapInArrow(_similar, "a long, b long")
+        .checkpoint()
+    )
+
+
+def _likely_originals(classes: DataFrame) -> DataFrame:
+    """Each class beside the lowest-ranked holder of each of its few smallest values."""
+    held = classes.select("id", "rank", F.explode(F.slice("sketch", 1, FIRST_VALUES)).alias("value"))
+    lowest = held.groupBy("value").agg(F.min(F.struct("rank", "id")).alias("_p")).select("value", F.col("_p.id").alias("_o"))
+    pairs = held.join(lowest, "value").filter(F.col("id") != F.col("_o"))
+    return pairs.select(F.least("_o", "id").alias("a"), F.greatest("_o", "id").alias("b")).distinct()
+
+
+def _open_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """``lists`` with each member's component so far (``part``), less the lists that lie within one."""
+    rows = lists.join(roots, "id", "left")
+    rows = rows.select("value", "id", "rank", "n_shingles", "as_smaller", F.coalesce("_root", "id").alias("part"))
+    spread = rows.groupBy("value").agg(F.min("part").alias("_lo"), F.max("part").alias("_hi"), F.max("as_smaller").alias("_any"))
+    spread = spread.filter((F.col("_lo") < F.col("_hi")) & F.col("_any")).select("value")
+    return rows.join(spread, "value", "left_semi").checkpoint()
+
+
+def _components(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataFrame:
+    """(id, _root) of every class that confirmed links connect to a smaller id."""
+    links = _confirmed(_likely_originals(classes), classes, texts)
+    roots = components(links, "a", "b").toDF("id", "_root")
+    active, pivots = _open_lists(lists, roots), 1
+    while not active.isEmpty():
         slot = F.pmod(F.xxhash64("id"), F.lit(pivots))
         chosen = active.groupBy("value", slot.alias("_slot")).agg(
             F.min(F.struct("rank", "id", "part", "n_shingles", "as_smaller")).alias("_p")
@@ -162,25 +196,12 @@ def _links(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataFrame
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
             .distinct()
         )
-        near = _plausible(pairs, classes)
-        confirmed = (
-            near.join(texts.toDF("a", "_ta"), "a")
-            .join(texts.toDF("b", "_tb"), "b")
-            .select("a", "b", "_ta", "_tb")
-            .mapInArrow(_similar, "a long, b long")
-            .checkpoint()
-        )
-        links = confirmed if links is None else links.unionByName(confirmed)
+        links = links.unionByName(_confirmed(pairs, classes, texts))
         roots = components(links, "a", "b").toDF("id", "_root")
         rest = active.join(chosen.select("value", F.col("a").alias("id")), ["value", "id"], "left_anti")
-        rest = rest.drop("part").join(roots, "id", "left")
-        rest = rest.select("value", "id", "rank", "n_shingles", "as_smaller", F.coalesce("_root", "id").alias("part"))
-        open_lists = rest.groupBy("value").agg(F.min("part").alias("_lo"), F.max("part").alias("_hi"), F.max("as_smaller").alias("_any"))
-        open_lists = open_lists.filter((F.col("_lo") < F.col("_hi")) & F.col("_any")).select("value")
-        active = rest.join(open_lists, "value", "left_semi").checkpoint()
-        if active.isEmpty():
-            return roots
+        active = _open_lists(rest.drop("part"), roots)
         pivots *= 4
+    return roots
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,10 +226,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     smaller_share = F.when(complete, F.lit(SMALLER_SHARE)).otherwise(share)
     large = texts.mapInArrow(_large_sketches, "id long, n_shingles long, sketch array<long>")
     lists = stored(_inverted_lists(stored(large), share, smaller_share))
-    listed = _bounded(stored(lists.select("id").distinct()))
-    classes = stored(classes.join(listed, "id", "left_semi"))
+    listed = _bounded(stored(lists.select("id", "rank").distinct()))
+    classes = stored(classes.join(listed, "id"))
     texts = stored(texts.join(listed, "id", "left_semi"))
-    roots = _links(classes, texts, lists).toDF("rep", "_root")
+    roots = _components(classes, texts, lists).toDF("rep", "_root")
     found = groups.join(roots, "rep", "left").select(*same, F.coalesce("_root", "rep").alias("_component"))
     component = F.coalesce("_component", "id")
     return sketched.join(found, same, "left").select(
