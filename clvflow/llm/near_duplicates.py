@@ -18,10 +18,11 @@ shingles, all from one hash function. The steps:
    other, again beginning with the likely original. Pivots leave the list
    afterwards, and a list ends when the members left are already connected.
    Lists that go on get more pivots in each pass, until every pair is covered.
-   Of two similar sets the smaller one shares at least six sevenths of its values,
-   so a pair counts in a list only if the smaller set holds the value beyond
-   that part. Texts that quote one passage at length, yet differ too much, then
-   meet in no list;
+   Similar sets share at least three sevenths of their sizes' sum. The rarest of
+   the values that they share has at least as many commoner ones before it in
+   either set, so its place in a set bounds the size of the partners that it can
+   lead to (``reach``). Copies edited too much, and texts that quote one passage
+   at length, then meet few partners or none;
 5. the sketch of the union of two sets estimates their similarity and drops
    clear misses; the others are confirmed on their full shingle sets.
 
@@ -50,8 +51,8 @@ SKETCH, SHARED = 64, 30
 LARGE_SKETCH, LARGE_SHARED = 1024, 701
 # Smallest values by which a class first looks for its likely original.
 FIRST_VALUES = 4
-# Part of its values that the smaller of two sets of that similarity shares.
-SMALLER_SHARE = 2 * SIMILARITY / (1 + SIMILARITY)
+# Part of the sum of their sizes that two sets of that similarity share.
+SHARED_OF_SUM = SIMILARITY / (1 + SIMILARITY)
 # Ids or values that one broadcast may hold; larger tables are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -109,25 +110,24 @@ def _bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _inverted_lists(classes: DataFrame, share: Column, smaller_share: Column) -> DataFrame:
-    """(value, id, rank, n_shingles, as_smaller) for the retained values that a class has in common with others.
+def _inverted_lists(classes: DataFrame, share: Column) -> DataFrame:
+    """(value, id, rank, n_shingles, place) for the retained values that a class has in common with others.
 
-    ``share`` is the part of its values that a class must share with a similar
-    one. All but one of that many are left out, the commonest first. The lower a
-    class's ``rank``, the more others hold its values: an original comes before
-    its edited copies. ``as_smaller`` tells whether the value also counts towards
-    sets that are no smaller, of which a class must share ``smaller_share``.
+    ``place`` counts the class's values from the commonest on. ``share`` is the
+    part of its values that a class must share with a similar one; all but one of
+    that many are left out, the commonest first. The lower a class's ``rank``, the
+    more others hold its values: an original comes before its edited copies.
     """
-    must = [F.ceil(F.size("sketch") * part - 1e-6) for part in (share, smaller_share)]  # less what rounding may add
-    held = classes.select("id", "n_shingles", must[0].alias("_must"), must[1].alias("_more"), F.explode("sketch").alias("value"))
+    must = F.ceil(F.size("sketch") * share - 1e-6)  # less what rounding may add
+    held = classes.select("id", "n_shingles", must.alias("_must"), F.explode("sketch").alias("value"))
     common = stored(held.groupBy("value").agg(F.count(F.lit(1)).alias("_df")).filter(F.col("_df") > 1))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("_df"), "value")
     return (
         held.join(_bounded(common), "value")
-        .withColumn("_place", F.row_number().over(commonest_first))
+        .withColumn("place", F.row_number().over(commonest_first))
         .withColumn("rank", -F.sum("_df").over(Window.partitionBy("id")))
-        .filter(F.col("_place") >= F.col("_must"))
-        .select("value", "id", "rank", "n_shingles", (F.col("_place") >= F.col("_more")).alias("as_smaller"))
+        .filter(F.col("place") >= F.col("_must"))
+        .select("value", "id", "rank", "n_shingles", "place")
     )
 
 
@@ -158,21 +158,37 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFr
     )
 
 
+def _near_in_size(one: Column, other: Column) -> Column:
+    """Whether sets of these sizes can reach the similarity."""
+    return F.least(one, other) >= SIMILARITY * F.greatest(one, other)
+
+
 def _likely_originals(classes: DataFrame) -> DataFrame:
     """Each class beside the lowest-ranked holder of each of its few smallest values."""
-    held = classes.select("id", "rank", F.explode(F.slice("sketch", 1, FIRST_VALUES)).alias("value"))
-    lowest = held.groupBy("value").agg(F.min(F.struct("rank", "id")).alias("_p")).select("value", F.col("_p.id").alias("_o"))
-    pairs = held.join(lowest, "value").filter(F.col("id") != F.col("_o"))
-    return pairs.select(F.least("_o", "id").alias("a"), F.greatest("_o", "id").alias("b")).distinct()
+    held = classes.select("id", "rank", "n_shingles", F.explode(F.slice("sketch", 1, FIRST_VALUES)).alias("value"))
+    lowest = held.groupBy("value").agg(F.min(F.struct("rank", "id", "n_shingles")).alias("_o"))
+    other = F.col("_o.id")
+    pairs = held.join(lowest, "value").filter((F.col("id") != other) & _near_in_size(F.col("n_shingles"), F.col("_o.n_shingles")))
+    return pairs.select(F.least(other, "id").alias("a"), F.greatest(other, "id").alias("b")).distinct()
 
 
 def _open_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
-    """``lists`` with each member's component so far (``part``), less the lists that lie within one."""
+    """``lists`` with each member's component so far (``part``), less what no longer matters.
+
+    That is lists within one component, and members whose reach ends below the
+    smallest set of their list. ``main`` marks the component of the likely original.
+    """
     rows = lists.join(roots, "id", "left")
-    rows = rows.select("value", "id", "rank", "n_shingles", "as_smaller", F.coalesce("_root", "id").alias("part"))
-    spread = rows.groupBy("value").agg(F.min("part").alias("_lo"), F.max("part").alias("_hi"), F.max("as_smaller").alias("_any"))
-    spread = spread.filter((F.col("_lo") < F.col("_hi")) & F.col("_any")).select("value")
-    return rows.join(spread, "value", "left_semi").checkpoint()
+    rows = rows.select("value", "id", "rank", "n_shingles", "reach", F.coalesce("_root", "id").alias("part"))
+    spread = rows.groupBy("value").agg(
+        F.min("part").alias("_lo"),
+        F.max("part").alias("_hi"),
+        F.min("n_shingles").alias("_least"),
+        F.min(F.struct("rank", "id", "part")).alias("_first"),
+    )
+    spread = spread.filter(F.col("_lo") < F.col("_hi")).select("value", "_least", F.col("_first.part").alias("_main"))
+    live = rows.join(spread, "value").filter(F.col("reach") >= F.col("_least"))
+    return live.select(*rows.columns, (F.col("part") == F.col("_main")).alias("main")).checkpoint()
 
 
 def _components(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataFrame:
@@ -182,14 +198,14 @@ def _components(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataF
     active, pivots = _open_lists(lists, roots), 1
     while not active.isEmpty():
         slot = F.pmod(F.xxhash64("id"), F.lit(pivots))
+        # The first pivot is the likely original; later ones come from outside its component, so that soon no others are left.
+        inside = F.lit(False) if pivots == 1 else F.col("main")
         chosen = active.groupBy("value", slot.alias("_slot")).agg(
-            F.min(F.struct("rank", "id", "part", "n_shingles", "as_smaller")).alias("_p")
+            F.min(F.struct(inside.alias("inside"), "rank", "id", "part", "n_shingles", "reach")).alias("_p")
         )
         chosen = chosen.select("value", F.col("_p.id").alias("a"), "_p")
         size, pivot_size = F.col("n_shingles"), F.col("_p.n_shingles")
-        may_match = F.when(pivot_size <= size, F.col("_p.as_smaller")).otherwise(F.col("as_smaller")) & (
-            F.least(size, pivot_size) >= SIMILARITY * F.greatest(size, pivot_size)
-        )
+        may_match = (F.col("reach") >= pivot_size) & (F.col("_p.reach") >= size) & _near_in_size(size, pivot_size)
         pairs = (
             active.join(chosen, "value")
             .filter((F.col("id") != F.col("a")) & (F.col("part") != F.col("_p.part")) & may_match)
@@ -199,7 +215,7 @@ def _components(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataF
         links = links.unionByName(_confirmed(pairs, classes, texts))
         roots = components(links, "a", "b").toDF("id", "_root")
         rest = active.join(chosen.select("value", F.col("a").alias("id")), ["value", "id"], "left_anti")
-        active = _open_lists(rest.drop("part"), roots)
+        active = _open_lists(rest.drop("part", "main"), roots)
         pivots *= 4
     return roots
 
@@ -217,15 +233,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     same = ["n_shingles", "set_a", "set_b"]
     groups = sketched.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("rep"))
     classes = stored(sketched.join(groups.select(F.col("rep").alias("id")), "id", "left_semi").select("id", "n_shingles", "sketch"))
-    small_share = F.lit(SHARED / SKETCH)
-    sharing = stored(_inverted_lists(classes, small_share, small_share).select("id").distinct())
+    sharing = stored(_inverted_lists(classes, F.lit(SHARED / SKETCH)).select("id").distinct())
     texts = stored(source.join(_bounded(sharing), "id", "left_semi"))
     # Sets up to three quarters of a large sketch meet only sets that are complete too.
     complete = F.col("n_shingles") <= int(SIMILARITY * LARGE_SKETCH)
     share = F.when(complete, F.lit(SIMILARITY)).otherwise(F.lit(LARGE_SHARED / LARGE_SKETCH))
-    smaller_share = F.when(complete, F.lit(SMALLER_SHARE)).otherwise(share)
+    reach = F.when(complete, F.floor(F.col("place") / F.lit(SHARED_OF_SUM) - F.col("n_shingles") + 1e-6)).otherwise(2**62)
     large = texts.mapInArrow(_large_sketches, "id long, n_shingles long, sketch array<long>")
-    lists = stored(_inverted_lists(stored(large), share, smaller_share))
+    lists = stored(_inverted_lists(stored(large), share).withColumn("reach", reach.cast("long")).drop("place"))
     listed = _bounded(stored(lists.select("id", "rank").distinct()))
     classes = stored(classes.join(listed, "id"))
     texts = stored(texts.join(listed, "id", "left_semi"))
