@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Edges that one task reads; a graph that shrinks is read by fewer tasks.
+EDGES_PER_TASK = 200_000
+
 
 def _pass(edges: DataFrame, larger: bool) -> DataFrame:
     """One star pass over edges (u, v) with u > v."""
@@ -29,7 +32,7 @@ def _pass(edges: DataFrame, larger: bool) -> DataFrame:
         moved = moved.select(F.col("v").alias("u"), F.col("_least").alias("v")).unionByName(
             least.select("u", F.col("_least").alias("v"))
         )
-    return moved.filter(F.col("u") > F.col("v")).distinct()
+    return moved.filter(F.col("u") > F.col("v"))
 
 
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -44,11 +47,12 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     current = current.checkpoint()
     mark = None
     while True:
-        current = _pass(_pass(current, True), False).checkpoint()
+        current = _pass(_pass(current, True), False).distinct().checkpoint()
         seen = current.agg(
             F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
         ).first()
         if seen == mark or not seen[0]:
             break
         mark = seen
+        current = current.coalesce(1 + seen[0] // EDGES_PER_TASK)
     return current.select(F.col("u").alias("node"), F.col("v").alias("root"))
