@@ -146,12 +146,19 @@ def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _named_in(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` that the stored ``pairs`` name, so that joins move no others."""
+    return table.join(_bounded(pairs.select(F.explode(F.array("a", "b")).alias("id"))), "id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar."""
+    pairs = pairs.checkpoint()
+    pairs = _plausible(pairs, _named_in(pairs, classes)).checkpoint()
+    named = _named_in(pairs, texts)
     return (
-        _plausible(pairs, classes)
-        .join(texts.toDF("a", "_ta"), "a")
-        .join(texts.toDF("b", "_tb"), "b")
+        pairs.join(named.toDF("a", "_ta"), "a")
+        .join(named.toDF("b", "_tb"), "b")
         .select("a", "b", "_ta", "_tb")
         .mapInArrow(_similar, "a long, b long")
         .checkpoint()
@@ -212,11 +219,13 @@ def _components(classes: DataFrame, texts: DataFrame, lists: DataFrame) -> DataF
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
             .distinct()
         )
-        links = links.unionByName(_confirmed(pairs, classes, texts))
-        roots = components(links, "a", "b").toDF("id", "_root")
+        links = _confirmed(pairs, classes, texts)
+        if not links.isEmpty():
+            known = roots.select(F.col("_root").alias("a"), F.col("id").alias("b"))
+            roots = components(known.unionByName(links), "a", "b").toDF("id", "_root")
         rest = active.join(chosen.select("value", F.col("a").alias("id")), ["value", "id"], "left_anti")
         active = _open_lists(rest.drop("part", "main"), roots)
-        pivots *= 4
+        pivots *= 16
     return roots
 
 
