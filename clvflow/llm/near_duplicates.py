@@ -65,7 +65,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(1):
             s = shingles(word_hashes(text.as_py()), SHINGLE_WORDS)
             marks = mix(s ^ np.uint64(0x5BD1E995)).sum(), mix(s + np.uint64(0x27D4EB2F)).sum()
-            rows.append((len(s), *np.array(marks, dtype=np.uint64).view(np.int64), s[:SKETCH].view(np.int64)))
+            rows.append((len(s), *np.array(marks, dtype=np.uint64).view(np.int64), s[:SKETCH].copy().view(np.int64)))  # a slice would keep the whole set in memory
         size, a, b, kept = zip(*rows) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
             [
@@ -83,7 +83,8 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets reach the similarity."""
     for batch in batches:
         keep, last, first = [], None, None
-        for text_a, text_b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        for text_a, text_b in zip(batch.column(2), batch.column(3)):
+            text_a, text_b = text_a.as_py(), text_b.as_py()
             if text_a != last:
                 last, first = text_a, shingles(word_hashes(text_a), SHINGLE_WORDS)
             second = shingles(word_hashes(text_b), SHINGLE_WORDS)
@@ -94,12 +95,16 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _large_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingles(word_hashes(text.as_py()), SHINGLE_WORDS) for text in batch.column(1)]
+        sizes, kept = [], []
+        for text in batch.column(1):
+            s = shingles(word_hashes(text.as_py()), SHINGLE_WORDS)
+            sizes.append(len(s))
+            kept.append(s[:LARGE_SKETCH].copy().view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([s[:LARGE_SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                pa.array(sizes, pa.int64()),
+                pa.array(kept, pa.list_(pa.int64())),
             ],
             names=["id", "n_shingles", "sketch"],
         )
