@@ -47,8 +47,10 @@ def rejected_orders(orders: DataFrame, amount: str = "total_amount") -> DataFram
     return orders.withColumn("reject_reason", reason).filter(F.col("reject_reason").isNotNull())
 
 
-def parse_dates(df: DataFrame, column: str) -> DataFrame:
-    """Replace an ISO date text column by a timestamp without zone; bad text fails.
+def parse_dates(df: DataFrame, column: str, layout: str | None = None) -> DataFrame:
+    """Replace a date text column by a timestamp without zone; bad text fails.
+
+    Text is ISO, or a day in the given ``layout``, such as dd/MM/yyyy.
 
     The lenient parse is a projection of its own, so the pattern match and the
     cast run once per row (Catalyst keeps a non-trivial expression that is used
@@ -58,8 +60,9 @@ def parse_dates(df: DataFrame, column: str) -> DataFrame:
     if isinstance(source_type, (DateType, TimestampType, TimestampNTZType)):
         return df.withColumn(column, F.col(column).cast(TimestampNTZType()))
     parsed = f"_{column}_parsed"
+    lenient = F.try_to_date(column, layout).cast(TimestampNTZType()) if layout else try_parse_iso_timestamp(column)
     return (
-        df.withColumn(parsed, try_parse_iso_timestamp(column))
+        df.withColumn(parsed, lenient)
         .withColumn(column, strict_timestamp(column, parsed, column))
         .drop(parsed)
     )

@@ -83,13 +83,15 @@ class Sources:
     """Where the three raw sources live.
 
     ``root`` is a folder holding ``<name>.parquet`` (file or folder) per source;
-    ``tables`` may instead map a source name to a catalog table name.
+    ``tables`` may instead map a source name to a catalog table name. For other
+    formats, name ``fmt`` and the reader's ``options``, such as (("header", "true"),).
     """
 
     spark: SparkSession
     root: str | None = None
     fmt: str = "parquet"
     tables: tuple[tuple[str, str], ...] = ()
+    options: tuple[tuple[str, str], ...] = ()
 
     def stored(self, name: str) -> DataFrame:
         """The source exactly as stored, every column."""
@@ -98,7 +100,7 @@ class Sources:
             return self.spark.table(catalog[name])
         if self.root is None:
             raise ValueError(f"no location given for source {name}")
-        return self.spark.read.format(self.fmt).load(os.path.join(self.root, f"{name}.{self.fmt}"))
+        return self.spark.read.format(self.fmt).options(**dict(self.options)).load(os.path.join(self.root, f"{name}.{self.fmt}"))
 
     def customers(self, keep_extra: bool = False) -> DataFrame:
         return conform(self.stored("raw_customers"), RAW_CUSTOMERS, "raw_customers", keep_extra)
