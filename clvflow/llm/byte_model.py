@@ -7,9 +7,12 @@ has already ruled out, and goes on with a context one byte shorter; below the
 empty context all remaining bytes are alike. The more different symbols followed
 a context, the likelier an escape from it.
 
-Counting runs over the whole corpus in Spark. The finished trie is bounded:
-beyond NODES nodes, the rarest are cut, and texts there back off earlier. A word
-model with add-one smoothing is scored beside it, over the full vocabulary.
+Counts of the whole corpus stay in a stored table; none is left out. Tasks hold
+the probabilities of the commonest grams (a context and the byte after it). All
+others are scored once each beside the part of the trie that they need: grams
+whose contexts end alike stand together, and that part holds every longer context
+there is. A word model with add-one smoothing is scored beside it, over the full
+vocabulary.
 """
 
 from __future__ import annotations
@@ -25,7 +28,12 @@ from clvflow.llm.tables import stored
 from clvflow.llm.words import word_hashes
 
 ORDER = 5
-NODES = 3_000_000
+# Grams whose probabilities each task holds; those of all others are joined.
+COMMON_GRAMS = 3_000_000
+# Contexts up to this order are few in any corpus, so that every task can hold them.
+SHORT = 2
+# Grams from which a part of the trie is built at once.
+PART_GRAMS = 1_000_000
 # What every symbol seen after a context gives up to the context's escape.
 DISCOUNT = 0.5
 # Words whose counts each task holds; the counts of all others are joined.
@@ -177,24 +185,83 @@ def _most_common(counts: DataFrame, limit: int) -> DataFrame:
     return counts.filter(F.col("n") >= F.lit(least)) if least is not None else counts.limit(0)
 
 
-def fit_byte_model(grams: DataFrame, nodes: int = NODES) -> ByteModel:
-    """The trie from (key, n): counts of bytes after full contexts. Shorter contexts are sums of longer ones."""
-    orders = F.explode(F.sequence(F.lit(0), F.lit(ORDER)))
-    rows = grams.select("key", "n", orders.alias("order"))
-    masks = F.array(*[F.lit((1 << (8 * (order + 1))) - 1).cast("long") for order in range(ORDER + 1)])
-    mask = F.element_at(masks, F.col("order") + 1)
-    tree = stored(rows.groupBy("order", F.col("key").bitwiseAND(mask).alias("key")).agg(F.sum("n").alias("n")))
-    kept = _most_common(tree, nodes).toArrow()
-    return ByteModel(np.asarray(kept["key"]).view(np.uint64), np.asarray(kept["n"]), np.asarray(kept["order"]))
+def _summed(keys: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Grams cut to contexts of ``order`` bytes, with the sums of their counts."""
+    short, at = np.unique(keys & np.uint64((1 << (8 * (order + 1))) - 1), return_inverse=True)
+    return short, np.bincount(at, weights=counts, minlength=len(short))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Columns of rows sorted by their first column, in blocks that keep equal values together."""
+    held, size, full = [], 0, PART_GRAMS
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size < full:
+            continue
+        rows = pa.Table.from_batches(held)
+        ends = np.asarray(rows.column(0))
+        last = int(np.searchsorted(ends, ends[-1]))
+        if last:
+            yield tuple(np.asarray(c) for c in rows.slice(0, last).columns)
+        held = rows.slice(last).to_batches()
+        size -= last
+        full = max(PART_GRAMS, 2 * size)
+    if size:
+        yield tuple(np.asarray(c) for c in pa.Table.from_batches(held).columns)
+
+
+def _score_grams(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lower = shared.value
+        for ends, keys, counts in _parts(batches):
+            asked = counts == 0
+            if not asked.any():
+                continue
+            near = ~asked & np.isin(ends, ends[asked])
+            grams, n = keys[near].view(np.uint64), counts[near]
+            levels = [*lower, *(_summed(grams, n, order) for order in range(SHORT + 1, ORDER + 1))]
+            orders = np.repeat(np.arange(ORDER + 1), [len(k) for k, _ in levels])
+            model = ByteModel(np.concatenate([k for k, _ in levels]), np.concatenate([c for _, c in levels]), orders)
+            scores = model.score(keys[asked].view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[asked]), pa.array(scores)], names=["key", "score"])
+
+    return run
+
+
+def gram_scores(asked: DataFrame, grams: DataFrame) -> DataFrame:
+    """(key, score) of the distinct grams ``asked`` (key), under the trie of all ``grams`` (key, n)."""
+    short = F.col("key").bitwiseAND(F.lit((1 << (8 * (SHORT + 1))) - 1))
+    few = grams.groupBy(short.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    keys, counts = np.asarray(few["key"]).view(np.uint64), np.asarray(few["n"])
+    shared = asked.sparkSession.sparkContext.broadcast([_summed(keys, counts, order) for order in range(SHORT + 1)])
+    # Equal in the last bytes of their contexts: all grams that a longer context of an asked one can have.
+    end = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * (SHORT + 1))) - 1)).alias("end")
+    rows = grams.select(end, "key", "n").unionByName(asked.distinct().select(end, "key", F.lit(0).cast("long").alias("n")))
+    return rows.repartition("end").sortWithinPartitions("end").mapInArrow(_score_grams(shared), "key long, score double")
+
+
+def _common_grams(grams: DataFrame, limit: int) -> tuple[Lookup, np.ndarray]:
+    """The commonest grams and their log10 probabilities: each was seen, so its own context tells."""
+    context = F.shiftright("key", 8).alias("context")
+    totals = grams.groupBy(context).agg(F.sum("n").alias("total"))
+    top = _most_common(grams, limit).select("key", "n", context).join(totals, "context").select("key", "n", "total").toArrow()
+    table = Lookup(np.asarray(top["key"]).view(np.uint64))
+    return table, (np.log10(np.asarray(top["n"]) - DISCOUNT) - np.log10(np.asarray(top["total"])))[table.order]
 
 
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, table, logs = shared.value
+        grams, chances, table, logs = shared.value
         for batch in batches:
             for first, texts in _blocks(batch.column("text")):
-                bits = model.score(_grams(texts))
-                begin = np.cumsum([0, *(len(t) + 1 for t in texts)])[:-1]
+                keys = _grams(texts)
+                place = grams.find(keys)
+                held = place >= 0
+                bits = np.zeros(len(keys))
+                bits[held] = chances[place[held]]
+                edges = np.cumsum([0, *(len(t) + 1 for t in texts)])
+                others = np.concatenate([[0], np.cumsum(~held)])[edges]
                 tokens, common, known, rare = [], [], [], []
                 for text in texts:
                     words = word_hashes(text)
@@ -207,29 +274,30 @@ def _score(shared):
                 columns = [
                     part.column("row"),
                     part.column("doc_id"),
-                    pa.array(np.add.reduceat(bits, begin)),
+                    pa.array(np.add.reduceat(bits, edges[:-1])),
+                    pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(keys[~held].view(np.int64))),
                     pa.array(tokens, pa.int64()),
                     pa.array(known, pa.int64()),
                     pa.array(common, pa.float64()),
                     pa.array(rare, pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "score", "tokens", "known", "common", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "score", "others", "tokens", "known", "common", "rare"])
 
     return run
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, common_grams: int = COMMON_GRAMS) -> DataFrame:
     """Per document of ``docs``: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
     ``score`` is the byte model's log10 probability of the text and its end,
     ``base_score`` the word model's, where an end counts as one more token.
     ``training`` has a text column too. NULL texts count as empty, in both.
+    ``common_grams`` bounds what tasks hold in memory and changes no score.
     """
     texts = training.select(F.col("text").cast("binary").alias("text"))
     counts = texts.mapInArrow(_count, "kind int, key long, n long")
     counts = stored(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")))
     grams, words = (counts.filter(F.col("kind") == kind).select("key", "n") for kind in (GRAM, WORD))
-    model = fit_byte_model(grams)
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     ends = texts.count()
     total, kinds = total + ends, kinds + (ends > 0)
@@ -238,14 +306,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     top = common.toArrow()
     table = Lookup(np.asarray(top["key"]).view(np.uint64))
     logs = np.log10(np.asarray(top["n"]) + 1.0)[table.order]
-    shared = docs.sparkSession.sparkContext.broadcast((model, table, logs))
+    shared = docs.sparkSession.sparkContext.broadcast((*_common_grams(grams, common_grams), table, logs))
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn("row", F.monotonically_increasing_id())
-    schema = "row long, doc_id long, score double, tokens long, known long, common double, rare array<long>"
+    schema = "row long, doc_id long, score double, others array<long>, tokens long, known long, common double, rare array<long>"
     scored = stored(rows.mapInArrow(_score(shared), schema))
 
+    others = stored(scored.select("row", F.explode("others").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times")))
+    chances = stored(gram_scores(others.select("key"), grams))
+    others = others.join(chances, "key").groupBy("row").agg(F.sum(F.col("score") * F.col("times")).alias("_others"))
     rare = scored.select("row", F.explode("rare").alias("key"))
     rare = rare.join(words, "key").groupBy("row").agg(F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("_logs"))
-    joined = scored.drop("rare").join(rare, "row", "left")
+    joined = scored.drop("rare", "others").join(rare, "row", "left").join(others, "row", "left")
     n_tokens = F.col("tokens") + 1
     end = float(np.log10(ends + 1.0))
     base = F.col("common") + F.coalesce("_logs", F.lit(0.0)) + F.lit(end) - n_tokens * F.lit(float(np.log10(total + kinds + 1.0)))
@@ -255,7 +326,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         (F.col("known") + F.coalesce("_known", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("_others", F.lit(0.0))).alias("score"),
     )
 
 
