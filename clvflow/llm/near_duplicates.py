@@ -59,13 +59,18 @@ BROADCAST_ROWS = 2_000_000
 _SKETCH_SCHEMA = "id long, n_shingles long, set_a long, set_b long, sketch array<long>"
 
 
+def _smallest(s: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` of the sorted shingles, halved: as signed numbers they keep their order."""
+    return (s[:size] >> np.uint64(1)).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text in batch.column(1):
             s = shingles(word_hashes(text.as_py()), SHINGLE_WORDS)
             marks = mix(s ^ np.uint64(0x5BD1E995)).sum(), mix(s + np.uint64(0x27D4EB2F)).sum()
-            rows.append((len(s), *np.array(marks, dtype=np.uint64).view(np.int64), s[:SKETCH].copy().view(np.int64)))  # a slice would keep the whole set in memory
+            rows.append((len(s), *np.array(marks, dtype=np.uint64).view(np.int64), _smallest(s, SKETCH)))
         size, a, b, kept = zip(*rows) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
             [
@@ -99,7 +104,7 @@ def _large_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for text in batch.column(1):
             s = shingles(word_hashes(text.as_py()), SHINGLE_WORDS)
             sizes.append(len(s))
-            kept.append(s[:LARGE_SKETCH].copy().view(np.int64))
+            kept.append(_smallest(s, LARGE_SKETCH))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
