@@ -7,6 +7,10 @@ something. The hidden state is the line's role and whether it opens a turn.
 Viterbi finds the likeliest states of all lines together, and the turns are
 rendered in one canonical form.
 
+Long conversations come in parts, each parsed on its own. Every part first tells how
+likely it leads from each role before it to each role at its end; the likeliest chain
+of these roles then fixes both for all parts, as if the conversation were read in one.
+
 How roles follow each other and what their lines look like is learned from
 conversations whose roles are known.
 """
@@ -17,11 +21,16 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clvflow.llm.tables import stored
+
 ROLES = ("system", "user", "assistant")
+# Roles that can stand before a part: none at the start of a conversation.
+BEFORE = (None, *ROLES)
 # Speaker names that tell the role.
 SPEAKERS = {
     "system": "system", "instructions": "system",
@@ -71,13 +80,14 @@ class RoleModel:
         for before in (None, *ROLES):
             total = sum(follow.get((before, r), 0) + 1 for r in ROLES)
             chance[before] = {r: (follow.get((before, r), 0) + 1) / total for r in ROLES}
-        self.start = [math.log(chance[None][role]) if opens else -math.inf for role, opens in self.states]
         self.step = []
         for before, _ in self.states:
             lines, _, _, count = looks.get(before, (2, 1, 1, 1))
             ends = (count + 1) / (lines + 2)
             row = [ends * chance[before][role] if opens else (1 - ends) * (role == before) for role, opens in self.states]
             self.step.append([math.log(p) if p > 0 else -math.inf for p in row])
+        # A part's first line opens a turn.
+        self.enter = {before: [math.log(chance[before][role]) if opens else -math.inf for role, opens in self.states] for before in BEFORE}
         self.long = {r: (looks.get(r, (2, 1, 1, 1))[1] + 1) / (looks.get(r, (2, 1, 1, 1))[0] + 2) for r in ROLES}
         self.asks = {r: (looks.get(r, (2, 1, 1, 1))[2] + 1) / (looks.get(r, (2, 1, 1, 1))[0] + 2) for r in ROLES}
         self.seen: dict[tuple, list[float]] = {}
@@ -97,26 +107,39 @@ class RoleModel:
             self.seen[key] = out
         return self.seen[key]
 
-    def path(self, features: list[tuple]) -> list[tuple[str, bool]]:
-        """The likeliest states of the lines."""
+    def path(self, features: list[tuple], before: str | None = None, after: str | None = None) -> list[tuple[str, bool]]:
+        """The likeliest states of the lines that follow the role ``before`` and end in ``after``, if given."""
         total, came = None, []
         for f in features:
             here = self.emission(*f)
             if total is None:
-                total = [a + b for a, b in zip(self.start, here)]
+                total = [a + b for a, b in zip(self.enter[before], here)]
                 continue
             back = [max(range(len(total)), key=lambda k, s=s: total[k] + self.step[k][s]) for s in range(len(total))]
             total = [total[k] + self.step[k][s] + here[s] for s, k in enumerate(back)]
             came.append(back)
-        at = max(range(len(total)), key=total.__getitem__)
+        at = max((k for k, (role, _) in enumerate(self.states) if after in (None, role)), key=total.__getitem__)
         out = [at]
         for back in reversed(came):
             at = back[at]
             out.append(at)
         return [self.states[s] for s in reversed(out)]
 
-    def turns(self, transcript: str) -> list[dict[str, str]]:
-        """The transcript's turns; none for a blank one. A known mark is no part of its turn's text."""
+    def gains(self, transcript: str) -> np.ndarray:
+        """Log probability of the likeliest states from each role before the transcript to each at its end."""
+        features = self.lines(transcript)[1]
+        if not features:
+            return np.where(np.eye(len(BEFORE), dtype=bool), 0.0, -np.inf)
+        step = np.array(self.step)
+        total = np.array([self.enter[before] for before in BEFORE]) + self.emission(*features[0])
+        for f in features[1:]:
+            total = (total[:, :, None] + step).max(axis=1) + self.emission(*f)
+        ends = total.reshape(len(BEFORE), len(ROLES), 2).max(axis=2)
+        return np.hstack([np.full((len(BEFORE), 1), -np.inf), ends])
+
+    @staticmethod
+    def lines(transcript: str) -> tuple[list[tuple], list[tuple]]:
+        """The lines that aren't blank, each as a whole, without its mark and with the blank ones after it, and their features."""
         lines, features, blank = [], [], False
         for line in transcript.split("\n"):
             if not line.strip():
@@ -131,8 +154,13 @@ class RoleModel:
             features.append((kind, blank and bool(lines), len(rest) >= LONG_LINE, rest.rstrip().endswith("?")))
             lines.append((line, rest, []))
             blank = False
+        return lines, features
+
+    def turns(self, transcript: str, before: str | None = None, after: str | None = None) -> list[dict[str, str]]:
+        """The transcript's turns; none for a blank one. A known mark is no part of its turn's text."""
+        lines, features = self.lines(transcript)
         out = []
-        for (line, rest, blanks), (role, opens) in zip(lines, self.path(features) if lines else []):
+        for (line, rest, blanks), (role, opens) in zip(lines, self.path(features, before, after) if lines else []):
             if opens or not out:
                 out.append([role, [rest, *blanks]])
             else:
@@ -140,20 +168,75 @@ class RoleModel:
         return [{"role": role, "text": "\n".join(text).strip()} for role, text in out]
 
 
+def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The roles before and at the end of each part, from rows sorted by conversation and part."""
+
+    def chain() -> pa.RecordBatch:
+        at, ends = int(total.argmax()), []
+        for back in reversed(came):
+            ends.append((int(back[at]), at))
+            at = int(back[at])
+        before, after = zip(*reversed(ends))
+        columns = [pa.array([conversation] * len(parts), pa.int64()), pa.array(parts, pa.int64())]
+        columns += [pa.array([BEFORE[k] for k in roles], pa.string()) for roles in (before, after)]
+        return pa.RecordBatch.from_arrays(columns, names=["conv_id", "part", "before", "after"])
+
+    conversation, parts, came, total = None, [], [], None
+    for batch in batches:
+        for conv_id, part, gains in zip(*(c.to_pylist() for c in batch.columns)):
+            if parts and conv_id != conversation:
+                yield chain()
+                parts, came, total = [], [], None
+            if total is None:
+                conversation, total = conv_id, np.where(np.arange(len(BEFORE)) == 0, 0.0, -np.inf)
+            ways = total[:, None] + np.array(gains).reshape(len(BEFORE), -1)
+            parts.append(part)
+            came.append(ways.argmax(axis=0).astype(np.int8))
+            total = ways.max(axis=0)
+    if parts:
+        yield chain()
+
+
+def _part_roles(transcripts: DataFrame, counts: dict) -> DataFrame:
+    """(conv_id, part, before, after) for the parts of conversations that have several."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = RoleModel(counts)
+        for batch in batches:
+            gains = [model.gains(t.as_py() or "").ravel() for t in batch.column("transcript")]
+            columns = [batch.column("conv_id"), batch.column("part"), pa.array(gains, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["conv_id", "part", "gains"])
+
+    rows = transcripts.select("conv_id", "part", "transcript")
+    several = rows.filter("part > 0").select(F.col("conv_id").alias("_id")).distinct()
+    rows = rows.join(several, F.col("conv_id").eqNullSafe(F.col("_id")), "left_semi")
+    gains = rows.mapInArrow(run, "conv_id long, part long, gains array<double>")
+    sorted_parts = gains.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return stored(sorted_parts.mapInArrow(_chained, "conv_id long, part long, before string, after string"))
+
+
 def parse_transcripts(transcripts: DataFrame, counts: dict, template: str = TEMPLATE) -> DataFrame:
     """``transcripts`` rows (conv_id, part, transcript) with ``turns``, each with role and text, and ``rendered``.
 
-    NULL and blank transcripts have no turns and render as an empty text.
+    NULL and blank transcripts have no turns and render as an empty text. ``part``
+    counts the parts of a conversation from 0 on; they are cut between turns.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = RoleModel(counts)
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for batch in batches:
-            turns = [model.turns(t.as_py() or "") for t in batch.column("transcript")]
+            texts, before, after = (batch.column(name).to_pylist() for name in ("transcript", "before", "after"))
+            turns = [model.turns(t or "", b, a) for t, b, a in zip(texts, before, after)]
             rendered = ["".join(template.format(**t) for t in rows) for rows in turns]
             columns = [batch.column("conv_id"), batch.column("part"), pa.array(turns, kind), pa.array(rendered, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["conv_id", "part", "turns", "rendered"])
 
     schema = "conv_id long, part long, turns array<struct<role:string,text:string>>, rendered string"
-    return transcripts.select("conv_id", "part", "transcript").mapInArrow(run, schema)
+    rows = transcripts.select("conv_id", "part", "transcript")
+    if rows.filter("part > 0").isEmpty():
+        rows = rows.withColumns({"before": F.lit(None).cast("string"), "after": F.lit(None).cast("string")})
+    else:
+        roles = _part_roles(transcripts, counts).toDF("_id", "_part", "before", "after")
+        rows = rows.join(roles, F.col("conv_id").eqNullSafe(F.col("_id")) & (F.col("part") == F.col("_part")), "left").drop("_id", "_part")
+    return rows.mapInArrow(run, schema)
