@@ -115,10 +115,12 @@ class LanguageModel:
     def labels(self, scores: np.ndarray, penalty: float) -> np.ndarray:
         """The best language per word when every change costs ``penalty``."""
         best = int(scores.sum(axis=0).argmax())
-        # An excursion to another language pays only if some run of words gains more than one change costs.
+        # Beside words in the best language, every run of others costs a change of its own. Without
+        # any, the first run and the last share one: both together must gain more than it costs.
         gain = np.cumsum(scores - scores[:, best : best + 1], axis=0)
-        lowest = np.minimum.accumulate(np.vstack([np.zeros(gain.shape[1]), gain[:-1]]), axis=0)
-        if (gain - lowest).max() <= penalty:
+        before = np.vstack([np.zeros(gain.shape[1]), gain[:-1]])
+        run = (gain - np.minimum.accumulate(before, axis=0)).max()
+        if max(run, gain.max() + (gain[-1] - before).max()) <= penalty:
             return np.full(len(scores), best)
         return self._viterbi(scores, penalty)
 
