@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TRIGRAM_BITS = 16
 # Labelled documents per language that a model learns from; all of them where there are fewer.
@@ -151,8 +152,8 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", sample: int = SAMPLE
     return LanguageModel(counts.groupBy("lang", "kind", "slot").agg(F.sum("n").alias("n")).collect())
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """Per document: doc_id, lang_pred, score (the part of the words' letters in that language)
+def predict_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Per document: its columns ``keep``, lang_pred, score (the part of the words' letters in that language)
     and spans, each with its language and the number of its words.
 
     lang_pred is UNKNOWN, with score 0 and no spans, for NULL texts and texts without letters.
@@ -180,11 +181,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel, penalty: float = SW
                     rows.append((names[main], float(letters[main] / letters.sum()), spans))
             lang, score, spans = zip(*rows) if rows else ((), (), ())
             kind = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
-            columns = [batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, kind)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "spans"])
+            columns = [*map(batch.column, keep), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, kind)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "lang_pred", "score", "spans"])
 
-    schema = "doc_id long, lang_pred string, score double, spans array<struct<lang:string,words:long>>"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    found = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,words:long>>")
+    schema = StructType([*docs.select(*keep).schema, *found])
+    return docs.select(*dict.fromkeys((*keep, "text"))).mapInArrow(run, schema)
 
 
 def _has_letter(text: str) -> bool:

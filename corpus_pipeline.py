@@ -21,13 +21,20 @@ from clvflow.sources.tables import shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a recognizable language and fill in missing languages."""
+    """Drop texts without a recognizable language and fill in missing languages and ids.
+
+    Later stages tell documents apart by doc_id. New ids lie below zero and all given ones.
+    """
     model = fit_languages(docs)
     if not model.languages:
         return docs
-    found = predict_languages(docs, model).filter("doc_id is not null").select("doc_id", "lang_pred")
-    rows = docs.join(found, "doc_id").filter(F.col("lang_pred") != UNKNOWN)
-    return rows.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    least = docs.agg(F.least(F.min("doc_id"), F.lit(0))).first()[0]
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(least - 1) - F.monotonically_increasing_id()))
+    # In a struct, the documents' own columns can have any name.
+    packed = named.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
+    rows = predict_languages(packed, model, keep=("doc", "text")).filter(F.col("lang_pred") != UNKNOWN)
+    filled = F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")).alias("doc")
+    return rows.select(filled, "text").select("doc.*", "text").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
