@@ -24,12 +24,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without a recognizable language and fill in missing languages and ids.
 
     Later stages tell documents apart by doc_id. New ids lie below zero and all given ones.
+    Where no document has a language to learn from, every text with a letter stays.
     """
-    model = fit_languages(docs)
-    if not model.languages:
-        return docs
     least = docs.agg(F.least(F.min("doc_id"), F.lit(0))).first()[0]
     named = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(least - 1) - F.monotonically_increasing_id()))
+    model = fit_languages(docs)
+    if not model.languages:
+        return named.filter(F.col("text").rlike(r"\p{L}"))
     # In a struct, the documents' own columns can have any name.
     packed = named.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
     rows = predict_languages(packed, model, keep=("doc", "text")).filter(F.col("lang_pred") != UNKNOWN)
