@@ -38,7 +38,7 @@ BLOCK_BYTES = 1 << 19
 RUN = 4096
 # Text of one suffix array, and different runs of a seed that one shard takes.
 SHARD_BYTES = 1 << 20
-SHARD_RUNS = 4000
+SHARD_RUNS = 1500
 
 
 def _windows(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -216,7 +216,7 @@ def _shared_runs(texts: DataFrame) -> DataFrame:
     )
     needed = unclear.groupBy("row").agg(F.collect_list("run").alias("runs"))
     schema = "shard long, parts long, seed long, digest long, copied boolean, text binary"
-    cut = texts.join(broadcast_if_small(stored(needed)), "row").select("text", "runs").mapInArrow(_cut, schema)
+    cut = texts.join(stored(needed), "row").select("text", "runs").mapInArrow(_cut, schema)
     shards = cut.withColumn("bytes", F.octet_length("text")).repartition("shard").sortWithinPartitions("shard")
     compared = stored(shards.mapInArrow(_compare, "seed long, digest long, spans array<int>, marks array<long>, places array<int>"))
 
@@ -269,7 +269,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = stored(rows.withColumn("row", F.monotonically_increasing_id()))
     runs = _shared_runs(texts.select("row", "text"))
     spans = runs.groupBy("row").agg(F.collect_list(F.struct("at", "size", "spans")).alias("runs"))
-    joined = texts.join(broadcast_if_small(stored(spans)), "row", "left").select("doc_id", "text", "runs")
+    joined = texts.join(stored(spans), "row", "left").select("doc_id", "text", "runs")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return joined.mapInArrow(_remove, f"doc_id {kind}, removed array<struct<start:long,end:long>>, rest binary")
 
