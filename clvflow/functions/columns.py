@@ -6,9 +6,11 @@ whole-stage code generation on the executors; nothing here runs Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import TimestampNTZType
 
 # ISO calendar date, optionally followed by one space or 'T' and a time of day
 # with an optional fraction of a second. Only ASCII digits count.
@@ -40,22 +42,24 @@ def try_parse_iso_timestamp(c: str | Column) -> Column:
     return F.when(c.rlike(ISO_DATE_TIME), c.try_cast(TimestampNTZType()))
 
 
-def parse_iso_timestamp(c: str | Column, what: str, source_type: DataType | None = None) -> Column:
-    """Strict ISO parse: NULL and '' give NULL, other unparseable text fails the job.
+# Parts of a stated date layout, as patterns.
+LAYOUT_PARTS = {"yyyy": "([0-9]{4})", "MM": "([0-9]{2})", "dd": "([0-9]{2})"}
+
 
-    The failure is raised by the executor that meets the text (``raise_error``),
-    so a corrupt date can never turn into a NULL that would win deduplication.
-    Columns already holding dates or timestamps are only cast.
+def try_parse_timestamp(c: str | Column, layout: str | None = None) -> Column:
+    """Timestamp without zone for date text in ``layout``, such as dd/MM/yyyy, or ISO without one; NULL for anything else.
+
+    A layout names yyyy, MM and dd once each. A space and a time of day may follow the day.
     """
-    c = col_of(c)
-    if isinstance(source_type, (DateType, TimestampType, TimestampNTZType)):
-        return c.cast(TimestampNTZType())
-    parsed = try_parse_iso_timestamp(c)
-    return (
-        F.when(c.isNull() | (c == F.lit("")), F.lit(None).cast(TimestampNTZType()))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), c, F.lit("'"))).cast(TimestampNTZType()))
-    )
+    if layout is None:
+        return try_parse_iso_timestamp(c)
+    order = re.findall("yyyy|MM|dd", layout)
+    if sorted(order) != sorted(LAYOUT_PARTS):
+        raise ValueError(f"a date layout names yyyy, MM and dd once each, not {layout!r}")
+    pattern = "".join(LAYOUT_PARTS.get(part, re.escape(part)) for part in re.split("(yyyy|MM|dd)", layout))
+    year, month, day = (f"${order.index(part) + 1}" for part in ("yyyy", "MM", "dd"))
+    in_layout = F.when(col_of(c).rlike(rf"\A{pattern}( |\z)"), F.regexp_replace(c, rf"\A{pattern}", f"{year}-{month}-{day}"))
+    return try_parse_iso_timestamp(in_layout)
 
 
 def strict_timestamp(raw: str | Column, parsed: str | Column, what: str) -> Column:
@@ -75,6 +79,12 @@ def is_bad_date_text(c: str | Column) -> Column:
     return c.isNotNull() & (c != F.lit("")) & try_parse_iso_timestamp(c).isNull()
 
 
+def bare_code(c: str | Column) -> Column:
+    """Upper case without outer Unicode whitespace, to compare codes however they were typed."""
+    space = UNICODE_BLANK.removeprefix(r"\A").removesuffix(r"*\z")
+    return F.upper(F.regexp_replace(col_of(c), rf"\A{space}+|{space}+\z", ""))
+
+
 def digits_only(c: str | Column) -> Column:
     """Keep the Unicode decimal digits of any script, in order; NULL stays NULL."""
     return F.regexp_replace(col_of(c), NON_DIGIT, "")
@@ -92,16 +102,6 @@ def is_sql_blank(c: str | Column) -> Column:
     return c.isNull() | (F.trim(c) == F.lit(""))
 
 
-def nan_to_null(c: str | Column) -> Column:
-    """NaN becomes NULL, so that it counts as missing."""
-    return F.nanvl(col_of(c), F.lit(None).cast("double"))
-
-
-def is_missing_number(c: str | Column) -> Column:
-    c = col_of(c)
-    return c.isNull() | F.isnan(c)
-
-
 def year_month(c: str | Column) -> Column:
     """'YYYY-MM' label of a timestamp; NULL stays NULL."""
     return F.date_format(col_of(c), "yyyy-MM")

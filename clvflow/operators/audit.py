@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvflow.functions.columns import count_where
+from clvflow.operators.cleaning import is_valid_amount, parse_dates, parse_rate_dates
+from clvflow.operators.currency import broadcast_if_small
 
 
 def _rows(df: DataFrame, alias: str) -> DataFrame:
@@ -60,36 +62,49 @@ def audit_rows(customers_audit: DataFrame, orders_audit: DataFrame) -> DataFrame
     return melt(customers_audit, "dim_customers").unionByName(melt(orders_audit, "fct_orders"))
 
 
-def stage_row_counts(
-    raw_customers: DataFrame,
-    raw_orders: DataFrame,
-    rates: DataFrame,
-    dim: DataFrame,
-    kept_orders: DataFrame,
-    fct: DataFrame,
-) -> DataFrame:
-    """Rows in and out of each stage of the batch run, one row per stage."""
-    counts = _one_row(
-        _rows(raw_customers, "customers"),
-        _rows(raw_orders, "orders"),
-        _rows(rates, "rates"),
-        _rows(dim, "dim"),
-        _rows(kept_orders, "kept"),
-        _rows(fct, "fct"),
-    )
-    stages = [
-        ("extract_customers", "customers", "customers"),
-        ("extract_orders", "orders", "orders"),
-        ("extract_exchange_rates", "rates", "rates"),
-        ("deduplicate_customers", "customers", "dim"),
-        ("filter_invalid_orders", "orders", "kept"),
-        ("load_dim_customers", "dim", "dim"),
-        ("load_fct_orders", "kept", "fct"),
+# Stage of the batch run, and which counts go in and out.
+STAGES = [
+    ("extract_customers", "customers", "customers"),
+    ("extract_orders", "orders", "orders"),
+    ("extract_exchange_rates", "rates", "rates"),
+    ("deduplicate_customers", "customers", "dim"),
+    ("filter_invalid_orders", "orders", "kept"),
+    ("load_dim_customers", "dim", "dim"),
+    ("load_fct_orders", "kept", "fct"),
+]
+
+
+def extract_counts(raw_customers: DataFrame, raw_orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """One row: customers, orders, rates and kept (orders with a positive amount), from one column per source at most."""
+    orders = raw_orders.agg(F.count(F.lit(1)).alias("orders"), count_where(is_valid_amount("total_amount")).alias("kept"))
+    return _one_row(_rows(raw_customers, "customers"), orders, _rows(rates, "rates"))
+
+
+def stage_entries(counts: DataFrame) -> DataFrame:
+    """(stage, rows_in, rows_out) per stage, from one row with customers, orders, rates, kept, dim and fct."""
+    entries = [
+        F.struct(F.lit(s).alias("stage"), F.col(i).cast("bigint").alias("rows_in"), F.col(o).cast("bigint").alias("rows_out"))
+        for s, i, o in STAGES
     ]
-    entries = F.array(
-        *[
-            F.struct(F.lit(s).alias("stage"), F.col(i).cast("bigint").alias("rows_in"), F.col(o).cast("bigint").alias("rows_out"))
-            for s, i, o in stages
-        ]
+    return counts.select(F.inline(F.array(*entries)))
+
+
+def stage_row_counts(raw_customers: DataFrame, raw_orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Rows in and out of each stage of the batch run, without building its tables.
+
+    The dimension has one row per customer id. An order has one fact row, or as many as
+    there are rates for its currency and date. So each source is read once, for few columns.
+    """
+    # struct() keeps a NULL id as a value, which count_distinct would skip
+    customers = raw_customers.agg(F.count(F.lit(1)).alias("customers"), F.count_distinct(F.struct("customer_id")).alias("dim"))
+    valid = is_valid_amount("total_amount")
+    date = F.when(valid, F.col("order_date")).alias("order_date")
+    slim = parse_dates(raw_orders.select("currency", date, valid.alias("_valid")), "order_date")
+    quoted = parse_rate_dates(rates).groupBy(F.col("currency").alias("_currency"), "date").agg(F.count(F.lit(1)).alias("_rates"))
+    same = (F.col("currency") == F.col("_currency")) & F.col("order_date").eqNullSafe(F.col("date"))
+    orders = slim.join(broadcast_if_small(quoted), same, "left").agg(
+        F.count(F.lit(1)).alias("orders"),
+        count_where(F.col("_valid")).alias("kept"),
+        F.coalesce(F.sum(F.when(F.col("_valid"), F.coalesce("_rates", F.lit(1)))), F.lit(0)).alias("fct"),
     )
-    return counts.select(F.inline(entries))
+    return stage_entries(_one_row(customers, orders, _rows(rates, "rates")))

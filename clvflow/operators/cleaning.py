@@ -18,7 +18,7 @@ from clvflow.functions.columns import (
     digits_only,
     is_unicode_blank,
     strict_timestamp,
-    try_parse_iso_timestamp,
+    try_parse_timestamp,
 )
 
 
@@ -31,11 +31,15 @@ WHERE total_amount IS NULL OR isnan(total_amount) OR total_amount <= 0
 """
 
 
-def valid_orders(orders: DataFrame, amount: str = "total_amount") -> DataFrame:
-    """Keep rows whose amount is strictly positive. NULL and NaN are dropped
-    (Spark orders NaN above every number, so ``> 0`` alone would keep it)."""
+def is_valid_amount(amount: str) -> Column:
+    """Strictly positive; Spark orders NaN above every number, so ``> 0`` alone would let it pass."""
     a = F.col(amount)
-    return orders.filter((a > 0) & ~F.isnan(a))
+    return (a > 0) & ~F.isnan(a)
+
+
+def valid_orders(orders: DataFrame, amount: str = "total_amount") -> DataFrame:
+    """Keep rows whose amount is strictly positive. NULL and NaN are dropped."""
+    return orders.filter(is_valid_amount(amount))
 
 
 def rejected_orders(orders: DataFrame, amount: str = "total_amount") -> DataFrame:
@@ -50,7 +54,7 @@ def rejected_orders(orders: DataFrame, amount: str = "total_amount") -> DataFram
 def parse_dates(df: DataFrame, column: str, layout: str | None = None) -> DataFrame:
     """Replace a date text column by a timestamp without zone; bad text fails.
 
-    Text is ISO, or a day in the given ``layout``, such as dd/MM/yyyy.
+    Text is ISO, or has the given ``layout``, such as dd/MM/yyyy; a time of day may follow.
 
     The lenient parse is a projection of its own, so the pattern match and the
     cast run once per row (Catalyst keeps a non-trivial expression that is used
@@ -60,25 +64,24 @@ def parse_dates(df: DataFrame, column: str, layout: str | None = None) -> DataFr
     if isinstance(source_type, (DateType, TimestampType, TimestampNTZType)):
         return df.withColumn(column, F.col(column).cast(TimestampNTZType()))
     parsed = f"_{column}_parsed"
-    lenient = F.try_to_date(column, layout).cast(TimestampNTZType()) if layout else try_parse_iso_timestamp(column)
     return (
-        df.withColumn(parsed, lenient)
+        df.withColumn(parsed, try_parse_timestamp(column, layout))
         .withColumn(column, strict_timestamp(column, parsed, column))
         .drop(parsed)
     )
 
 
-def parse_signup_dates(customers: DataFrame, column: str = "signup_date") -> DataFrame:
-    return parse_dates(customers, column)
+def parse_signup_dates(customers: DataFrame, column: str = "signup_date", layout: str | None = None) -> DataFrame:
+    return parse_dates(customers, column, layout)
 
 
-def parse_order_dates(orders: DataFrame, column: str = "order_date") -> DataFrame:
+def parse_order_dates(orders: DataFrame, column: str = "order_date", layout: str | None = None) -> DataFrame:
     """Parse the order dates of the orders kept by :func:`valid_orders`."""
-    return parse_dates(valid_orders(orders), column)
+    return parse_dates(valid_orders(orders), column, layout)
 
 
-def parse_rate_dates(rates: DataFrame, column: str = "date") -> DataFrame:
-    return parse_dates(rates, column)
+def parse_rate_dates(rates: DataFrame, column: str = "date", layout: str | None = None) -> DataFrame:
+    return parse_dates(rates, column, layout)
 
 
 def normalize_phones(customers: DataFrame, column: str = "phone") -> DataFrame:
@@ -102,14 +105,16 @@ def version_rank(signup: str | Column = "signup_date", tiebreak: tuple[str, ...]
     return F.struct(s.isNull().alias("undated"), s.alias("signup"), *[F.col(c) for c in tiebreak])
 
 
-def latest_customers(customers: DataFrame, key: str = "customer_id", signup: str = "signup_date") -> DataFrame:
+def latest_customers(
+    customers: DataFrame, key: str = "customer_id", signup: str = "signup_date", layout: str | None = None
+) -> DataFrame:
     """One whole row per key (all NULL keys form one row): the highest-ranked version.
 
     Expressed as a max-of-struct aggregation, so each map task reduces its rows
     to one per key before the shuffle: a key holding a third of all rows costs
     one row per task on the wire, not a third of the table in one task.
     """
-    parsed = parse_signup_dates(customers, signup)
+    parsed = parse_signup_dates(customers, signup, layout)
     others = [c for c in parsed.columns if c != key]
     tiebreak = tuple(c for c in ("full_name", "email", "phone") if c in others)
     rest = [c for c in others if c not in tiebreak and c != signup]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvflow.operators.cleaning import default_emails, latest_customers, normalize_phones
-from clvflow.plans.marts import DIM_COLUMNS, FACT_COLUMNS, fct_orders
+from clvflow.plans.marts import DIM_COLUMNS, FACT_COLUMNS, FCT_ORDERS_SQL, fct_orders
 from clvflow.sources.tables import Sources, new_run_id, output_dir, path_exists, remove_own_dir, swap_in
 
 PROGRESS = "progress"
@@ -154,6 +154,10 @@ def upsert_dim_customers(
     return snapshot.select(*DIM_COLUMNS).transform(normalize_phones).transform(default_emails)
 
 
+# Reference SQL (DuckDB) of the fact stored by day.
+FCT_ORDERS_BY_DAY_SQL = f"SELECT *, CAST(order_date AS DATE) AS order_day FROM ({FCT_ORDERS_SQL}) AS fct"
+
+
 # ---------------------------------------------------------------------------
 # Backfill of an order-date range
 # ---------------------------------------------------------------------------
@@ -186,8 +190,11 @@ def publish_fct_by_day(spark: SparkSession, fct: DataFrame, target: str) -> Data
     return read_fct_by_day(spark, target)
 
 
-def read_fct_by_day(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*FACT_COLUMNS)
+def read_fct_by_day(spark: SparkSession, target: str, keep_day: bool = False) -> DataFrame:
+    """The stored fact; with ``keep_day`` also the day that each row is stored under, which prunes folders."""
+    rows = spark.read.parquet(target)
+    # Without any dated row, the folders' names tell no type.
+    return rows.select(*FACT_COLUMNS, *[F.col(DAY).cast("date").alias(DAY)] * keep_day)
 
 
 def backfill_fct_orders(
@@ -272,3 +279,14 @@ def run_backfill_fct_orders(
     if not path_exists(spark, target):
         publish_fct_by_day(spark, fct_orders(src.orders(), src.rates()), target)
     return backfill_fct_orders(spark, target, src.orders(), src.rates(), start_day, end_day, staging)
+
+
+def run_fct_orders_by_day(
+    spark: SparkSession, source_dir: str, start_day: dt.date = dt.date(2023, 11, 1), end_day: dt.date = dt.date(2023, 12, 31)
+) -> DataFrame:
+    """Store the fact by order day, rebuild a range of days in place, and read it all back."""
+    src = Sources(spark, source_dir)
+    target = output_dir(spark, "by_day", new_run_id(), "fct_orders")
+    publish_fct_by_day(spark, fct_orders(src.orders(), src.rates()), target)
+    backfill_fct_orders(spark, target, src.orders(), src.rates(), start_day, end_day, output_dir(spark, "staging"))
+    return read_fct_by_day(spark, target, keep_day=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clvflow.operators.audit import audit_customers, audit_orders, audit_rows, stage_row_counts
-from clvflow.operators.cleaning import rejected_orders, valid_orders
+from clvflow.operators.cleaning import rejected_orders
 from clvflow.plans.marts import DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL, VALID_ORDERS_SQL, dim_customers, fct_orders
 from clvflow.sources.tables import Sources, output_dir, publish_tables, read_table
 
@@ -123,10 +123,7 @@ def run_audit_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    customers, orders, rates = src.customers(), src.orders(), src.rates()
-    return stage_row_counts(
-        customers, orders, rates, dim_customers(customers), valid_orders(orders), fct_orders(orders, rates)
-    )
+    return stage_row_counts(src.customers(), src.orders(), src.rates())
 
 
 def run_rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:

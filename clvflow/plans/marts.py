@@ -25,6 +25,7 @@ from clvflow.operators.currency import orders_in_usd
 from clvflow.operators.linking import linked_customer_groups
 from clvflow.operators.versions import current_orders, customer_versions, superseded_customers
 from clvflow.sources.tables import Sources
+from clvflow.sources.text_files import TextSources
 
 DIM_COLUMNS = ["customer_id", "full_name", "email", "phone", "signup_date"]
 
@@ -129,20 +130,26 @@ QUALIFY row_number() OVER (
 FACT_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "currency", "status", "usd_amount"]
 
 
-def dim_customers(raw_customers: DataFrame) -> DataFrame:
-    """Latest version per customer id, digits-only phone, default for blank emails."""
+def dim_customers(raw_customers: DataFrame, date_layout: str | None = None) -> DataFrame:
+    """Latest version per customer id, digits-only phone, default for blank emails.
+
+    Dates are ISO text unless ``date_layout`` states another layout, such as dd/MM/yyyy.
+    """
     return (
         raw_customers.select(*DIM_COLUMNS)
-        .transform(latest_customers)
+        .transform(latest_customers, layout=date_layout)
         .transform(normalize_phones)
         .transform(default_emails)
     )
 
 
-def fct_orders(raw_orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Positive orders, dates parsed after the filter, converted to US dollars."""
-    orders = parse_order_dates(raw_orders.select(*FACT_COLUMNS[:-1]))
-    return orders_in_usd(orders, parse_rate_dates(rates)).select(*FACT_COLUMNS)
+def fct_orders(raw_orders: DataFrame, rates: DataFrame, date_layout: str | None = None) -> DataFrame:
+    """Positive orders, dates parsed after the filter, converted to US dollars.
+
+    Both sources' dates are ISO text unless ``date_layout`` states another layout.
+    """
+    orders = parse_order_dates(raw_orders.select(*FACT_COLUMNS[:-1]), layout=date_layout)
+    return orders_in_usd(orders, parse_rate_dates(rates, layout=date_layout)).select(*FACT_COLUMNS)
 
 
 def customer_totals(fct: DataFrame) -> DataFrame:
@@ -244,3 +251,13 @@ def build_superseded_customers(spark: SparkSession, source_dir: str) -> DataFram
 
 def build_linked_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return linked_customer_groups(build_dim(spark, source_dir))
+
+
+def clv_report_from_text(spark: SparkSession, folder: str, delimiter: str, date_layout: str) -> DataFrame:
+    """The lifetime value report from delimited text exports whose dates have the stated layout.
+
+    A missing column fails before any row is read. So does, while reading, a date in another
+    layout, ISO included; orders without a positive amount are dropped before their date is read.
+    """
+    src = TextSources(spark, folder, delimiter=delimiter)
+    return clv_report(dim_customers(src.customers(), date_layout), fct_orders(src.orders(), src.rates(), date_layout))

@@ -72,10 +72,10 @@ per AS (SELECT customer_id, count(*) AS orders, min(day) AS first_day, max(day)
 as_of AS (SELECT max(day) AS as_of_day FROM days),
 pooled AS (SELECT sum(last_day - first_day)::DOUBLE / sum(orders - 1) AS gap FROM per WHERE orders > 1)
 SELECT customer_id, orders, first_day AS first_order_day, last_day AS last_order_day,
-       CASE WHEN orders > 1 THEN (last_day - first_day)::DOUBLE / (orders - 1) END AS mean_gap_days,
+       CASE WHEN last_day > first_day THEN (last_day - first_day)::DOUBLE / (orders - 1) END AS mean_gap_days,
        as_of_day - last_day AS days_since_last,
        coalesce(as_of_day - last_day > {CHURN_MULTIPLE} * coalesce(
-           CASE WHEN orders > 1 THEN (last_day - first_day)::DOUBLE / (orders - 1) END, pooled.gap), false) AS at_risk
+           CASE WHEN last_day > first_day THEN (last_day - first_day)::DOUBLE / (orders - 1) END, pooled.gap), false) AS at_risk
 FROM per, as_of, pooled
 """
 
@@ -201,8 +201,8 @@ def customer_churn_flags(fct: DataFrame, multiple: float = CHURN_MULTIPLE) -> Da
     """Per customer id with a dated order: how long since the last order, against
     the customer's usual gap between orders, for retention campaigns.
 
-    The usual gap is (last day - first day) / (orders - 1); a customer with one
-    order is held to the pooled gap of all repeat customers. A customer is at
+    The usual gap is (last day - first day) / (orders - 1); a customer whose orders
+    all fall on one day is held to the pooled gap of all repeat customers. A customer is at
     risk when the days since the last order, counted to the fact's last order
     day, exceed ``multiple`` usual gaps. One partial aggregate per customer and
     two one-row aggregates attached by broadcast; no per-order window.
@@ -224,7 +224,7 @@ def customer_churn_flags(fct: DataFrame, multiple: float = CHURN_MULTIPLE) -> Da
         F.max("last_order_day").alias("_as_of"),
         (F.sum(F.when(repeat, span)).cast("double") / F.sum(F.when(repeat, F.col("orders") - 1))).alias("_pooled_gap"),
     )
-    own_gap = F.when(repeat, span.cast("double") / (F.col("orders") - 1))
+    own_gap = F.when(span > 0, span.cast("double") / (F.col("orders") - 1))
     since = F.datediff("_as_of", "last_order_day")
     return (
         per.crossJoin(F.broadcast(stats))

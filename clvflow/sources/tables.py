@@ -8,13 +8,14 @@ where a check asks for the whole row.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 RAW_CUSTOMERS = StructType(
     [
@@ -45,6 +46,23 @@ EXCHANGE_RATES = StructType(
     ]
 )
 
+RATE_QUOTES = StructType(
+    [
+        *EXCHANGE_RATES.fields,
+        StructField("source", StringType(), True),
+        StructField("quoted_at", TimestampNTZType(), True),
+    ]
+)
+
+CUSTOMER_EVENTS = StructType(
+    [
+        StructField("event_type", StringType(), True),
+        StructField("customer_id", LongType(), True),
+        StructField("merged_into", LongType(), True),
+        StructField("event_at", TimestampNTZType(), True),
+    ]
+)
+
 # Reference SQL (DuckDB) of the scans: every row as delivered, declared columns only.
 SCAN_CUSTOMERS_SQL = "SELECT customer_id, full_name, email, phone, signup_date FROM raw_customers"
 SCAN_ORDERS_SQL = "SELECT order_id, customer_id, order_date, total_amount, currency, status FROM raw_orders"
@@ -111,6 +129,27 @@ class Sources:
     def rates(self) -> DataFrame:
         return conform(self.stored("exchange_rates"), EXCHANGE_RATES, "exchange_rates")
 
+    def quotes(self) -> DataFrame:
+        """Every published rate with its source and time, corrections included."""
+        return conform(self.stored("rate_quotes"), RATE_QUOTES, "rate_quotes")
+
+    def customer_events(self) -> DataFrame:
+        """Recorded account merges and deletion requests."""
+        return conform(self.stored("customer_events"), CUSTOMER_EVENTS, "customer_events")
+
+
+@dataclass(frozen=True)
+class ArrivedSources(Sources):
+    """The sources as they were at a past moment: rows that had arrived ``before`` it, where a source tells."""
+
+    before: dt.datetime | None = None
+
+    def stored(self, name: str) -> DataFrame:
+        rows = super().stored(name)
+        if self.before is None or "ingested_at" not in rows.columns:
+            return rows
+        return rows.filter(F.col("ingested_at") < F.lit(self.before))
+
 
 def scan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw customer row under the declared five-column schema."""
@@ -225,6 +264,20 @@ def swap_in(spark: SparkSession, new: str, target: str, run_id: str) -> None:
         raise OSError(f"could not publish {target}; the new rows are in {new}")
 
 
+def add_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` as the new folder ``folder``, whole or not at all; False when the folder is there already."""
+    spark = df.sparkSession
+    fs, place = _hadoop_path(spark, folder)
+    if fs.exists(place):
+        return False
+    parent, _, last = folder.rpartition("/")
+    incoming = f"{parent}/_incoming-{new_run_id()}-{last}"
+    df.write.parquet(incoming)
+    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(incoming), place):
+        raise OSError(f"could not add {folder}; the new rows are in {incoming}")
+    return True
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], targets: dict[str, str], staging_root: str) -> None:
     """Write every table once, then put the new ones in place; nothing is replaced unless all were written.
 

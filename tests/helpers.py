@@ -8,11 +8,11 @@ from decimal import Decimal
 
 import duckdb
 
-SOURCES = ("raw_customers", "raw_orders", "exchange_rates")
+SOURCES = ("raw_customers", "raw_orders", "exchange_rates", "rate_quotes", "customer_events")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with the three raw sources of ``source_dir`` as views."""
+    """DuckDB connection with the raw sources of ``source_dir`` as views."""
     con = duckdb.connect()
     for name in SOURCES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from clvflow.operators.audit import audit_orders
 from clvflow.operators.linking import linked_customer_groups
@@ -45,6 +46,11 @@ def test_an_order_delivered_twice_makes_no_gap(spark):
     assert got == {1: (1, None, False), 2: (2, 10.0, False)}
 
 
+def test_orders_on_one_day_say_nothing_about_a_usual_gap(spark):
+    flags = reports.customer_churn_flags(fact(spark, (1, 1, 18, 5), (2, 1, 18, 5), (3, 2, 0, 5), (4, 2, 20, 5)))
+    assert {r.customer_id: (r.mean_gap_days, r.at_risk) for r in flags.collect()} == {1: (None, False), 2: (20.0, False)}
+
+
 def test_lifetime_value_report(spark):
     dim = spark.createDataFrame(
         [(1, "a", dt.datetime(2024, 1, 5)), (2, "b", dt.datetime(2024, 2, 5)), (3, "c", None)],
@@ -69,16 +75,12 @@ def test_a_long_chain_of_customers_is_one_group(spark):
     assert len(got) == 300 and {(r.group_id, r.group_size) for r in got} == {(1, 300)}
 
 
-def test_failed_publishing_keeps_the_earlier_table(spark, scratch, monkeypatch):
+def test_failed_publishing_keeps_the_earlier_table(spark, scratch):
     target = f"{scratch}/out/t"
     tables.publish_tables(spark, {"t": spark.range(3)}, {"t": target}, f"{scratch}/staging")
-
-    def fail(*args):
-        raise OSError("made up for the test")
-
-    monkeypatch.setattr(tables, "_swap_in", fail)
-    with pytest.raises(OSError):
-        tables.publish_tables(spark, {"t": spark.range(5)}, {"t": target}, f"{scratch}/staging")
+    # Without a new folder the second renaming fails, after the earlier table was moved aside.
+    with pytest.raises((OSError, Py4JJavaError)):
+        tables.swap_in(spark, f"{scratch}/out/never-written", target, "made-up-run")
     assert spark.read.parquet(target).count() == 3
 
 
