@@ -38,52 +38,69 @@ PART_GRAMS = 1_000_000
 DISCOUNT = 0.5
 # Words whose counts each task holds; the counts of all others are joined.
 COMMON_WORDS = 500_000
-BLOCK_BYTES = 1 << 22
+# Bytes and words that are looked up at once, so that long texts need no more memory than short ones.
+BLOCK_BYTES = 1 << 18
+# Grams or words whose repetitions are counted before they leave a task.
+COUNTED_AT_ONCE = 1 << 22
 # Never part of UTF-8: stands before a text and closes it.
 EDGE = 0xFF
 SYMBOLS = 256
 GRAM, WORD = 0, 1
 
 
-def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts with A-Z in lower case, in blocks of bounded size; longer texts stand alone."""
-    first, block, size = 0, [], 0
+def _gram_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of its text and a gram for every byte and every text's end, in blocks of bounded size.
+
+    A gram packs the ORDER bytes before a byte and the byte itself. A-Z count as a-z.
+    """
+    held, rows, size = [], [], 0
     for row, text in enumerate(texts):
-        data = (text.as_py() or b"").lower()
-        if block and size + len(data) > BLOCK_BYTES:
-            yield first, block
-            first, block, size = row, [], 0
-        block.append(data)
-        size += len(data)
-    if block:
-        yield first, block
-
-
-def _grams(texts: list[bytes]) -> np.ndarray:
-    """For every byte of every text and each text's end: the ORDER bytes before it and the byte itself, packed."""
-    edge = bytes([EDGE]) * ORDER
-    data = np.frombuffer(edge + b"".join(t + edge for t in texts), dtype=np.uint8)
+        view = text.as_buffer() if text.is_valid else pa.py_buffer(b"")
+        for at in range(0, len(view) + 1, BLOCK_BYTES):
+            end = min(at + BLOCK_BYTES, len(view) + 1)
+            first = max(at - ORDER, 0)
+            part = view.slice(first, min(end, len(view)) - first).to_pybytes().lower()
+            held.append(bytes([EDGE]) * (ORDER - at + first) + part + bytes([EDGE]) * (end > len(view)))
+            rows.append(row)
+            size += end - at
+            if size >= BLOCK_BYTES:
+                yield _packed(rows, held)
+                held, rows, size = [], [], 0
+    if held:
+        yield _packed(rows, held)
+
+
+def _packed(rows: list[int], parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Row and gram of each byte of each part but its first ORDER."""
+    data = np.frombuffer(b"".join(parts), dtype=np.uint8)
     packed = np.zeros(len(data) - ORDER, dtype=np.uint64)
     for i in range(ORDER + 1):
         packed = (packed << np.uint64(8)) | data[i : len(packed) + i]
-    if ORDER == 1:
-        return packed
-    # After a text's end come ORDER - 1 bytes that only separate.
-    ends = np.cumsum([len(t) + ORDER for t in texts])
-    symbol = np.ones(len(packed), dtype=bool)
-    for i in range(1, ORDER):
-        symbol[ends - i] = False
-    return packed[symbol]
+    sizes = np.array([len(p) for p in parts])
+    inside = np.ones(len(data), dtype=bool)
+    inside[(np.cumsum(sizes)[:, None] - np.arange(1, ORDER + 1)).ravel()] = False
+    return np.repeat(rows, sizes - ORDER), packed[inside[: len(packed)]]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(kind: int, values: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(values), return_counts=True)
+        columns = [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, names=["kind", "key", "n"])
+
     for batch in batches:
-        for _, texts in _blocks(batch.column("text")):
-            words = np.concatenate([word_hashes(t) for t in texts])
-            for kind, values in ((GRAM, _grams(texts)), (WORD, words)):
-                keys, n = np.unique(values, return_counts=True)
-                columns = [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["kind", "key", "n"])
+        texts = batch.column("text")
+        words = (word_hashes(t.as_py()) for t in texts if t.is_valid)
+        for kind, values in ((GRAM, (grams for _, grams in _gram_blocks(texts))), (WORD, words)):
+            held, size = [], 0
+            for v in values:
+                held.append(v)
+                size += len(v)
+                if size >= COUNTED_AT_ONCE:
+                    yield counted(kind, held)
+                    held, size = [], 0
+            if held:
+                yield counted(kind, held)
 
 
 class Lookup:
@@ -97,6 +114,11 @@ class Lookup:
         self.first = np.searchsorted(bucket[self.order], np.arange((1 << self.bits) + 1)).astype(np.int32)
         self.longest = int(np.diff(self.first).max())
 
+    def placed(self, values: np.ndarray) -> np.ndarray:
+        """``values`` in the order of positions; the lookup forgets how its keys stood before."""
+        values, self.order = values[self.order], None
+        return values
+
     def _bucket(self, keys: np.ndarray) -> np.ndarray:
         return ((keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
 
@@ -247,35 +269,39 @@ def _common_grams(grams: DataFrame, limit: int) -> tuple[Lookup, np.ndarray]:
     totals = grams.groupBy(context).agg(F.sum("n").alias("total"))
     top = _most_common(grams, limit).select("key", "n", context).join(totals, "context").select("key", "n", "total").toArrow()
     table = Lookup(np.asarray(top["key"]).view(np.uint64))
-    return table, (np.log10(np.asarray(top["n"]) - DISCOUNT) - np.log10(np.asarray(top["total"])))[table.order]
+    return table, table.placed(np.log10(np.asarray(top["n"]) - DISCOUNT) - np.log10(np.asarray(top["total"])))
 
 
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, chances, table, logs = shared.value
-        for batch in batches:
-            for first, texts in _blocks(batch.column("text")):
-                keys = _grams(texts)
-                place = grams.find(keys)
-                held = place >= 0
-                bits = np.zeros(len(keys))
-                bits[held] = chances[place[held]]
-                edges = np.cumsum([0, *(len(t) + 1 for t in texts)])
-                others = np.concatenate([[0], np.cumsum(~held)])[edges]
+        for whole in batches:
+            # Few texts at a time, as each lists what the tables don't hold.
+            for first in range(0, whole.num_rows, 256):
+                batch = whole.slice(first, 256)
+                texts = batch.column("text")
+                score, counts = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+                others = []
+                for rows, keys in _gram_blocks(texts):
+                    place = grams.find(keys)
+                    held = place >= 0
+                    score += np.bincount(rows[held], chances[place[held]], len(texts))
+                    counts += np.bincount(rows[~held], minlength=len(texts))
+                    others.append(keys[~held].view(np.int64))
                 tokens, common, known, rare = [], [], [], []
                 for text in texts:
-                    words = word_hashes(text)
-                    at = table.find(words)
+                    words = word_hashes(text.as_py())
+                    places = [table.find(words[i : i + BLOCK_BYTES]) for i in range(0, len(words), BLOCK_BYTES)]
+                    at = np.concatenate(places) if places else np.zeros(0, np.int64)
                     tokens.append(len(words))
                     known.append(int((at >= 0).sum()))
                     common.append(float(logs[at[at >= 0]].sum()))
                     rare.append(words[at < 0].view(np.int64))
-                part = batch.slice(first, len(texts))
                 columns = [
-                    part.column("row"),
-                    part.column("doc_id"),
-                    pa.array(np.add.reduceat(bits, edges[:-1])),
-                    pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(keys[~held].view(np.int64))),
+                    batch.column("row"),
+                    batch.column("doc_id"),
+                    pa.array(score),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(np.concatenate(others))),
                     pa.array(tokens, pa.int64()),
                     pa.array(known, pa.int64()),
                     pa.array(common, pa.float64()),
@@ -305,7 +331,7 @@ def score_texts(docs: DataFrame, training: DataFrame, common_grams: int = COMMON
     common = _most_common(words, COMMON_WORDS)
     top = common.toArrow()
     table = Lookup(np.asarray(top["key"]).view(np.uint64))
-    logs = np.log10(np.asarray(top["n"]) + 1.0)[table.order]
+    logs = table.placed(np.log10(np.asarray(top["n"]) + 1.0))
     shared = docs.sparkSession.sparkContext.broadcast((*_common_grams(grams, common_grams), table, logs))
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn("row", F.monotonically_increasing_id())
     schema = "row long, doc_id long, score double, others array<long>, tokens long, known long, common double, rare array<long>"

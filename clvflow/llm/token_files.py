@@ -4,33 +4,36 @@ ORC stores integers with run-length encoding in stripes, with an index entry
 for every few thousand rows and a Bloom filter over doc_id, so tasks read
 stripes in parallel and a lookup by id skips what cannot hold it.
 
-Texts are cut where a word ends and white space follows. No token crosses such a
-place, so a piece's ids don't depend on its neighbours, and each different piece
-goes through the tokenizer once per worker instead of once per occurrence.
+Byte-level tokens never cross the words that the tokenizer first splits a text into, so
+each different word goes through it once per worker instead of once per occurrence.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvflow.llm.running_totals import add_running_total
+from clvflow.llm.tables import stored
 from clvflow.sources.tables import shared_dir
 
 END = 0
-# Different pieces whose ids a worker keeps from batch to batch.
-KEPT_PIECES = 400_000
+# Different words whose ids a worker keeps from task to task.
+KEPT_WORDS = 500_000
 BATCH_CHARS = 4_000_000
+# Longer texts are encoded in parts of about this many characters.
+PART_CHARS = 500_000
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -39,88 +42,55 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 
-# A piece: white space and the word after it. \s without 0x1C-0x1F is white space to the tokenizer.
+# Characters below this one have the same classes in every Unicode version; the tokenizer itself splits words with others.
+PLAIN = 0x250
+# Such a character, a special token, or one of the marks that only Python takes for white space.
+ODD = rf"<\||[\x1c-\x1f]|[^\x00-\x{{{PLAIN - 1:x}}}]"
+ODD_PIECE = re.compile(rf"<\||[\x1c-\x1f\u{PLAIN:04x}-\U0010ffff]")
+# White space and the word after it.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# A cut before every space and line feed gives the same ids unless white space stands before one of them.
-UNEVEN_SPACE = r"[\s\x0b\x{85}\p{Z}][ \n]|[ \n]$"
-CUT = "\x00"
-
-
-def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all ``texts`` in order, and the number of them per text."""
-    odd = pc.or_(pc.match_substring_regex(texts, UNEVEN_SPACE), pc.match_substring(texts, CUT))
-    marked = pc.replace_substring(pc.replace_substring(texts, " ", CUT + " "), "\n", CUT + "\n")
-    lists = pc.split_pattern(pc.if_else(odd, "", marked), CUT)
-    if not pc.any(odd).as_py():
-        return lists.flatten(), np.asarray(pc.list_value_length(lists), dtype=np.int64)
-    rows = [PIECE.findall(t.as_py()) if o else None for t, o in zip(texts, odd.to_pylist())]
-    parts = [lists[i].values if row is None else pa.array(row, pa.large_string()) for i, row in enumerate(rows)]
-    return pa.concat_arrays(parts), np.array([len(p) for p in parts], dtype=np.int64)
-
-
-# The byte-level split of a piece into words, as the tokenizer's own pattern states it.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-def _byte_letters() -> dict[int, str]:
-    """Byte-level models spell every byte as one visible letter: printable Latin-1 as itself, others from U+0100 on."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: chr(b) for b in visible} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
-
-
-BYTE_LETTERS = _byte_letters()
-
-
-def _encode_pieces(tokenizer, pieces: list[str], words: dict[str, bytes]) -> list[bytes]:
-    """The ids of each piece as 32-bit integers. Latin pieces go to the model word by word, others whole."""
-    model, out, others = tokenizer.model, [], []
-    for i, piece in enumerate(pieces):
-        if piece and (max(piece) > "\u024f" or "\x1b" < min(piece) < " " or "<|" in piece):
-            others.append(i)
-            out.append(b"")
-            continue
-        ids = []
-        for word in WORD.findall(piece):
-            got = words.get(word)
-            if got is None:
-                letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-                got = np.array([t.id for t in model.tokenize(letters)], dtype=np.int32).tobytes()
-                if len(words) < KEPT_PIECES:
-                    words[word] = got
-            ids.append(got)
-        out.append(b"".join(ids))
-    whole = tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)
-    for i, e in zip(others, whole):
-        out[i] = np.array(e.ids, dtype=np.int32).tobytes()
+# No token crosses this place.
+BREAK = re.compile(r"(?<=[a-z])(?= [a-z])")
+
+
+def _class(kind: str) -> str:
+    """The plain characters of a Unicode class, for use inside brackets."""
+    return "".join(re.escape(chr(c)) for c in range(PLAIN) if unicodedata.category(chr(c)).startswith(kind))
+
+
+# The byte-level split of plain text into words, as the tokenizer's own pattern states it.
+WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^\s{0}{1}]+|\s+(?!\S)|\s+".format(_class("L"), _class("N")))
+
+
+def split_text(text: str, odd: bool) -> list[str]:
+    """The text's words; in an ``odd`` one, pieces that only the tokenizer can split stay whole."""
+    at, out = 0, []
+    while at < len(text):
+        cut = BREAK.search(text, at + PART_CHARS) if len(text) - at > PART_CHARS else None
+        part = text[at : cut.start()] if cut else text[at:]
+        at += len(part)
+        for piece in PIECE.findall(part) if odd else [part]:
+            out += [piece] if odd and ODD_PIECE.search(piece) else WORD.findall(piece)
     return out
 
 
-def _encode(tokenizer, texts: pa.Array, known: dict[str, bytes], words: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of ``texts``, END after each, and the number of ids per text."""
-    pieces, counts = _pieces(texts)
-    coded = pieces.dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    new = [p for p in distinct if p not in known]
-    fresh = dict(zip(new, _encode_pieces(tokenizer, new, words)))
-    parts = [known[p] if p in known else fresh[p] for p in distinct]
-    if len(known) < KEPT_PIECES:
-        known.update(fresh)
-    # the ids of piece k of the dictionary stand at first[k] : first[k] + size[k]
-    size = np.array([len(p) // 4 for p in parts] + [1], dtype=np.int64)
-    table = np.append(np.frombuffer(b"".join(parts), dtype=np.int32), np.int32(END))
-    first = np.cumsum(size) - size
-    ends = np.cumsum(counts)
-    order = np.insert(np.asarray(coded.indices, dtype=np.int64), ends, len(parts))  # END closes each text
-    lengths = size[order]
-    starts = np.cumsum(lengths) - lengths
-    ids = table[np.repeat(first[order] - starts, lengths) + np.arange(lengths.sum())]
-    bounds = np.cumsum(lengths)[ends + np.arange(len(texts))]
-    return ids, np.diff(bounds, prepend=0)
-
-
-# Ids by piece and by word, kept by a worker process from task to task: one pair per tokenizer.
-_KNOWN: dict[int, tuple[dict[str, bytes], dict[str, bytes]]] = {}
+def _encode(tokenizer, texts: pa.Array, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``texts``, END after each, and the number of ids per text. ``known`` keeps words' ids."""
+    odd = pc.match_substring_regex(texts, ODD).to_pylist()
+    split = [split_text(t.as_py(), o) for t, o in zip(texts, odd)]
+    new = list(set().union(*split).difference(known))
+    encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+    known.update(zip(new, [array("i", e.ids).tobytes() for e in encoded]))
+    end = array("i", [END]).tobytes()
+    parts = [b"".join(map(known.__getitem__, words)) + end for words in split]
+    if len(known) > KEPT_WORDS:
+        for word in new:
+            del known[word]
+    return np.frombuffer(b"".join(parts), np.int32), np.array([len(p) // 4 for p in parts], np.int64)
+
+
+# Ids by word, kept by a worker process from task to task: one dictionary per tokenizer.
+_KNOWN: dict[int, dict[str, bytes]] = {}
 
 
 def _tokenize(tokenizer_json: str):
@@ -129,7 +99,7 @@ def _tokenize(tokenizer_json: str):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        known, words = _KNOWN.setdefault(zlib.crc32(tokenizer_json.encode()), ({}, {}))
+        known = _KNOWN.setdefault(zlib.crc32(tokenizer_json.encode()), {})
         for batch in batches:
             texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
             group = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64)) // BATCH_CHARS
@@ -137,7 +107,7 @@ def _tokenize(tokenizer_json: str):
             for first, last in zip(edges[:-1], edges[1:]):
                 if first == last:
                     continue
-                ids, counts = _encode(tokenizer, texts.slice(first, last - first), known, words)
+                ids, counts = _encode(tokenizer, texts.slice(first, last - first), known)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 part = batch.slice(first, last - first)
                 columns = [part.column("doc_id"), part.column("part"), pa.ListArray.from_arrays(offsets, pa.array(ids))]
@@ -171,7 +141,8 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def token_file_summary(files: DataFrame) -> DataFrame:
     """Per document of written token files: doc_id, start (ids of all documents
     before it), n_tokens and ids_crc32 (of its ids as little-endian 32-bit integers)."""
-    rows = files.select("doc_id", "part", "ids").mapInArrow(_digest, "doc_id long, part int, n_tokens long, ids_crc32 long")
+    # Stored, as the running total needs these few columns twice and the ids once.
+    rows = stored(files.select("doc_id", "part", "ids").mapInArrow(_digest, "doc_id long, part int, n_tokens long, ids_crc32 long"))
     rows = rows.withColumn("_all", F.lit(0))
     placed = add_running_total(rows, ["_all"], "part", ["doc_id", "ids_crc32", "n_tokens"], "n_tokens", "start")
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
