@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clvflow.llm.tables import stored
+from clvflow.llm.tables import discard, stored
 from clvflow.llm.words import mix, shingles, word_hashes
 from clvflow.operators.components import components
 
@@ -120,7 +120,7 @@ def _bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _inverted_lists(classes: DataFrame, share: Column) -> DataFrame:
+def _inverted_lists(classes: DataFrame, share: Column, made: list[str]) -> DataFrame:
     """(value, id, rank, n_shingles, place) for the retained values that a class has in common with others.
 
     ``place`` counts the class's values from the commonest on. ``share`` is the
@@ -130,7 +130,7 @@ def _inverted_lists(classes: DataFrame, share: Column) -> DataFrame:
     """
     must = F.ceil(F.size("sketch") * share - 1e-6)  # less what rounding may add
     held = classes.select("id", "n_shingles", must.alias("_must"), F.explode("sketch").alias("value"))
-    common = stored(held.groupBy("value").agg(F.count(F.lit(1)).alias("_df")).filter(F.col("_df") > 1))
+    common = stored(held.groupBy("value").agg(F.count(F.lit(1)).alias("_df")).filter(F.col("_df") > 1), made)
     commonest_first = Window.partitionBy("id").orderBy(F.desc("_df"), "value")
     return (
         held.join(_bounded(common), "value")
@@ -163,15 +163,14 @@ def _named_in(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar."""
-    pairs = pairs.checkpoint()
-    pairs = _plausible(pairs, _named_in(pairs, classes)).checkpoint()
+    pairs = stored(pairs)
+    pairs = stored(_plausible(pairs, _named_in(pairs, classes)))
     named = _named_in(pairs, texts)
-    return (
+    return stored(
         pairs.join(named.toDF("a", "_ta"), "a")
         .join(named.toDF("b", "_tb"), "b")
         .select("a", "b", "_ta", "_tb")
         .mapInArrow(_similar, "a long, b long")
-        .checkpoint()
     )
 
 
@@ -252,17 +251,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     same = ["n_shingles", "set_a", "set_b"]
     groups = sketched.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("rep"))
     classes = stored(sketched.join(groups.select(F.col("rep").alias("id")), "id", "left_semi").select("id", "n_shingles", "sketch"))
-    sharing = stored(_inverted_lists(classes, F.lit(SHARED / SKETCH)).select("id").distinct())
+    made: list[str] = []
+    sharing = stored(_inverted_lists(classes, F.lit(SHARED / SKETCH), made).select("id").distinct(), made)
     texts = stored(source.join(_bounded(sharing), "id", "left_semi"))
     # Sets up to three quarters of a large sketch meet only sets that are complete too.
     complete = F.col("n_shingles") <= int(SIMILARITY * LARGE_SKETCH)
     share = F.when(complete, F.lit(SIMILARITY)).otherwise(F.lit(LARGE_SHARED / LARGE_SKETCH))
     reach = F.when(complete, F.floor(F.col("place") / F.lit(SHARED_OF_SUM) - F.col("n_shingles") + 1e-6)).otherwise(2**62)
-    large = texts.mapInArrow(_large_sketches, "id long, n_shingles long, sketch array<long>")
-    lists = stored(_inverted_lists(stored(large), share).withColumn("reach", reach.cast("long")).drop("place"))
+    large = stored(texts.mapInArrow(_large_sketches, "id long, n_shingles long, sketch array<long>"), made)
+    lists = stored(_inverted_lists(large, share, made).withColumn("reach", reach.cast("long")).drop("place"))
+    discard(docs.sparkSession, made)
     listed = _bounded(stored(lists.select("id", "rank").distinct()))
     classes = stored(classes.join(listed, "id"))
-    texts = stored(texts.join(listed, "id", "left_semi"))
     roots = _components(classes, texts, lists).toDF("rep", "_root")
     found = groups.join(roots, "rep", "left").select(*same, F.coalesce("_root", "rep").alias("_component"))
     component = F.coalesce("_component", "id")

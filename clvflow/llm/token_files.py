@@ -4,19 +4,19 @@ ORC stores integers with run-length encoding in stripes, with an index entry
 for every few thousand rows and a Bloom filter over doc_id, so tasks read
 stripes in parallel and a lookup by id skips what cannot hold it.
 
-Byte-level tokens never cross the words that the tokenizer first splits a text into, so
-each different word goes through it once per worker instead of once per occurrence.
+Texts are cut where white space follows a word. No byte-level token crosses such a place,
+so each different piece goes through the tokenizer about once per worker, not once per
+occurrence.
 """
 
 from __future__ import annotations
 
 import os
-import re
-import unicodedata
+import string
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +26,13 @@ from pyspark.sql import functions as F
 
 from clvflow.llm.running_totals import add_running_total
 from clvflow.llm.tables import stored
+from clvflow.llm.words import span_hashes
 from clvflow.sources.tables import shared_dir
 
 END = 0
-# Different words whose ids a worker keeps from task to task.
-KEPT_WORDS = 500_000
-BATCH_CHARS = 4_000_000
-# Longer texts are encoded in parts of about this many characters.
-PART_CHARS = 500_000
+# Different pieces whose ids a worker keeps from task to task.
+KEPT_PIECES = 1_500_000
+BATCH_BYTES = 4_000_000
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -42,55 +41,83 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 
-# Characters below this one have the same classes in every Unicode version; the tokenizer itself splits words with others.
-PLAIN = 0x250
-# Such a character, a special token, or one of the marks that only Python takes for white space.
-ODD = rf"<\||[\x1c-\x1f]|[^\x00-\x{{{PLAIN - 1:x}}}]"
-ODD_PIECE = re.compile(rf"<\||[\x1c-\x1f\u{PLAIN:04x}-\U0010ffff]")
-# White space and the word after it.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# No token crosses this place.
-BREAK = re.compile(r"(?<=[a-z])(?= [a-z])")
-
-
-def _class(kind: str) -> str:
-    """The plain characters of a Unicode class, for use inside brackets."""
-    return "".join(re.escape(chr(c)) for c in range(PLAIN) if unicodedata.category(chr(c)).startswith(kind))
-
-
-# The byte-level split of plain text into words, as the tokenizer's own pattern states it.
-WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^\s{0}{1}]+|\s+(?!\S)|\s+".format(_class("L"), _class("N")))
-
-
-def split_text(text: str, odd: bool) -> list[str]:
-    """The text's words; in an ``odd`` one, pieces that only the tokenizer can split stay whole."""
-    at, out = 0, []
-    while at < len(text):
-        cut = BREAK.search(text, at + PART_CHARS) if len(text) - at > PART_CHARS else None
-        part = text[at : cut.start()] if cut else text[at:]
-        at += len(part)
-        for piece in PIECE.findall(part) if odd else [part]:
-            out += [piece] if odd and ODD_PIECE.search(piece) else WORD.findall(piece)
-    return out
-
-
-def _encode(tokenizer, texts: pa.Array, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of ``texts``, END after each, and the number of ids per text. ``known`` keeps words' ids."""
-    odd = pc.match_substring_regex(texts, ODD).to_pylist()
-    split = [split_text(t.as_py(), o) for t, o in zip(texts, odd)]
-    new = list(set().union(*split).difference(known))
-    encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-    known.update(zip(new, [array("i", e.ids).tobytes() for e in encoded]))
-    end = array("i", [END]).tobytes()
-    parts = [b"".join(map(known.__getitem__, words)) + end for words in split]
-    if len(known) > KEPT_WORDS:
-        for word in new:
-            del known[word]
-    return np.frombuffer(b"".join(parts), np.int32), np.array([len(p) // 4 for p in parts], np.int64)
-
-
-# Ids by word, kept by a worker process from task to task: one dictionary per tokenizer.
-_KNOWN: dict[int, dict[str, bytes]] = {}
+_WHITE = np.zeros(256, dtype=bool)
+_WHITE[[0x20, *range(0x09, 0x0E)]] = True
+# What may stand before white space: other ASCII, or the end of a letter or mark from U+00C0 to U+07FF.
+_PLAIN = ~_WHITE & (np.arange(256) < 0x80)
+_LEAD = (np.arange(256) >= 0xC3) & (np.arange(256) < 0xE0)
+# Letters, and marks that always begin a new word after one. Special tokens have none of these marks.
+_LETTER, _MARK = (np.isin(np.arange(256), [*text]) for text in (string.ascii_letters.encode(), b".,;:!?'\"()-"))
+# Random 64-bit value per byte, the same in every process.
+_VALUE = np.random.Generator(np.random.PCG64(7_08)).integers(1, 2**63, 256, dtype=np.uint64)
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Offsets where white space or a mark follows a word, which no byte-level token crosses."""
+    before = _PLAIN[data]
+    before[1:] |= _LEAD[data[:-1]]
+    return np.flatnonzero((_WHITE[data[1:]] & before[:-1]) | (_MARK[data[1:]] & _LETTER[data[:-1]])) + 1
+
+
+class KnownPieces:
+    """Ids of pieces in flat arrays, found by the pieces' sorted hashes."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key, and whether it is there."""
+        at = np.searchsorted(self.keys, keys)
+        there = at < len(self.keys)
+        there[there] = self.keys[at[there]] == keys[there]
+        return at, there
+
+    def _add(self, keys: np.ndarray, pieces: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        keys = np.concatenate([self.keys, keys])
+        by = np.argsort(keys, kind="stable")
+        self.keys = keys[by]
+        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])[by]
+        self.size = np.concatenate([self.size, size])[by]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, size.sum())])
+
+    def encode(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the pieces in order, and the number of ids per piece."""
+        keys = span_hashes(data, starts, ends, _VALUE)
+        if len(self.keys) > KEPT_PIECES:
+            self.__init__(self.tokenizer)  # begin anew; common pieces soon come back
+        at, there = self._find(keys)
+        if not there.all():
+            missing = np.flatnonzero(~there)
+            new, first = np.unique(keys[missing], return_index=True)
+            spans = zip(starts[missing[first]].tolist(), ends[missing[first]].tolist())
+            self._add(new, [data[a:b].decode() for a, b in spans])
+            at, _ = self._find(keys)
+        size = self.size[at]
+        begins = np.cumsum(size) - size
+        return self.ids[np.repeat(self.first[at] - begins, size) + np.arange(size.sum())], size
+
+
+def _encode(texts: pa.Array, known: KnownPieces) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``texts``, END after each, and the number of ids per text."""
+    parts = [t.as_py() for t in texts]
+    data = b"".join(parts)
+    edges = np.append(0, np.cumsum([len(p) for p in parts]))
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[edges] = True
+    if data:
+        begins[piece_starts(np.frombuffer(data, np.uint8))] = True
+    starts = np.flatnonzero(begins[:-1])
+    ids, size = known.encode(data, starts, np.append(starts[1:], len(data)))
+    bounds = np.append(0, np.cumsum(size))[np.searchsorted(starts, edges)]
+    return np.insert(ids, bounds[1:], np.int32(END)), np.diff(bounds) + 1
+
+
+# One per tokenizer, kept by a worker process from task to task.
+_KNOWN: dict[int, KnownPieces] = {}
 
 
 def _tokenize(tokenizer_json: str):
@@ -98,16 +125,17 @@ def _tokenize(tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        known = _KNOWN.setdefault(zlib.crc32(tokenizer_json.encode()), {})
+        name = zlib.crc32(tokenizer_json.encode())
+        if name not in _KNOWN:
+            _KNOWN[name] = KnownPieces(Tokenizer.from_str(tokenizer_json))
         for batch in batches:
-            texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
-            group = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64)) // BATCH_CHARS
+            texts = pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")
+            group = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64)) // BATCH_BYTES
             edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
             for first, last in zip(edges[:-1], edges[1:]):
                 if first == last:
                     continue
-                ids, counts = _encode(tokenizer, texts.slice(first, last - first), known)
+                ids, counts = _encode(texts.slice(first, last - first), _KNOWN[name])
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 part = batch.slice(first, last - first)
                 columns = [part.column("doc_id"), part.column("part"), pa.ListArray.from_arrays(offsets, pa.array(ids))]

@@ -55,18 +55,26 @@ def word_hashes(data: bytes | None) -> np.ndarray:
     if not data:
         return np.empty(0, dtype=np.uint64)
     starts, ends = word_spans(data)
+    return span_hashes(data, starts, ends, _BYTE)
+
+
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One uint64 per span of ``data``; spans ascend and don't overlap.
+
+    ``values`` gives every byte a random number; bytes that share one count as equal.
+    """
     out = np.empty(len(starts), dtype=np.uint64)
     codes = np.frombuffer(data, dtype=np.uint8)
     i = 0
     while i < len(starts):
         base = starts[i]
         j = int(np.searchsorted(ends, base + BLOCK, side="right"))
-        if j <= i:  # one word longer than a block
-            word = data[base : ends[i]].lower()  # bytes.lower() changes A-Z alone
-            out[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        if j <= i:  # one span longer than a block
+            span = values[codes[base : ends[i]]].tobytes()
+            out[i] = int.from_bytes(hashlib.blake2b(span, digest_size=8).digest(), "little")
             i += 1
             continue
-        block = _BYTE[codes[base : ends[j - 1]]]
+        block = values[codes[base : ends[j - 1]]]
         sums = np.zeros(len(block) + 1, dtype=np.uint64)
         np.cumsum(block * _POWER[: len(block)], out=sums[1:])
         s, e = starts[i:j] - base, ends[i:j] - base
