@@ -32,6 +32,8 @@ from clvflow.sources.tables import shared_dir
 END = 0
 # Different pieces whose ids a worker keeps from task to task.
 KEPT_PIECES = 1_500_000
+# Pieces that go through the tokenizer at once; its results are much larger than the ids.
+PIECES_AT_ONCE = 4096
 BATCH_BYTES = 4_000_000
 
 ORC_OPTIONS = {
@@ -67,38 +69,38 @@ class KnownPieces:
         self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each key, and whether it is there."""
-        at = np.searchsorted(self.keys, keys)
-        there = at < len(self.keys)
-        there[there] = self.keys[at[there]] == keys[there]
-        return at, there
-
     def _add(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        keys = np.concatenate([self.keys, keys])
-        by = np.argsort(keys, kind="stable")
-        self.keys = keys[by]
-        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])[by]
-        self.size = np.concatenate([self.size, size])[by]
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, size.sum())])
+        """Append pieces and their ids; the keys are sorted later."""
+        for i in range(0, len(pieces), PIECES_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[i : i + PIECES_AT_ONCE], add_special_tokens=False)]
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
+            self.size = np.concatenate([self.size, size])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, size.sum())])
+        self.keys = np.concatenate([self.keys, keys])
 
     def encode(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the pieces in order, and the number of ids per piece."""
         keys = span_hashes(data, starts, ends, _VALUE)
         if len(self.keys) > KEPT_PIECES:
             self.__init__(self.tokenizer)  # begin anew; common pieces soon come back
-        at, there = self._find(keys)
-        if not there.all():
-            missing = np.flatnonzero(~there)
-            new, first = np.unique(keys[missing], return_index=True)
+        known = len(self.keys)
+        at = np.searchsorted(self.keys, keys)
+        there = at < known
+        there[there] = self.keys[at[there]] == keys[there]
+        missing = np.flatnonzero(~there)
+        if len(missing):
+            new, first, which = np.unique(keys[missing], return_index=True, return_inverse=True)
             spans = zip(starts[missing[first]].tolist(), ends[missing[first]].tolist())
             self._add(new, [data[a:b].decode() for a, b in spans])
-            at, _ = self._find(keys)
+            at[missing] = known + which
         size = self.size[at]
         begins = np.cumsum(size) - size
-        return self.ids[np.repeat(self.first[at] - begins, size) + np.arange(size.sum())], size
+        ids = self.ids[np.repeat(self.first[at] - begins, size) + np.arange(size.sum())]
+        if len(missing):
+            by = np.argsort(self.keys, kind="stable")
+            self.keys, self.first, self.size = self.keys[by], self.first[by], self.size[by]
+        return ids, size
 
 
 def _encode(texts: pa.Array, known: KnownPieces) -> tuple[np.ndarray, np.ndarray]:
