@@ -16,13 +16,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from clvflow.llm.tables import stored
 
 KINDS = ("assign", "access", "hex", "identifier", "secret", "endpoint")
 # Parts of one credential stand at most this many code points apart.
 SCOPE = 200
+# Length of the cells of a text in which its parts are joined.
+CELL = 1000
 
 # The patterns run on UTF-8 with A-Z in lower case, except ACCESS.
 ASSIGN = re.compile(rb"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([a-z0-9+/_.=-]+)")
@@ -69,27 +70,38 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "strong", "weak", "base_sha256"])
 
 
+def _near(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Pairs of parts, as ``a`` and ``b``, of the same text with at most SCOPE code points between them.
+
+    An interval join: every part reaches SCOPE beyond its end, and two parts are near when
+    these reaches overlap. Parts meet in the cells of their text that they reach, so that a
+    text with very many is joined cell by cell; the later start tells in which cell a pair counts.
+    """
+
+    def cells(parts: DataFrame, name: str) -> DataFrame:
+        reach = F.sequence(F.floor(F.col("start") / CELL), F.floor((F.col("end") + SCOPE) / CELL))
+        return parts.select("row", F.struct("start", "end", "kind").alias(name), F.explode(reach).alias("cell"))
+
+    met = cells(one, "a").join(cells(other, "b"), ["row", "cell"])
+    later = F.greatest("a.start", "b.start")
+    overlap = (F.col("a.start") <= F.col("b.end") + SCOPE) & (F.col("b.start") <= F.col("a.end") + SCOPE)
+    return met.filter(overlap & (F.floor(later / CELL) == F.col("cell"))).select("row", "a", "b")
+
+
 def _linked(found: DataFrame) -> DataFrame:
-    """(row, linked): the weak parts that complete each other within SCOPE.
+    """(row, linked): the weak parts that belong to a credential.
 
-    An interval join of the parts of each text with each other. Only whether a
-    partner exists matters, so windows over the start positions answer it without
-    forming pairs. Strong secrets count as parts too.
+    An identifier and a secret near each other are one; strong secrets count as parts too.
+    An address belongs to it when it is near either. A weak part inside a strong one says nothing new.
     """
-    parts = found.filter(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("p"))
-    parts = parts.select("row", "p.*")
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
-
-    def beside(*kinds: int):
-        return F.max(F.col("kind").isin(*kinds)).over(near)
-
-    identifier, secret = beside(1, 3), beside(0, 2, 4)
-    return (
-        parts.withColumn("_pair", identifier & secret)
-        .filter(F.col("_pair") & (F.col("kind") >= 3))
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "end", "kind")).alias("linked"))
-    )
+    within = lambda w: F.exists("strong", lambda s: (s["start"] <= w["start"]) & (w["end"] <= s["end"]))
+    new = F.filter("weak", lambda w: ~within(w))
+    parts = found.filter(F.size("weak") > 0).select("row", F.explode(F.concat("strong", new)).alias("p")).select("row", "p.*")
+    pairs = _near(parts.filter(F.col("kind").isin(1, 3)), parts.filter(F.col("kind").isin(0, 2, 4)))
+    members = stored(pairs.select("row", F.explode(F.array("a", "b")).alias("p")).distinct().select("row", "p.*"))
+    addresses = _near(parts.filter("kind = 5"), members).select("row", "a.*").distinct()
+    weak = members.filter("kind >= 3").unionByName(addresses)
+    return weak.groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind")).alias("linked"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
