@@ -72,7 +72,7 @@ per AS (SELECT customer_id, count(*) AS orders, min(day) AS first_day, max(day)
 as_of AS (SELECT max(day) AS as_of_day FROM days),
 pooled AS (SELECT sum(last_day - first_day)::DOUBLE / sum(orders - 1) AS gap FROM per WHERE orders > 1)
 SELECT customer_id, orders, first_day AS first_order_day, last_day AS last_order_day,
-       CASE WHEN last_day > first_day THEN (last_day - first_day)::DOUBLE / (orders - 1) END AS mean_gap_days,
+       CASE WHEN orders > 1 THEN (last_day - first_day)::DOUBLE / (orders - 1) END AS mean_gap_days,
        as_of_day - last_day AS days_since_last,
        coalesce(as_of_day - last_day > {CHURN_MULTIPLE} * coalesce(
            CASE WHEN last_day > first_day THEN (last_day - first_day)::DOUBLE / (orders - 1) END, pooled.gap), false) AS at_risk
@@ -224,7 +224,7 @@ def customer_churn_flags(fct: DataFrame, multiple: float = CHURN_MULTIPLE) -> Da
         F.max("last_order_day").alias("_as_of"),
         (F.sum(F.when(repeat, span)).cast("double") / F.sum(F.when(repeat, F.col("orders") - 1))).alias("_pooled_gap"),
     )
-    own_gap = F.when(span > 0, span.cast("double") / (F.col("orders") - 1))
+    own_gap = F.when(repeat, span.cast("double") / (F.col("orders") - 1))
     since = F.datediff("_as_of", "last_order_day")
     return (
         per.crossJoin(F.broadcast(stats))
@@ -235,7 +235,7 @@ def customer_churn_flags(fct: DataFrame, multiple: float = CHURN_MULTIPLE) -> Da
             "last_order_day",
             own_gap.alias("mean_gap_days"),
             since.alias("days_since_last"),
-            F.coalesce(since > F.lit(multiple) * F.coalesce(own_gap, F.col("_pooled_gap")), F.lit(False)).alias("at_risk"),
+            F.coalesce(since > F.lit(multiple) * F.coalesce(F.nullif(own_gap, F.lit(0.0)), F.col("_pooled_gap")), F.lit(False)).alias("at_risk"),
         )
     )
 

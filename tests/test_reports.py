@@ -90,6 +90,7 @@ def test_churn_flags_on_small_rows(spark):
     assert got[1].mean_gap_days == 10.0 and got[1].days_since_last == end - 20 and got[1].at_risk
     assert got[2].orders == 2 and got[2].mean_gap_days == 40.0 and got[2].days_since_last == 40 and not got[2].at_risk
     assert got[3].mean_gap_days is None and got[3].at_risk == (end - 5 > 3 * pooled)
-    assert got[4].mean_gap_days == 0.0 and got[4].days_since_last == 40 and got[4].at_risk
+    # orders of a single day tell no usual gap, so the pooled one decides
+    assert got[4].mean_gap_days == 0.0 and got[4].days_since_last == 40 and got[4].at_risk == (40 > 3 * pooled)
     assert got[5].days_since_last == 0 and not got[5].at_risk
     assert got[1].first_order_day == dt.date(2024, 1, 1) and got[1].last_order_day == dt.date(2024, 1, 21)

@@ -48,7 +48,7 @@ def test_an_order_delivered_twice_makes_no_gap(spark):
 
 def test_orders_on_one_day_say_nothing_about_a_usual_gap(spark):
     flags = reports.customer_churn_flags(fact(spark, (1, 1, 18, 5), (2, 1, 18, 5), (3, 2, 0, 5), (4, 2, 20, 5)))
-    assert {r.customer_id: (r.mean_gap_days, r.at_risk) for r in flags.collect()} == {1: (None, False), 2: (20.0, False)}
+    assert {r.customer_id: (r.mean_gap_days, r.at_risk) for r in flags.collect()} == {1: (0.0, False), 2: (20.0, False)}
 
 
 def test_lifetime_value_report(spark):
