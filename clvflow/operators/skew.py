@@ -9,7 +9,7 @@ single sub-key, so the shuffle join is unchanged for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot when it holds at least this share of the probe side's rows;
@@ -40,6 +40,7 @@ def lookup_join(
     salts: int = SALTS,
     null_safe: bool = False,
     hot: DataFrame | None = None,
+    also: Column | None = None,
 ) -> DataFrame:
     """``facts`` joined to ``lookup`` on equal ``key``, hot keys salted.
 
@@ -49,7 +50,8 @@ def lookup_join(
     replicated part is at most ``salts / min_share`` rows. ``how`` is ``left``,
     ``inner``, ``left_semi`` or ``left_anti``. The salt of a fact row is a hash
     of its own values, so a recomputed task gets the same assignment. ``hot``
-    may pass keys found earlier by :func:`hot_keys`, for repeated joins.
+    may pass keys found earlier by :func:`hot_keys`, for repeated joins. ``also``
+    is a further condition, such as a period; then at most one row per key may meet it.
     """
     if hot is None:
         hot = hot_keys(facts, key, min_share)
@@ -69,6 +71,8 @@ def lookup_join(
     )
     same = F.col(key).eqNullSafe(F.col("_lk_key")) if null_safe else F.col(key) == F.col("_lk_key")
     cond = same & (F.col("_salt") == F.col("_lk_salt"))
+    if also is not None:
+        cond = cond & also
     out = tagged.join(lk, cond, how)
     if how in ("left", "inner"):
         out = out.drop("_lk_key", "_lk_salt")
