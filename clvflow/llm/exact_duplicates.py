@@ -1,82 +1,93 @@
 """Exact duplicates through an extendible-hash index kept in shared files.
 
 Every text has a 64-bit key. A directory maps the leading bits of the keys to
-buckets: while a bucket holds too many entries, it splits in two by one more
-bit, and the directory doubles when a bucket needs more bits than it has. The
-tasks that write the index own ranges of buckets. Texts that share a key are
-compared byte by byte; texts that differ stay as separate entries chained under
-the key. Copies are counted where they are read, before anything moves, so a
-text with very many copies reaches its owner as a few rows.
+buckets: while a bucket holds too many keys, it splits in two by one more bit,
+and the directory doubles when a bucket needs more bits than it has. Texts are
+dealt to their buckets and compared byte by byte there; copies are counted where
+they are read, so a text with very many copies reaches its bucket as a few rows.
+Tasks that own ranges of buckets chain the texts that share a key and write the
+index. Each document then finds its text through its bucket.
 
 All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clvflow.llm.tables import stored
+from clvflow.operators.currency import broadcast_if_small
+from clvflow.operators.skew import HOT_SHARE, lookup_join
 
-# Entries that a bucket may hold before it splits.
-BUCKET_ENTRIES = 100_000
-# Bits of the finest directory; a bucket that is overfull even there stays chained.
-MOST_BITS = 16
+# Keys that a bucket may hold before it splits.
+BUCKET_KEYS = 100_000
 
 
-def _prefix(bits: Column | int) -> Column:
-    """The leading ``bits`` of the key, as a number."""
-    top = F.shiftrightunsigned(F.col("key"), 64 - MOST_BITS)
-    return F.floor(top / F.pow(F.lit(2.0), F.lit(MOST_BITS) - bits)).cast("long")
+def _slot(bits: int) -> Column:
+    """The directory slot of a key: its leading ``bits``."""
+    return F.shiftrightunsigned("key", 64 - bits)
 
 
-def directory(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """(slot, bits, bucket): the bucket of every used slot of the finest directory.
+def directory(keys: DataFrame, capacity: int = BUCKET_KEYS) -> tuple[DataFrame, int]:
+    """The bucket of every used slot, and the bits that tell a key's slot.
 
-    A bucket is the shortest run of leading bits that at most ``capacity`` keys
-    share, or MOST_BITS bits. All its ancestors were overfull and split.
+    Columns: slot, bucket (the first slot of the bucket) and depth, the number of
+    leading bits that the bucket's keys share. ``keys`` has different keys, and
+    ``capacity`` is 2 or more. The directory starts at the size that evenly filled
+    buckets need and doubles until no slot is overfull; a bucket is the widest
+    range of slots that fits, all wider ones having split.
     """
-    slots = stored(keys.groupBy(_prefix(F.lit(MOST_BITS)).alias("slot")).agg(F.count(F.lit(1)).alias("n")))
-    levels = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(MOST_BITS))).alias("bits"))
-    path = F.floor(F.col("slot") / F.pow(F.lit(2.0), F.lit(MOST_BITS) - F.col("bits"))).cast("long")
-    levels = levels.withColumn("bucket", path)
-    filled = levels.groupBy("bits", "bucket").agg(F.sum("n").alias("entries"))
-    fits = filled.filter((F.col("entries") <= capacity) | (F.col("bits") == MOST_BITS))
-    first = levels.join(fits, ["bits", "bucket"]).groupBy("slot").agg(F.min(F.struct("bits", "bucket")).alias("_b"))
-    return first.select("slot", "_b.bits", "_b.bucket")
-
+    bits = max(1, math.ceil(math.log2(max(keys.count() / capacity, 1))) + 1)
+    while True:
+        slots = stored(keys.groupBy(_slot(bits).alias("slot")).agg(F.count(F.lit(1)).alias("n")))
+        if (slots.agg(F.max("n")).first()[0] or 0) <= capacity:
+            break
+        bits += 1
+    levels = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth"))
+    first = F.expr(f"shiftleft(shiftrightunsigned(slot, {bits} - depth), {bits} - depth)")
+    levels = levels.withColumn("bucket", first)
+    fits = levels.groupBy("depth", "bucket").agg(F.sum("n").alias("n")).filter(F.col("n") <= capacity).drop("n")
+    widest = levels.join(fits, ["depth", "bucket"]).groupBy("slot").agg(F.min(F.struct("depth", "bucket")).alias("_b"))
+    return widest.select("slot", "_b.bucket", "_b.depth"), bits
+
+
+def exact_index(texts: DataFrame) -> DataFrame:
+    """One entry per different text: bucket, key, link, text_sha256, keep_id (its largest id) and group_size.
+
+    ``texts`` has doc_id, bucket, key and text. ``link`` is the entry's place in the
+    chain of texts that share its key. Every file holds a range of buckets.
+    """
+    compared = texts.groupBy("bucket", "key", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    entries = compared.select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
+    chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
+    return stored(entries.repartitionByRange("bucket", "key").withColumn("link", F.row_number().over(chain)))
 
-def exact_index(texts: DataFrame, digests: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """One entry per different text: key, text_sha256, keep_id (its largest id), group_size, bits and bucket.
 
-    ``texts`` has doc_id, key and text, ``digests`` doc_id, key and text_sha256.
-    The entries are written to shared files, each of which holds a range of buckets.
-    """
-    chains = stored(digests.groupBy("key").agg(F.count(F.lit(1)).alias("group_size"), F.max("doc_id").alias("keep_id")))
-    single = digests.join(chains.filter("group_size = 1").select("key"), "key", "left_semi")
-    single = single.select("key", "text_sha256", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    shared = texts.join(chains.filter("group_size > 1").select("key"), "key", "left_semi")
-    compared = shared.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    compared = compared.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-    entries = single.unionByName(compared).withColumn("slot", _prefix(F.lit(MOST_BITS)))
-    owned = entries.join(directory(chains, capacity), "slot").drop("slot")
-    start = F.col("bucket") * F.pow(F.lit(2.0), F.lit(MOST_BITS) - F.col("bits"))
-    return stored(owned.repartitionByRange(start, "key").sortWithinPartitions("key"))
-
-
-def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept and text_sha256.
 
     Texts are equal when all their bytes are; NULL counts as empty. Of equal
     texts the row with the largest doc_id stays; a NULL doc_id is below all others.
     """
-    texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("text"))
+    texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).withColumn("key", F.xxhash64("text"))
     digests = stored(texts.select("doc_id", "key", F.sha2("text", 256).alias("text_sha256")))
-    index = exact_index(texts, digests, capacity).drop("bits", "bucket")
-    return digests.join(index, ["key", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
-    )
+    keys = stored(digests.groupBy("key").agg(F.count(F.lit(1)).alias("n")))
+    buckets, bits = directory(keys, capacity)
+    buckets = broadcast_if_small(stored(buckets).drop("depth"))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", _slot(bits)).join(buckets, "slot").drop("slot")
+
+    index = exact_index(dealt(texts)).select("key", F.col("bucket").alias("_bucket"), F.col("text_sha256").alias("_sha256"), "keep_id", "group_size")
+    many = (keys.agg(F.sum("n")).first()[0] or 0) * HOT_SHARE
+    hot = keys.filter(F.col("n") >= many).select(F.col("key").alias("_hot_key"))
+    same = (F.col("bucket") == F.col("_bucket")) & (F.col("text_sha256") == F.col("_sha256"))
+    found = lookup_join(dealt(digests), index, "key", "inner", hot=hot, also=same)
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def exact_duplicate_groups(spark, source_dir: str) -> DataFrame:
