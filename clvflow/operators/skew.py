@@ -2,9 +2,9 @@
 
 A shop's guest-checkout account or a NULL customer id can hold a third of all
 orders. A hash-partitioned join sends every row of such a key to one task, so
-hot keys are salted: their fact rows are spread over ``salts`` sub-keys and
-their few lookup rows are replicated once per sub-key. Ordinary keys keep a
-single sub-key, so the shuffle join is unchanged for them.
+hot keys are salted: their fact rows are spread over as many sub-keys as their
+number asks for, and their few lookup rows are replicated once per sub-key.
+Ordinary keys keep a single sub-key, so the shuffle join is unchanged for them.
 """
 
 from __future__ import annotations
@@ -12,23 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the probe side's rows;
-# there can be at most 1 / HOT_SHARE of them, which bounds the broadcast.
+# A key is hot when it holds more than this share of the probe side's rows, and is
+# cut into parts of at most that share. There are fewer than 1 / HOT_SHARE hot keys,
+# which bounds the broadcast, and at most twice as many parts.
 HOT_SHARE = 0.001
 
-# Number of tasks a hot key's rows are spread over.
-SALTS = 64
 
-
-def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> DataFrame:
-    """Keys (NULL included) holding at least ``min_share`` of ``df``'s rows.
+def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE, rows: str | None = None) -> DataFrame:
+    """Keys (NULL included) holding more than ``min_share`` of ``df``'s rows, and the parts to cut each into.
 
     One pass over the key column with map-side partial counts; the result has
-    at most ``1 / min_share`` rows, so it is safe to broadcast.
+    fewer than ``1 / min_share`` rows, so it is safe to broadcast. Where ``df``
+    is counted already, ``rows`` names the column with the counts.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    return counts.filter(F.col("_rows") >= F.lit(total * min_share)).select(F.col(key).alias("_hot_key"))
+    counts = df.groupBy(key).agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("_rows"))
+    target = (counts.agg(F.sum("_rows")).first()[0] or 0) * min_share
+    parts = F.ceil(F.col("_rows") / F.lit(max(target, 1.0))).cast("int")
+    return counts.select(F.col(key).alias("_hot_key"), parts.alias("_parts")).filter("_parts > 1")
 
 
 def lookup_join(
@@ -37,7 +37,6 @@ def lookup_join(
     key: str,
     how: str = "left",
     min_share: float = HOT_SHARE,
-    salts: int = SALTS,
     null_safe: bool = False,
     hot: DataFrame | None = None,
     also: Column | None = None,
@@ -47,7 +46,7 @@ def lookup_join(
     NULL keys match nothing unless ``null_safe``, where NULL matches NULL.
 
     ``lookup`` must hold at most one row per key (a dimension), so the
-    replicated part is at most ``salts / min_share`` rows. ``how`` is ``left``,
+    replicated part is at most ``2 / min_share`` rows. ``how`` is ``left``,
     ``inner``, ``left_semi`` or ``left_anti``. The salt of a fact row is a hash
     of its own values, so a recomputed task gets the same assignment. ``hot``
     may pass keys found earlier by :func:`hot_keys`, for repeated joins. ``also``
@@ -55,19 +54,19 @@ def lookup_join(
     """
     if hot is None:
         hot = hot_keys(facts, key, min_share)
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot)
+    parts = F.coalesce("_parts", F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     tagged = (
         facts.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(F.lit(0)))
-        .drop("_hot_key", "_hot")
+        .withColumn("_salt", F.pmod(row_hash, parts).cast("int"))
+        .drop("_hot_key", "_parts")
     )
-    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     lk = (
         lookup.withColumnRenamed(key, "_lk_key")
         .join(hot, F.col("_lk_key").eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn("_lk_salt", F.explode(spread))
-        .drop("_hot_key", "_hot")
+        .withColumn("_lk_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .drop("_hot_key", "_parts")
     )
     same = F.col(key).eqNullSafe(F.col("_lk_key")) if null_safe else F.col(key) == F.col("_lk_key")
     cond = same & (F.col("_salt") == F.col("_lk_salt"))

@@ -24,7 +24,7 @@ from clvflow.functions.columns import (
 from clvflow.operators.cleaning import parse_order_dates, parse_rate_dates
 from clvflow.operators.currency import orders_in_usd
 from clvflow.operators.ranking import bucket_scores
-from clvflow.operators.skew import lookup_join
+from clvflow.operators.skew import hot_keys, lookup_join
 from clvflow.plans.marts import (
     DIM_CUSTOMERS_SQL,
     FACT_COLUMNS,
@@ -418,16 +418,17 @@ def rfm_scores(report: DataFrame, fct: DataFrame, buckets: int = 5) -> DataFrame
     ).withColumn("rfm_cell", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
 
 
-def orders_with_customers(dim: DataFrame, fct: DataFrame) -> DataFrame:
+def orders_with_customers(dim: DataFrame, fct: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Every fact row with its customer's name, email and signup cohort (NULL if unknown).
 
     Hot customer ids are salted so the guest-checkout account does not put a
-    tenth of the fact into one join task.
+    tenth of the fact into one join task. ``hot`` may pass these ids, counted
+    in the raw orders, so that the fact is not built a second time to find them.
     """
     lookup = dim.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", "full_name", "email", year_month("signup_date").alias("customer_cohort")
     )
-    joined = lookup_join(fct, lookup, "customer_id", "left")
+    joined = lookup_join(fct, lookup, "customer_id", "left", hot=hot)
     return joined.select(*FACT_COLUMNS, "full_name", "email", "customer_cohort")
 
 
@@ -497,7 +498,8 @@ def run_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_orders_with_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders_with_customers(build_dim(spark, source_dir), build_fct(spark, source_dir))
+    hot = hot_keys(Sources(spark, source_dir).orders().select("customer_id"), "customer_id")
+    return orders_with_customers(build_dim(spark, source_dir), build_fct(spark, source_dir), hot)
 
 
 def run_customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
