@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from clvflow.llm.tables import stored
 from clvflow.operators.currency import broadcast_if_small
-from clvflow.operators.skew import HOT_SHARE, lookup_join
+from clvflow.operators.skew import hot_keys, lookup_join
 
 # Keys that a bucket may hold before it splits.
 BUCKET_KEYS = 100_000
@@ -83,10 +83,8 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame:
         return rows.withColumn("slot", _slot(bits)).join(buckets, "slot").drop("slot")
 
     index = exact_index(dealt(texts)).select("key", F.col("bucket").alias("_bucket"), F.col("text_sha256").alias("_sha256"), "keep_id", "group_size")
-    many = (keys.agg(F.sum("n")).first()[0] or 0) * HOT_SHARE
-    hot = keys.filter(F.col("n") >= many).select(F.col("key").alias("_hot_key"))
     same = (F.col("bucket") == F.col("_bucket")) & (F.col("text_sha256") == F.col("_sha256"))
-    found = lookup_join(dealt(digests), index, "key", "inner", hot=hot, also=same)
+    found = lookup_join(dealt(digests), index, "key", "inner", hot=hot_keys(keys, "key", rows="n"), also=same)
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
