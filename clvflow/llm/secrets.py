@@ -123,6 +123,7 @@ def document_secrets(spark, source_dir: str) -> DataFrame:
     """Secrets in every document: counts of the strong kinds, their digest, and all spans as text."""
     found = find_secrets(spark.read.parquet(f"{source_dir}/documents.parquet"))
     name = F.array(*[F.lit(k) for k in KINDS])
-    counts = [F.size(F.filter("matches", lambda m, k=k: m["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    count = lambda kind: F.size(F.filter("matches", lambda m: m["kind"] == kind)).cast("long")
+    counts = [count(k).alias(f"n_{KINDS[k]}") for k in range(3)]
     span = F.transform("matches", lambda m: F.concat_ws(":", F.element_at(name, m["kind"] + 1), m["start"], m["end"]))
     return found.select("doc_id", *counts, "base_sha256", F.array_join(span, ",").alias("spans"))
