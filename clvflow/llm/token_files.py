@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -43,22 +44,24 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 
-_WHITE = np.zeros(256, dtype=bool)
-_WHITE[[0x20, *range(0x09, 0x0E)]] = True
-# What may stand before white space: other ASCII, or the end of a letter or mark from U+00C0 to U+07FF.
-_PLAIN = ~_WHITE & (np.arange(256) < 0x80)
-_LEAD = (np.arange(256) >= 0xC3) & (np.arange(256) < 0xE0)
-# Letters, and marks that always begin a new word after one. Special tokens have none of these marks.
-_LETTER, _MARK = (np.isin(np.arange(256), [*text]) for text in (string.ascii_letters.encode(), b".,;:!?'\"()-"))
+_WHITE = bytes([0x20, *range(0x09, 0x0E)])
+# Marks that always begin a new word after a letter. Special tokens have none of them.
+_MARKS = b".,;:!?'\"()-"
+# What a byte may begin, as bits: white space 1, a mark 2.
+_BEGINS = bytes((b in _WHITE) + 2 * (b in _MARKS) for b in range(256))
+# After which bytes it may: white space after other ASCII, a mark after a letter. White space may also
+# stand after a letter or mark from U+00C0 to U+07FF, whose first byte has bit 4.
+_ENDS = bytes((b < 0x80 and b not in _WHITE) + 2 * (b in string.ascii_letters.encode()) + 4 * (0xC3 <= b < 0xE0) for b in range(256))
 # Random 64-bit value per byte, the same in every process.
 _VALUE = np.random.Generator(np.random.PCG64(7_08)).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def piece_starts(data: np.ndarray) -> np.ndarray:
+def piece_starts(data: bytes) -> np.ndarray:
     """Offsets where white space or a mark follows a word, which no byte-level token crosses."""
-    before = _PLAIN[data]
-    before[1:] |= _LEAD[data[:-1]]
-    return np.flatnonzero((_WHITE[data[1:]] & before[:-1]) | (_MARK[data[1:]] & _LETTER[data[:-1]])) + 1
+    begins, ends = (np.frombuffer(data.translate(table), np.uint8) for table in (_BEGINS, _ENDS))
+    cut = begins[1:] & ends[:-1]
+    cut[1:] |= begins[2:] & (ends[:-2] >> 2)
+    return np.flatnonzero(cut != 0) + 1
 
 
 class KnownPieces:
@@ -66,34 +69,62 @@ class KnownPieces:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        # Bytes that each id stands for: a byte-level token has one character per byte.
+        width = {i: len(token) for token, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+        width |= {i: len(token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items()}
+        self.width = np.zeros(max(width) + 1, np.int64)
+        self.width[list(width)] = list(width.values())
+        self._forget()
+
+    def _forget(self) -> None:
         self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def _add(self, keys: np.ndarray, pieces: list[str]) -> None:
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in order, and the number of ids per text."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, size.sum()), size
+
+    def _new_ids(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_ids`, for pieces that go through the tokenizer as one text where no token can cross their edges."""
+        data = b"".join(pieces)
+        ends = np.cumsum([len(p) for p in pieces])
+        apart = ~np.isin(ends, piece_starts(data))  # pieces that the next one could change
+        edges = [0, *ends[apart].tolist()]
+        ids, _ = self._ids([data[a:b].decode() for a, b in zip(edges[:-1], edges[1:])])
+        reach = np.cumsum(self.width[ids])
+        last = np.searchsorted(reach, ends)
+        if len(reach) and reach[-1] == len(data) and (reach[last] == ends).all():
+            return ids, np.diff(last + 1, prepend=0)
+        return self._ids([p.decode() for p in pieces])  # the vocabulary lacks some bytes
+
+    def _add(self, keys: np.ndarray, pieces: list[bytes]) -> None:
         """Append pieces and their ids; the keys are sorted later."""
-        for i in range(0, len(pieces), PIECES_AT_ONCE):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[i : i + PIECES_AT_ONCE], add_special_tokens=False)]
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
-            self.size = np.concatenate([self.size, size])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, size.sum())])
+        found = [self._new_ids(pieces[i : i + PIECES_AT_ONCE]) for i in range(0, len(pieces), PIECES_AT_ONCE)]
+        size = np.concatenate([n for _, n in found])
+        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
+        self.size = np.concatenate([self.size, size])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
         self.keys = np.concatenate([self.keys, keys])
 
     def encode(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the pieces in order, and the number of ids per piece."""
-        keys = span_hashes(data, starts, ends, _VALUE)
+        which, keys = pd.factorize(span_hashes(data, starts, ends, _VALUE))
         if len(self.keys) > KEPT_PIECES:
-            self.__init__(self.tokenizer)  # begin anew; common pieces soon come back
+            self._forget()  # common pieces soon come back
         known = len(self.keys)
         at = np.searchsorted(self.keys, keys)
         there = at < known
         there[there] = self.keys[at[there]] == keys[there]
         missing = np.flatnonzero(~there)
         if len(missing):
-            new, first, which = np.unique(keys[missing], return_index=True, return_inverse=True)
-            spans = zip(starts[missing[first]].tolist(), ends[missing[first]].tolist())
-            self._add(new, [data[a:b].decode() for a, b in spans])
-            at[missing] = known + which
+            some = np.empty(len(keys), np.int64)  # a place of each different piece
+            some[which] = np.arange(len(which))
+            spans = zip(starts[some[missing]].tolist(), ends[some[missing]].tolist())
+            self._add(keys[missing], [data[a:b] for a, b in spans])
+            at[missing] = known + np.arange(len(missing))
+        at = at[which]
         size = self.size[at]
         begins = np.cumsum(size) - size
         ids = self.ids[np.repeat(self.first[at] - begins, size) + np.arange(size.sum())]
@@ -111,7 +142,7 @@ def _encode(texts: pa.Array, known: KnownPieces) -> tuple[np.ndarray, np.ndarray
     begins = np.zeros(len(data) + 1, dtype=bool)
     begins[edges] = True
     if data:
-        begins[piece_starts(np.frombuffer(data, np.uint8))] = True
+        begins[piece_starts(data)] = True
     starts = np.flatnonzero(begins[:-1])
     ids, size = known.encode(data, starts, np.append(starts[1:], len(data)))
     bounds = np.append(0, np.cumsum(size))[np.searchsorted(starts, edges)]
