@@ -247,13 +247,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts have none and link with nothing. Ids must be filled and unique.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    sketched = stored(source.mapInArrow(_sketches, _SKETCH_SCHEMA))
+    first: list[str] = []
+    with_sketch = stored(source.mapInArrow(_sketches, _SKETCH_SCHEMA), first)
+    # Only classes need their sketches from here on.
+    sketched = stored(with_sketch.drop("sketch"))
     same = ["n_shingles", "set_a", "set_b"]
     groups = sketched.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("rep"))
-    classes = stored(sketched.join(groups.select(F.col("rep").alias("id")), "id", "left_semi").select("id", "n_shingles", "sketch"))
+    all_classes: list[str] = []
+    reps = groups.select(F.col("rep").alias("id"))
+    classes = stored(with_sketch.join(reps, "id", "left_semi").select("id", "n_shingles", "sketch"), all_classes)
+    discard(docs.sparkSession, first)
     made: list[str] = []
     sharing = stored(_inverted_lists(classes, F.lit(SHARED / SKETCH), made).select("id").distinct(), made)
     texts = stored(source.join(_bounded(sharing), "id", "left_semi"))
+    discard(docs.sparkSession, made)
     # Sets up to three quarters of a large sketch meet only sets that are complete too.
     complete = F.col("n_shingles") <= int(SIMILARITY * LARGE_SKETCH)
     share = F.when(complete, F.lit(SIMILARITY)).otherwise(F.lit(LARGE_SHARED / LARGE_SKETCH))
@@ -263,6 +270,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     discard(docs.sparkSession, made)
     listed = _bounded(stored(lists.select("id", "rank").distinct()))
     classes = stored(classes.join(listed, "id"))
+    discard(docs.sparkSession, all_classes)
     roots = _components(classes, texts, lists).toDF("rep", "_root")
     found = groups.join(roots, "rep", "left").select(*same, F.coalesce("_root", "rep").alias("_component"))
     component = F.coalesce("_component", "id")
