Filled rate gaps: compare orders with the quotes of their week

Symptom: rate_fill_forward took 1881 seconds of JVM CPU per GB of input, nearly all in the join of orders to the last quote before a gap.
Evidence: that join matched on the currency alone, so each order without a rate of its own was tested against every day ever quoted for its currency, and the work grew with orders times quoted days.
Fix: quotes get one row per week until the next quote, and orders join on currency and week; a currency's last quote, which has no end, is a second lookup with one row per currency.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1764 -> 321 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 158 -> 20 s, peak JVM execution memory of a task 67 -> 101 MB; at 6 GB of input CPU 9222 -> 1152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 170 -> 22 s, peak JVM execution memory of a task 67 -> 101 MB; with hot keys, at 1 GB of input CPU 1526 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 135 -> 21 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -76,9 +76,18 @@ def fill_forward(fact: DataFrame, rates: DataFrame) -> DataFrame:
     day = F.to_date("date").alias("rate_day")
     daily = _usable(rates).filter("date is not null").groupBy(F.col("currency").alias("_currency"), day).agg(F.max("rate_to_usd").alias("_rate"))
     following = F.lead("rate_day").over(Window.partitionBy("_currency").orderBy("rate_day"))
-    periods = daily.withColumn("_next_day", following)
+    # A quote gets a row for each week (its Monday) until the next one, so that an order is
+    # compared with the quotes of its own week only. A currency's last quote has no end and
+    # gets one row without a week.
+    weeks = F.sequence(F.trunc("rate_day", "week"), F.date_sub("_next_day", 1), F.expr("interval 7 days"))
+    quotes = broadcast_if_small(daily.withColumn("_next_day", following).withColumn("_week", F.explode_outer(weeks)))
+    earlier = quotes.filter("_week is not null")
+    last = quotes.filter("_week is null").select(F.col("_currency").alias("_last_currency"), F.col("rate_day").alias("_last_day"), F.col("_rate").alias("_last_rate"))
+    lacking = F.when(~F.col("converted"), F.col("currency"))
     ordered = F.to_date("order_date")
-    inside = (F.col("rate_day") <= ordered) & (F.col("_next_day").isNull() | (ordered < F.col("_next_day")))
-    joined = fact.join(broadcast_if_small(periods), ~F.col("converted") & (F.col("currency") == F.col("_currency")) & inside, "left")
-    filled = F.coalesce(F.col("total_amount") * F.col("_rate"), "usd_amount").alias("filled_usd_amount")
-    return joined.select(*fact.columns, "rate_day", filled)
+    inside = (F.trunc(ordered, "week") == F.col("_week")) & (F.col("rate_day") <= ordered) & (ordered < F.col("_next_day"))
+    joined = fact.join(earlier, (lacking == F.col("_currency")) & inside, "left").join(
+        last, (lacking == F.col("_last_currency")) & (F.col("_last_day") <= ordered), "left"
+    )
+    filled = F.coalesce(F.col("total_amount") * F.coalesce("_rate", "_last_rate"), "usd_amount").alias("filled_usd_amount")
+    return joined.select(*fact.columns, F.coalesce("rate_day", "_last_day").alias("rate_day"), filled)

@@ -10,7 +10,7 @@ from helpers import duck, rows_of, sql_rows
 
 from clvflow.operators.audit import stage_row_counts
 from clvflow.operators.merges import final_accounts
-from clvflow.operators.quotes import restated_orders
+from clvflow.operators.quotes import fill_forward, restated_orders
 from clvflow.plans import accounts, history, incremental, run_log
 from clvflow.sources.tables import Sources
 
@@ -51,6 +51,36 @@ def test_a_later_correction_leaves_booked_amounts_alone(spark):
     assert got == {1: (15.0, 20.0, "b"), 2: (10.0, 20.0, "b"), 3: (20.0, 20.0, "b"), 4: (30.0, 30.0, "c"), 5: (10.0, 10.0, None)}
 
 
+def day_orders(spark, rows):
+    """Orders of 10.0; those with a rate of their own are worth 99.0."""
+    schema = "order_id long, order_date timestamp_ntz, currency string, converted boolean"
+    return spark.createDataFrame(rows, schema).selectExpr("*", "10.0D AS total_amount", "if(converted, 99.0D, 10.0D) AS usd_amount")
+
+
+def quoted(spark, rows):
+    return spark.createDataFrame(rows, "currency string, rate_to_usd double, date timestamp_ntz")
+
+
+def test_gaps_of_any_length_take_the_last_quote(spark):
+    # 5 January 2024 is a Friday.
+    quotes = [("EUR", 2.0, at(5)), ("EUR", 1.0, at(5)), ("EUR", 3.0, at(9)), ("EUR", float("nan"), at(10)), ("EUR", None, at(11)), ("EUR", 4.0, at(30)), ("EUR", 9.0, None), (" ", 9.0, at(1)), (None, 9.0, at(1)), ("GBP", 5.0, at(3))]
+    orders = [
+        (1, at(4, 23), "EUR", False), (2, at(5, 8), "EUR", False), (3, at(7), "EUR", False), (4, at(8), "EUR", False), (5, at(9), "EUR", False),
+        (6, at(29, 23), "EUR", False), (7, at(30), "EUR", False), (8, dt.datetime(2031, 5, 1), "EUR", False), (9, at(7), "EUR", True), (10, None, "EUR", False),
+        (11, at(7), None, False), (12, at(7), " ", False), (13, at(7), "eur", False), (14, at(2), "GBP", False), (15, at(3), "GBP", False), (15, at(3), "GBP", False),
+    ]
+    got = sorted((r.order_id, r.rate_day and r.rate_day.day, r.filled_usd_amount) for r in fill_forward(day_orders(spark, orders), quoted(spark, quotes)).collect())
+    kept = [(i, None, 10.0) for i in (1, 10, 11, 12, 13, 14)] + [(9, None, 99.0)]
+    carried = [(2, 5, 20.0), (3, 5, 20.0), (4, 5, 20.0), (5, 9, 30.0), (6, 9, 30.0), (7, 30, 40.0), (8, 30, 40.0), (15, 3, 50.0), (15, 3, 50.0)]
+    assert got == sorted(kept + carried, key=lambda r: r[0])
+
+
+def test_orders_are_compared_with_the_quotes_of_their_week_only(spark):
+    filled = fill_forward(day_orders(spark, [(1, at(5), "EUR", False)]), quoted(spark, [("EUR", 2.0, at(4)), ("EUR", 3.0, at(8))]))
+    joins = [line for line in filled._jdf.queryExecution().executedPlan().toString().splitlines() if "HashJoin" in line]
+    assert any("_week" in line.split("], [")[1].split("]")[0] for line in joins)
+
+
 def test_chains_of_merges_end_and_loops_do_not(spark):
     chain = [(i, i + 1) for i in range(300)]
     loop = [(1000, 1001), (1001, 1002), (1002, 1001)]
