Revenue bridge: look up customers for sums, not for order rows

Symptom: revenue_bridge shuffled 563 MB for 4.0 million orders, about six times what it reads.
Evidence: every order row, with all that ranks its version, went through one shuffle to meet its customer (229 MB) and a second one to meet the other versions of its order (316 MB).
Fix: rows are summed per customer and category before the known customers are joined, and only the latest version per order goes through a shuffle of its own; repeats are what is left of all rows without the latest versions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 790 -> 645 s, shuffle 5.58 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.36 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 575 -> 638 MB; at 6 GB of input CPU 3308 -> 2824 s, shuffle 33.69 -> 17.41 GB, spill 0.07 -> 0.00 GB, read 5.93 -> 8.23 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 977 -> 705 MB; with hot keys, at 1 GB of input CPU 677 -> 690 s, shuffle 5.57 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.33 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 575 -> 638 MB.

@@ -193,55 +193,42 @@ def revenue_bridge(raw_customers: DataFrame, raw_orders: DataFrame, rates: DataF
     A row counts in the first category that applies: its customer is unknown; it repeats
     an order that another row stands for; it was cancelled or refunded; it is in foreign
     money that found no rate; or it is net revenue. An order's latest version stands for
-    it. That is one maximum per order id, so versions are summed up where they are read
-    and never sorted or gathered.
+    it. That is one maximum per order id, so versions are never sorted or gathered.
+
+    Only sums per customer meet the known customers, not order rows. Repeats are what is
+    left of all rows without the standing ones.
     """
     orders = parse_order_dates(raw_orders.withColumn("_version", order_version_rank()))
     fact = orders_in_usd(orders, parse_rate_dates(rates), keep_rate=True)
     ids = raw_customers.select("customer_id").filter("customer_id is not null").distinct().withColumn("_known", F.lit(True))
     hot = hot_keys(raw_orders.select("customer_id"), "customer_id")
-    slim = fact.select("order_id", "customer_id", "_version", "status", "currency", "converted", "usd_amount")
-    told = lookup_join(slim, ids, "customer_id", "left", hot=hot)
     foreign = F.coalesce(~bare_code("currency").isin("", "USD"), F.lit(False))
-    own = (
-        F.when(F.col("_known").isNull(), "unknown_customer")
-        .when(bare_code("status").isin("CANCELLED", "REFUNDED"), "cancelled")
-        .when(~F.col("converted") & foreign, "face_value")
-        .otherwise("net")
-    )
-    exact = F.col("usd_amount").try_cast(MONEY)
-    rows = told.select("order_id", "_version", "converted", "usd_amount", own.alias("own"), exact.alias("exact"), F.when(exact.isNull(), F.col("usd_amount")).alias("beyond"))
-    # Rows without an order id stand for themselves; they only meet others of their category.
-    alone = F.when(F.col("order_id").isNull(), F.col("own"))
-    unknown = F.col("own") == "unknown_customer"
-
-    def part(name: str, of: Column) -> list[Column]:
-        n = F.count(F.when(of, 1))
-        return [n.alias(f"{name}_rows"), F.sum(F.when(of, F.col("exact"))).alias(f"{name}_exact"), F.sum(F.when(of, F.col("beyond"))).alias(f"{name}_beyond")]
-
-    version = F.when(F.col("order_id").isNotNull(), F.struct("_version", "converted", "usd_amount", "own", "exact", "beyond"))
-    per_order = rows.groupBy("order_id", alone.alias("alone")).agg(
-        *part("unknown", unknown), *part("known", ~unknown), F.count(F.when(~unknown & F.col("beyond").isNotNull(), 1)).alias("n_beyond"), F.max(version).alias("best")
-    )
-
-    def entry(category: Column, n: Column, exact: Column, beyond: Column) -> Column:
-        return F.struct(category.alias("category"), n.cast("bigint").alias("rows"), exact.cast("decimal(38,8)").alias("exact"), beyond.cast("double").alias("beyond"))
-
-    zero = F.lit(0).cast("decimal(38,8)")
-    stands = F.coalesce(F.col("best.own") != "unknown_customer", F.lit(False))
-    winner = [F.when(stands, F.col(f"best.{c}")) for c in ("exact", "beyond")]
-    others = F.col("n_beyond") > winner[1].isNotNull().cast("int")
-    infinite = F.col("known_beyond").isin(float("inf"), float("-inf"))
-    rest = F.when(others, F.when(infinite, F.col("known_beyond")).otherwise(F.col("known_beyond") - F.coalesce(winner[1], F.lit(0.0))))
-    unknown_part = entry(F.lit("unknown_customer"), *(F.col(f"unknown_{c}") for c in ("rows", "exact", "beyond")))
-    known_part = entry(F.col("alone"), *(F.col(f"known_{c}") for c in ("rows", "exact", "beyond")))
-    repeated = entry(F.lit("repeated"), F.col("known_rows") - stands.cast("int"), F.coalesce("known_exact", zero) - F.coalesce(winner[0], zero), rest)
-    standing = entry(F.when(stands, F.col("best.own")), stands.cast("int"), *winner)
-    entries = F.when(F.col("order_id").isNull(), F.array(unknown_part, known_part)).otherwise(F.array(unknown_part, repeated, standing))
-    categories = F.explode(F.array(*[F.lit(c) for c in CATEGORIES])).alias("category")
-    every = raw_orders.sparkSession.range(1).select(categories, F.lit(0).cast("bigint").alias("rows"), zero.alias("exact"), F.lit(None).cast("double").alias("beyond"))
-    sums = per_order.select(F.inline(entries)).filter("rows > 0").unionByName(every).groupBy("category")
-    return sums.agg(F.sum("rows").alias("fact_rows"), cents(F.sum("exact"), F.sum("beyond")).alias("usd_total"))
+    own = F.when(bare_code("status").isin("CANCELLED", "REFUNDED"), "cancelled").when(~F.col("converted") & foreign, "face_value").otherwise("net")
+
+    def per_customer(rows: DataFrame, category: Column, stands: bool) -> DataFrame:
+        """Sums per category. Each amount that no decimal can hold has its own row, since it can't be taken off a sum."""
+        amounts = rows.select("customer_id", category.alias("category"), "usd_amount", F.col("usd_amount").try_cast(MONEY).alias("exact"))
+        beyond = F.when(F.col("exact").isNull(), F.col("usd_amount")).alias("beyond")
+        sums = amounts.groupBy("customer_id", "category", beyond).agg(F.count(F.lit(1)).alias("rows"), F.sum("exact").alias("exact"))
+        return sums.withColumn("stands", F.lit(stands))
+
+    best = F.max(F.struct("_version", "converted", "usd_amount")).alias("best")
+    latest = fact.filter("order_id is not null").groupBy("order_id").agg(best).select("best._version.*", "best.converted", "best.usd_amount")
+    # Rows without an order id stand for themselves.
+    every = per_customer(fact, F.when(F.col("order_id").isNull(), own).otherwise("repeated"), stands=False)
+    told = lookup_join(every.unionByName(per_customer(latest, own, stands=True)), ids, "customer_id", "left", hot=hot)
+
+    known, stands = F.col("_known").isNotNull(), F.col("stands")
+    standing = F.when(known, F.array("category", F.lit("repeated")))
+    others = F.array(F.when(known, F.col("category")).otherwise("unknown_customer"))
+    counted = told.withColumn("category", F.explode(F.when(stands, standing).otherwise(others)))
+    taken_off = stands & (F.col("category") == "repeated")
+    sums = counted.groupBy("category", "beyond").agg(*[F.sum(F.when(taken_off, -F.col(c)).otherwise(F.col(c))).alias(c) for c in ("rows", "exact")])
+
+    names = F.explode(F.array(*[F.lit(c) for c in CATEGORIES])).alias("category")
+    zeros = raw_orders.sparkSession.range(1).select(names, F.lit(0).cast("bigint").alias("rows"))
+    whole = sums.filter("rows > 0").unionByName(zeros, allowMissingColumns=True).groupBy("category")
+    return whole.agg(F.sum("rows").alias("fact_rows"), cents(F.sum("exact"), F.sum(F.col("rows") * F.col("beyond"))).alias("usd_total"))
 
 
 # ---------------------------------------------------------------------------

@@ -81,6 +81,36 @@ def test_orders_are_compared_with_the_quotes_of_their_week_only(spark):
     assert any("_week" in line.split("], [")[1].split("]")[0] for line in joins)
 
 
+def bridge_of(spark, orders):
+    customers = spark.createDataFrame([(1,), (2,), (2,), (None,)], "customer_id long")
+    rates = spark.createDataFrame([("GBP", 2.0, "2024-01-05")], "currency string, rate_to_usd double, date string")
+    schema = "order_id long, customer_id long, total_amount double, currency string, status string, ingested_at timestamp_ntz"
+    rows = spark.createDataFrame(orders, schema).selectExpr("*", "'2024-01-05' AS order_date")
+    return {r.category: (r.fact_rows, r.usd_total) for r in history.revenue_bridge(customers, rows, rates).collect()}
+
+
+def test_bridge_tells_repeats_by_order_and_unknown_rows_by_customer(spark):
+    orders = [
+        (10, 1, 100.0, "USD", "NEW", at(1)), (10, 2, 50.0, "GBP", "NEW", at(2)),  # another customer in the latest version
+        (11, 1, 20.0, "USD", "NEW", at(1)), (11, 9, 30.0, "USD", "NEW", at(2)),  # an unknown one
+        (12, 1, 7.0, "USD", "NEW", at(1)), (12, 1, float("inf"), "USD", "NEW", at(2)),
+        (13, 2, 3.0, "EUR", None, at(1)), (13, 2, 3.0, "EUR", None, at(1)),
+        (14, None, 4.0, "USD", "NEW", at(1)), (None, 1, 5.0, "USD", " refunded ", at(1)), (None, 1, 5.0, "USD", " refunded ", at(1)), (15, 1, -1.0, "USD", "NEW", at(1)),
+    ]
+    assert bridge_of(spark, orders) == {
+        "unknown_customer": (2, 34.0), "repeated": (4, 130.0), "cancelled": (2, 10.0), "face_value": (1, 3.0), "net": (2, float("inf")),
+    }
+    assert bridge_of(spark, []) == dict.fromkeys(history.CATEGORIES, (0, 0.0))
+
+
+def test_bridge_looks_up_customers_for_sums_only(spark, monkeypatch):
+    met = []
+    join = history.lookup_join
+    monkeypatch.setattr(history, "lookup_join", lambda rows, *args, **kwargs: met.append(rows) or join(rows, *args, **kwargs))
+    bridge_of(spark, [(i, 1, 1.0, "USD", "NEW", at(1)) for i in range(50)])
+    assert met[0].count() == 2
+
+
 def test_chains_of_merges_end_and_loops_do_not(spark):
     chain = [(i, i + 1) for i in range(300)]
     loop = [(1000, 1001), (1001, 1002), (1002, 1001)]
