Salted joins: count keys and their total in one pass

Symptom: revenue_bridge read the orders' customer ids twice to find the customers with many orders.
Evidence: the total number of rows came from a job of its own, and the counts per key were then computed again for the join; every salted join did the same.
Fix: the total is a one-row aggregate of the same counts, joined within the plan, so both use one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 790 -> 645 s, shuffle 5.58 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.36 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 575 -> 638 MB; at 6 GB of input CPU 3308 -> 2824 s, shuffle 33.69 -> 17.41 GB, spill 0.07 -> 0.00 GB, read 5.93 -> 8.23 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 977 -> 705 MB; with hot keys, at 1 GB of input CPU 677 -> 690 s, shuffle 5.57 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.33 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 575 -> 638 MB.

@@ -26,9 +26,10 @@ def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE, rows: str |
     is counted already, ``rows`` names the column with the counts.
     """
     counts = df.groupBy(key).agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("_rows"))
-    target = (counts.agg(F.sum("_rows")).first()[0] or 0) * min_share
-    parts = F.ceil(F.col("_rows") / F.lit(max(target, 1.0))).cast("int")
-    return counts.select(F.col(key).alias("_hot_key"), parts.alias("_parts")).filter("_parts > 1")
+    total = F.broadcast(counts.agg(F.sum("_rows").alias("_total")))
+    target = F.greatest(F.col("_total") * min_share, F.lit(1.0))
+    parts = F.ceil(F.col("_rows") / target).cast("int")
+    return counts.crossJoin(total).select(F.col(key).alias("_hot_key"), parts.alias("_parts")).filter("_parts > 1")
 
 
 def lookup_join(

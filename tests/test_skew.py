@@ -22,6 +22,12 @@ def test_no_part_of_a_hot_key_exceeds_its_share(spark):
         assert joined.filter("v = 1").count() == matched
 
 
+def test_finding_hot_keys_needs_no_pass_of_its_own(spark):
+    unread = spark.range(5).select(F.raise_error(F.lit("read")).cast("long").alias("k"))
+    assert hot_keys(unread, "k").columns == ["_hot_key", "_parts"]
+    assert hot_keys(spark.range(0), "id").collect() == []
+
+
 def test_a_further_condition_chooses_among_rows_of_one_key(spark):
     facts = spark.range(300).select(F.lit(1).alias("k"), F.col("id").alias("at"))
     periods = spark.createDataFrame([(1, 10, 100, "a"), (1, 100, 200, "b")], "k int, since int, until int, v string")
