@@ -12,10 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-# ISO calendar date, optionally followed by one space or 'T' and a time of day
-# with an optional fraction of a second. Only ASCII digits count.
+# Time of day with an optional fraction of a second.
+TIME_OF_DAY = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+
+# ISO calendar date, optionally followed by one space or 'T' and a time of day.
+# Only ASCII digits count.
 # \A and \z anchor at the very ends: Java's $ would also accept a final line break.
-ISO_DATE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
+ISO_DATE_TIME = rf"\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{TIME_OF_DAY})?\z"
 
 # Text made only of whitespace in the Unicode sense (the characters Python's
 # str.isspace() accepts): separators, tab to carriage return, the four
@@ -43,7 +46,7 @@ def try_parse_iso_timestamp(c: str | Column) -> Column:
 
 
 # Parts of a stated date layout, as patterns.
-LAYOUT_PARTS = {"yyyy": "([0-9]{4})", "MM": "([0-9]{2})", "dd": "([0-9]{2})"}
+LAYOUT_PARTS = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 
 
 def try_parse_timestamp(c: str | Column, layout: str | None = None) -> Column:
@@ -57,9 +60,12 @@ def try_parse_timestamp(c: str | Column, layout: str | None = None) -> Column:
     if sorted(order) != sorted(LAYOUT_PARTS):
         raise ValueError(f"a date layout names yyyy, MM and dd once each, not {layout!r}")
     pattern = "".join(LAYOUT_PARTS.get(part, re.escape(part)) for part in re.split("(yyyy|MM|dd)", layout))
-    year, month, day = (f"${order.index(part) + 1}" for part in ("yyyy", "MM", "dd"))
-    in_layout = F.when(col_of(c).rlike(rf"\A{pattern}( |\z)"), F.regexp_replace(c, rf"\A{pattern}", f"{year}-{month}-{day}"))
-    return try_parse_iso_timestamp(in_layout)
+    text = col_of(c)
+    # The parts have fixed places, so text that matched once is taken apart by position.
+    year, month, day = (F.substring(text, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+    time = text.substr(F.lit(len(layout) + 1), F.length(text))
+    iso = F.concat(year, F.lit("-"), month, F.lit("-"), day, time)
+    return F.when(text.rlike(rf"\A{pattern}( {TIME_OF_DAY})?\z"), iso.try_cast(TimestampNTZType()))
 
 
 def strict_timestamp(raw: str | Column, parsed: str | Column, what: str) -> Column:

@@ -46,6 +46,18 @@ def test_other_texts_are_no_dates_in_the_layout(spark, text):
     assert rows.select(try_parse_timestamp("date", "dd/MM/yyyy")).first()[0] is None
 
 
+@pytest.mark.parametrize("layout, day", [("dd/MM/yyyy", "03/04/2023"), ("MM-dd-yyyy", "04-03-2023"), ("yyyy.MM.dd", "2023.04.03"), ("yyyy年MM月dd日", "2023年04月03日")])
+def test_dates_in_any_order_of_parts(spark, layout, day):
+    rows = spark.createDataFrame([(1, day), (2, f"{day} 10:20:30.5"), (3, ""), (4, None), (5, f"{day}x")], "n int, date string")
+    parsed = [r[0] for r in rows.orderBy("n").select(try_parse_timestamp("date", layout)).collect()]
+    assert parsed == [datetime(2023, 4, 3), datetime(2023, 4, 3, 10, 20, 30, 500_000), None, None, None]
+
+
+def test_a_date_text_is_matched_once(spark):
+    parsed = spark.range(1).selectExpr("cast(id AS string) AS date").select(try_parse_timestamp("date", "dd/MM/yyyy").alias("day"))
+    assert parsed._jdf.queryExecution().analyzed().toString().count("RLIKE") == 1
+
+
 def test_a_missing_column_fails(spark, scratch):
     Path(scratch, "exchange_rates.csv").write_text("date,currency\n04/03/2023,EUR\n")
     with pytest.raises(MissingColumnError, match="rate_to_usd"):
